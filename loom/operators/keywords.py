@@ -46,6 +46,11 @@ class Lexicon:
         return F.coalesce(F.element_at(self.mapping, token), suffix_tag(token))
 
 
+def as_lexicon(lexicon) -> Lexicon:
+    """A :class:`Lexicon` from a lexicon table, or the lexicon itself."""
+    return lexicon if isinstance(lexicon, Lexicon) else Lexicon(lexicon)
+
+
 def distinct_token_array(text: Column) -> Column:
     """Distinct word tokens of the lower-cased text in first-seen order (empty for null)."""
     return F.coalesce(F.array_distinct(word_tokens(text)), EMPTY_STRINGS)
@@ -110,7 +115,7 @@ def tag_token_rows(tokens: DataFrame, lexicon: DataFrame, group: str = "doc_id")
 
 def pos_tag_rows(docs: DataFrame, lexicon_table: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document and distinct token with its tag: ``doc_id, pos, token, tag``."""
-    lexicon = Lexicon(lexicon_table)
+    lexicon = as_lexicon(lexicon_table)
     if not lexicon.inline:
         return tag_token_rows(distinct_token_rows(docs, id_col, text_col), lexicon.table).select(
             "doc_id", "pos", "token", "tag"
@@ -125,7 +130,7 @@ def pos_tag_rows(docs: DataFrame, lexicon_table: DataFrame, id_col="doc_id", tex
 def tag_run_rows(docs: DataFrame, lexicon_table: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
     """Tagged distinct tokens cut into maximal runs of kept words and of junk:
     ``doc_id, pos, token, tag, kept, run_id``."""
-    lexicon = Lexicon(lexicon_table)
+    lexicon = as_lexicon(lexicon_table)
     if not lexicon.inline:
         rows = pos_tag_rows(docs, lexicon_table, id_col, text_col).withColumn("kept", is_content(F.col("tag")))
         w = Window.partitionBy("doc_id").orderBy("pos")
@@ -155,7 +160,7 @@ def important_words(
 ) -> DataFrame:
     """Per document: ``doc_id, text_lower, words``; words are the distinct content words
     in first-seen order, an empty array when there are none."""
-    lexicon = Lexicon(lexicon_table)
+    lexicon = as_lexicon(lexicon_table)
     if not lexicon.inline:
         kept = content_word_rows(docs, lexicon_table, id_col, text_col)
         words = kept.groupBy("doc_id").agg(
