@@ -21,7 +21,9 @@ from loom.functions.text import word_tokens
 # Largest lexicon that is inlined into the plan as a map literal; a larger one is joined.
 MAX_INLINE_LEXICON = 20_000
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    """An empty array of strings."""
+    return F.array().cast("array<string>")
 
 
 class Lexicon:
@@ -53,7 +55,7 @@ def as_lexicon(lexicon) -> Lexicon:
 
 def distinct_token_array(text: Column) -> Column:
     """Distinct word tokens of the lower-cased text in first-seen order (empty for null)."""
-    return F.coalesce(F.array_distinct(word_tokens(text)), EMPTY_STRINGS)
+    return F.coalesce(F.array_distinct(word_tokens(text)), empty_strings())
 
 
 def tag_arrays(tokens: Column, lexicon: Lexicon) -> tuple[Column, Column]:
@@ -168,7 +170,7 @@ def important_words(
         )
         base = docs.select(F.col(id_col).alias("doc_id"), F.lower(F.col(text_col)).alias("text_lower"))
         return base.join(words, "doc_id", "left").select(
-            "doc_id", "text_lower", F.coalesce(F.col("words"), EMPTY_STRINGS).alias("words")
+            "doc_id", "text_lower", F.coalesce(F.col("words"), empty_strings()).alias("words")
         )
     tagged = tagged_documents(docs, lexicon, id_col, text_col)
     pairs = F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("tag"))

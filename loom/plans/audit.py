@@ -153,3 +153,209 @@ def host_failed_login_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, empty lines, modification time and audit time range of every log file."""
     return ops.log_file_inventory(read_table(spark, base_dir, "log_lines"))
+
+
+# Reference SQL (DuckDB, input tables as views by name) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+SEPARATORS_RE = r"[\t\n\x0B\f\r +]"
+
+DISTINCT_LINES_CTE = """
+rec AS (
+    SELECT DISTINCT ON (topic, "partition", "offset")
+        topic, "partition", "offset", "timestamp" AS ts, decode(value) AS line
+    FROM audit_records WHERE value IS NOT NULL
+)"""
+
+FAILED_ACCOUNTS_CTE = (
+    DISTINCT_LINES_CTE
+    + """,
+fl AS (
+    SELECT * FROM rec
+    WHERE contains(line, 'USER_LOGIN') AND contains(line, 'failed') AND contains(line, 'acct')
+),
+acc AS (
+    SELECT "partition", "offset", ts, line,
+        string_split(regexp_replace(
+            list_filter(string_split_regex(line, '"""
+    + SEPARATORS_RE
+    + """'), lambda t: contains(t, 'acct'))[1],
+            '=+$', ''), '=')[2] AS account
+    FROM fl
+),
+fa AS (SELECT * FROM acc WHERE account IS NOT NULL)"""
+)
+
+SLIDING_CTE = (
+    FAILED_ACCOUNTS_CTE
+    + """,
+sw AS (
+    SELECT make_timestamp((epoch_us(ts) // 5000000) * 5000000 - i * 5000000) AS window_start, account
+    FROM fa, range(6) r(i)
+),
+sc AS (
+    SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, account, count(*) AS failures
+    FROM sw GROUP BY ALL
+),
+anom AS (SELECT * FROM sc WHERE failures >= 5 AND account <> '')"""
+)
+
+RECORD_VALUES_SQL = f"""WITH {DISTINCT_LINES_CTE}
+SELECT "partition", "offset", line, ts FROM rec"""
+
+FAILED_LOGIN_LINES_SQL = f"""WITH {FAILED_ACCOUNTS_CTE}
+SELECT "partition", "offset", ts, line FROM fl"""
+
+FAILED_LOGIN_ACCOUNTS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE}
+SELECT "partition", "offset", ts, account FROM fa"""
+
+SLIDING_FAILURE_COUNTS_SQL = f"""WITH {SLIDING_CTE}
+SELECT window_start, window_end, account, failures FROM sc"""
+
+ANOMALOUS_ACCOUNT_WINDOWS_SQL = f"""WITH {SLIDING_CTE}
+SELECT window_start, window_end, account, failures FROM anom"""
+
+ALERT_MESSAGES_SQL = f"""WITH {SLIDING_CTE}
+SELECT account, window_start,
+    'user accountname= ' || account || ', number of failed login attempts=' || failures::VARCHAR AS message
+FROM anom"""
+
+LOGIN_ANOMALIES_SQL = f"""WITH {SLIDING_CTE}
+SELECT window_start, window_end, account, failures,
+    'user accountname= ' || account || ', number of failed login attempts=' || failures::VARCHAR AS message
+FROM anom"""
+
+LOGIN_ANOMALIES_AUDIT_TIME_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
+st AS (
+    SELECT account, regexp_extract(line, 'msg=audit\\(([0-9]+)\\.([0-9]{{3}}):', ['s', 'ms']) AS m FROM fa
+),
+stamped AS (
+    SELECT account, TRY_CAST(m.s AS BIGINT) * 1000000 + TRY_CAST(m.ms AS BIGINT) * 1000 AS us FROM st WHERE m.s <> ''
+),
+sw AS (
+    SELECT make_timestamp((us // 5000000) * 5000000 - i * 5000000) AS window_start, account
+    FROM stamped, range(6) r(i)
+)
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, account, count(*) AS failures
+FROM sw GROUP BY ALL HAVING count(*) >= 5 AND account <> ''"""
+
+FAILED_LOGIN_BURSTS_SQL = f"""WITH {SLIDING_CTE},
+o AS (
+    SELECT *, max(window_end) OVER (PARTITION BY account ORDER BY window_start, window_end
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_end
+    FROM anom
+),
+b AS (
+    SELECT *, sum(CASE WHEN prior_end IS NULL OR window_start > prior_end THEN 1 ELSE 0 END)
+        OVER (PARTITION BY account ORDER BY window_start, window_end ROWS UNBOUNDED PRECEDING) AS burst
+    FROM o
+)
+SELECT account, min(window_start) AS burst_start, max(window_end) AS burst_end, count(*) AS windows,
+    max(failures) AS peak_failures
+FROM b GROUP BY account, burst"""
+
+AUDIT_TYPE_HOURLY_COUNTS_SQL = f"""WITH {DISTINCT_LINES_CTE},
+t AS (
+    SELECT make_timestamp((epoch_us(ts) // 3600000000) * 3600000000) AS hour,
+        list_filter(string_split(line, ' '), lambda x: starts_with(x, 'type='))[1] AS tok
+    FROM rec
+)
+SELECT hour, substr(tok, 6) AS type, count(*) AS records FROM t GROUP BY ALL"""
+
+FAILED_LOGINS_BY_ADDRESS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
+a AS (
+    SELECT account, ts, substr(list_filter(string_split(line, ' '), lambda x: starts_with(x, 'addr='))[1], 6) AS addr
+    FROM fa
+)
+SELECT account, addr, count(*) AS failures, min(ts) AS first_ts, max(ts) AS last_ts FROM a GROUP BY ALL"""
+
+TOP_FAILED_ACCOUNTS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
+c AS (SELECT account, count(*) AS failures FROM fa WHERE account <> '' GROUP BY account),
+r AS (SELECT row_number() OVER (ORDER BY failures DESC, account COLLATE "binary") AS rank, account, failures FROM c)
+SELECT rank::INTEGER AS rank, account, failures FROM r WHERE rank <= 10"""
+
+FAILED_LOGIN_DAILY_COUNTS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE}
+SELECT make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day, account, count(*) AS failures
+FROM fa GROUP BY ALL"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """WITH d AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" AS ts, value
+    FROM audit_records
+),
+o AS (
+    SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM d
+)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+    max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+    count(*) FILTER (WHERE value IS NULL) AS null_values, min(ts) AS min_ts, max(ts) AS max_ts,
+    count(*) FILTER (WHERE ts < prior_max) AS out_of_order
+FROM o GROUP BY topic, "partition\""""
+
+HOST_FAILED_LOGIN_COUNTS_SQL = (
+    """WITH f AS (
+    SELECT host, line,
+        string_split(regexp_replace(
+            list_filter(string_split_regex(line, '"""
+    + SEPARATORS_RE
+    + """'), lambda t: contains(t, 'acct'))[1],
+            '=+$', ''), '=')[2] AS account,
+        regexp_extract(line, 'msg=audit\\(([0-9]+)\\.([0-9]{3}):', ['s', 'ms']) AS m
+    FROM log_lines
+    WHERE contains(line, 'USER_LOGIN') AND contains(line, 'failed') AND contains(line, 'acct')
+),
+g AS (
+    SELECT host, account,
+        CASE WHEN m.s <> '' THEN make_timestamp(TRY_CAST(m.s AS BIGINT) * 1000000 + TRY_CAST(m.ms AS BIGINT) * 1000) END AS audit
+    FROM f WHERE account IS NOT NULL
+)
+SELECT host, account, count(*) AS failures, min(audit) AS first_audit, max(audit) AS last_audit
+FROM g GROUP BY ALL"""
+)
+
+LOG_FILE_INVENTORY_SQL = """WITH f AS (
+    SELECT host, file_path, file_mtime, line,
+        regexp_extract(line, 'msg=audit\\(([0-9]+)\\.([0-9]{3}):', ['s', 'ms']) AS m
+    FROM log_lines
+),
+g AS (
+    SELECT *, CASE WHEN m.s <> '' THEN make_timestamp(TRY_CAST(m.s AS BIGINT) * 1000000 + TRY_CAST(m.ms AS BIGINT) * 1000) END AS audit
+    FROM f
+)
+SELECT host, file_path, count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines,
+    max(file_mtime) AS file_mtime, min(audit) AS first_audit, max(audit) AS last_audit
+FROM g GROUP BY ALL"""
+
+AUDIT_RECORD_PARSE_SQL = f"""WITH {DISTINCT_LINES_CTE},
+t AS (
+    SELECT "partition", "offset", line, string_split(line, ' ') AS toks,
+        regexp_extract(line, 'msg=audit\\(([0-9]+)\\.([0-9]{{3}}):([0-9]+)\\):', ['s', 'ms', 'serial']) AS m
+    FROM rec
+),
+v AS (
+    SELECT "partition", "offset", m,
+        CASE WHEN starts_with(toks[1], 'node=') THEN substr(toks[1], 6) END AS node,
+        substr(list_filter(toks, lambda x: starts_with(x, 'type='))[1], 6) AS type,
+        nullif(substr(list_filter(toks, lambda x: starts_with(x, 'acct='))[1], 6), '') AS a0,
+        nullif(substr(list_filter(toks, lambda x: starts_with(x, 'addr='))[1], 6), '') AS d0,
+        nullif(substr(list_filter(toks, lambda x: starts_with(x, 'res='))[1], 5), '') AS r0,
+        nullif(substr(list_filter(toks, lambda x: starts_with(x, 'exe='))[1], 5), '') AS e0
+    FROM t
+),
+c AS (
+    SELECT *,
+        regexp_replace(a0, '''$', '') AS a1, regexp_replace(d0, '''$', '') AS d1,
+        regexp_replace(r0, '''$', '') AS r1, regexp_replace(e0, '''$', '') AS e1
+    FROM v
+)
+SELECT "partition", "offset", node, type,
+    CASE WHEN m.s <> '' THEN make_timestamp(TRY_CAST(m.s AS BIGINT) * 1000000 + TRY_CAST(m.ms AS BIGINT) * 1000) END AS audit_time,
+    CASE WHEN m.s <> '' THEN TRY_CAST(m.serial AS BIGINT) END AS serial,
+    CASE WHEN length(a1) >= 2 AND starts_with(a1, '"') AND ends_with(a1, '"') THEN a1[2:-2]
+         WHEN regexp_full_match(a1, '([0-9A-F]{{2}})+') THEN decode(unhex(a1))
+         ELSE a1 END AS account,
+    CASE WHEN length(d1) >= 2 AND starts_with(d1, '"') AND ends_with(d1, '"') THEN d1[2:-2] ELSE d1 END AS addr,
+    CASE WHEN length(r1) >= 2 AND starts_with(r1, '"') AND ends_with(r1, '"') THEN r1[2:-2] ELSE r1 END AS res,
+    CASE WHEN length(e1) >= 2 AND starts_with(e1, '"') AND ends_with(e1, '"') THEN e1[2:-2] ELSE e1 END AS exe
+FROM c"""

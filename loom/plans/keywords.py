@@ -74,3 +74,92 @@ def lexicon_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.lexicon_misses(distinct_tokens(spark, base_dir), _lexicon(spark, base_dir))
 
 
+
+
+# Reference SQL (DuckDB, input tables as views by name) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+TOKEN_RE = r"\p{N}+(?:[.,]\p{N}+)+|[\p{L}\p{M}\p{N}]+(?:['-][\p{L}\p{M}\p{N}]+)*|[^\s\x0B\p{Z}]"
+
+SUFFIX_CASE = r"""CASE
+        WHEN NOT regexp_matches(token, '^[\p{L}\p{N}]') THEN 'SYM'
+        WHEN regexp_matches(token, '^\p{N}') THEN 'CD'
+        WHEN ends_with(token, 'ly') THEN 'RB'
+        WHEN ends_with(token, 'ing') THEN 'VBG'
+        WHEN ends_with(token, 'ed') THEN 'VBD'
+        WHEN ends_with(token, 'est') THEN 'JJS'
+        WHEN regexp_matches(token, '(ble|ous|ful|less)$') THEN 'JJ'
+        WHEN ends_with(token, 's') THEN 'NNS'
+        ELSE 'NN' END"""
+
+CONTENT_LIST = "('NN', 'JJ', 'RB', 'VBD', 'VBG', 'VBN', 'VBP', 'VBZ')"
+
+# Full Unicode lower-casing: capital dotted I becomes i plus a combining dot above.
+FULL_LOWER = "lower(replace({0}, chr(304), 'i' || chr(775)))"
+
+TAGS_CTE = (
+    """
+d AS (
+    SELECT doc_id, regexp_extract_all(""" + FULL_LOWER.format("text") + """, '"""
+    + TOKEN_RE.replace("'", "''")
+    + """') AS toks FROM paragraphs WHERE text IS NOT NULL
+),
+wt AS (SELECT doc_id, unnest(toks) AS token, unnest(range(len(toks))) AS pos FROM d),
+fp AS (SELECT doc_id, token, min(pos) AS first_pos FROM wt GROUP BY ALL),
+dt AS (SELECT doc_id, token, row_number() OVER (PARTITION BY doc_id ORDER BY first_pos) - 1 AS pos FROM fp),
+ft AS (
+    SELECT dt.doc_id, dt.pos, dt.token, coalesce(l.tag, """
+    + SUFFIX_CASE
+    + """) AS first_tag
+    FROM dt LEFT JOIN pos_lexicon l ON l.word = dt.token
+),
+pt AS (
+    SELECT doc_id, pos, token,
+        CASE WHEN first_tag = 'NN'
+             AND lag(first_tag) OVER (PARTITION BY doc_id ORDER BY pos) IN ('TO', 'MD') THEN 'VB'
+             ELSE first_tag END AS tag
+    FROM ft
+),
+kw AS (SELECT *, tag IN """
+    + CONTENT_LIST
+    + """ AS kept FROM pt)"""
+)
+
+WORD_TOKENS_SQL = f"WITH {TAGS_CTE}\nSELECT doc_id, pos::INTEGER AS pos, token FROM wt"
+
+DISTINCT_TOKENS_SQL = f"WITH {TAGS_CTE}\nSELECT doc_id, pos::INTEGER AS pos, token FROM dt"
+
+POS_TAGS_SQL = f"WITH {TAGS_CTE}\nSELECT doc_id, pos::INTEGER AS pos, token, tag FROM pt"
+
+TAG_RUNS_SQL = f"""WITH {TAGS_CTE},
+ch AS (
+    SELECT *, CASE WHEN lag(kept) OVER (PARTITION BY doc_id ORDER BY pos) IS DISTINCT FROM kept
+        AND pos > 0 THEN 1 ELSE 0 END AS c
+    FROM kw
+)
+SELECT doc_id, pos::INTEGER AS pos, token, tag, kept,
+    sum(c) OVER (PARTITION BY doc_id ORDER BY pos ROWS UNBOUNDED PRECEDING)::BIGINT AS run_id
+FROM ch"""
+
+CONTENT_WORD_TOKENS_SQL = f"WITH {TAGS_CTE}\nSELECT doc_id, pos::INTEGER AS pos, token, tag FROM kw WHERE kept"
+
+IMPORTANT_WORDS_SQL = f"""WITH {TAGS_CTE},
+iw AS (SELECT doc_id, list(token ORDER BY pos) AS words FROM kw WHERE kept GROUP BY doc_id)
+SELECT p.doc_id, {FULL_LOWER.format("p.text")} AS text_lower, coalesce(iw.words, []::VARCHAR[]) AS words
+FROM paragraphs p LEFT JOIN iw ON iw.doc_id = p.doc_id"""
+
+IMPORTANT_WORDS_STREAM_SQL = f"""WITH {TAGS_CTE},
+iw AS (SELECT doc_id, list(token ORDER BY pos) AS words FROM kw WHERE kept GROUP BY doc_id)
+SELECT p.doc_id, coalesce(iw.words, []::VARCHAR[]) AS words
+FROM paragraphs p LEFT JOIN iw ON iw.doc_id = p.doc_id"""
+
+IMPORTANT_WORD_DOC_FREQ_SQL = f"""WITH {TAGS_CTE}
+SELECT token AS word, count(*) AS docs FROM kw WHERE kept GROUP BY token"""
+
+POS_TAG_DISTRIBUTION_SQL = f"""WITH {TAGS_CTE}
+SELECT tag, count(*) AS tokens, count(DISTINCT doc_id) AS docs, tag IN {CONTENT_LIST} AS kept
+FROM pt GROUP BY tag"""
+
+LEXICON_MISSES_SQL = f"""WITH {TAGS_CTE}
+SELECT token, count(*) AS docs, {SUFFIX_CASE} AS rule_tag
+FROM dt WHERE token NOT IN (SELECT word FROM pos_lexicon) GROUP BY token"""

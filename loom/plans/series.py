@@ -23,3 +23,29 @@ def yearly_series_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def yearly_monthly_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Well-formed lines as one row per year and month."""
     return ops.monthly_readings(yearly_series_scan(spark, base_dir))
+
+
+# Reference SQL (DuckDB, input tables as views by name) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+SERIES_CTE = """
+f AS (SELECT file_name, line_no, string_split(line, chr(9)) AS f FROM series_lines WHERE line <> ''),
+p AS (
+    SELECT file_name, line_no,
+        CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS year,
+        list_transform(f[2:], lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS INTEGER) END)
+            AS readings,
+        len(f)::INTEGER AS fields
+    FROM f
+),
+q AS (
+    SELECT *, fields = 14 AND year IS NOT NULL AND len(list_filter(readings, lambda x: x IS NULL)) = 0 AS well_formed
+    FROM p
+)"""
+
+YEARLY_SERIES_SCAN_SQL = f"WITH {SERIES_CTE}\nSELECT * FROM q"
+
+YEARLY_MONTHLY_READINGS_SQL = f"""WITH {SERIES_CTE},
+m AS (SELECT file_name, line_no, year, unnest(readings[1:12]) AS reading, unnest(range(1, 13)) AS month FROM q
+      WHERE well_formed)
+SELECT file_name, line_no, year, month::INTEGER AS month, reading FROM m"""

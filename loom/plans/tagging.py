@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import tagger as ops
-from loom.plans.keywords import LEXICON_SCHEMA
+from loom.plans.keywords import LEXICON_SCHEMA, SUFFIX_CASE
 from loom.session import table_path, work_dir
 
 WORDS_SCHEMA = "sentence_id bigint, pos int, word string, tag string"
@@ -50,3 +50,23 @@ def tag_rule_learning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered context rules that correct the rule tagger toward the gold tags, with
     the corpus accuracy after each rule."""
     return ops.learn_rules(spark, _words(spark, base_dir), _lexicon(spark, base_dir))
+
+
+# Reference SQL (DuckDB, input tables as views by name) stating what the accuracy job
+# returns; the test suite compares the job with it.
+
+TAGGER_ACCURACY_SQL = """WITH lw AS (SELECT sentence_id, pos, tag, lower(word) AS token FROM tagged_words),
+ft AS (
+    SELECT lw.*, coalesce(l.tag, """ + SUFFIX_CASE + """) AS first_tag
+    FROM lw LEFT JOIN pos_lexicon l ON l.word = lw.token
+),
+rt AS (
+    SELECT *, CASE WHEN first_tag = 'NN'
+        AND lag(pos) OVER (PARTITION BY sentence_id ORDER BY pos) = pos - 1
+        AND lag(first_tag) OVER (PARTITION BY sentence_id ORDER BY pos) IN ('TO', 'MD') THEN 'VB'
+        ELSE first_tag END AS rule_tag
+    FROM ft
+)
+SELECT tag, count(*) AS tokens, count(*) FILTER (WHERE rule_tag = tag) AS correct,
+    count(*) FILTER (WHERE rule_tag = tag) / count(*) AS accuracy
+FROM rt GROUP BY tag"""

@@ -122,3 +122,101 @@ def video_latest_stats_upsert(spark: SparkSession, base_dir: str, table_dir: str
     table = latest_stats_table(table_dir or work_dir(spark, "video-latest"))
     table.merge_by(_records(spark, base_dir), "file_name")
     return table.read(spark)
+
+
+# Reference SQL (DuckDB, input tables as views by name) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+FIELDS_CTE = """
+c AS (
+    SELECT file_name, line_no, line,
+        (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS open_quote,
+        regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*")*)', 1) AS f
+    FROM video_lines
+),
+s AS (
+    SELECT file_name, line_no, CASE WHEN open_quote THEN NULL ELSE len(f) END AS fields,
+        CASE WHEN line_no = 1 THEN 'header' WHEN open_quote THEN 'unclosed_quote'
+             WHEN len(f) < 16 THEN 'short' WHEN len(f) > 16 THEN 'long' ELSE 'ok' END AS status,
+        list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+            THEN replace(x[2:-2], '""', '"') ELSE x END) AS u
+    FROM c
+),
+r AS (
+    SELECT file_name, line_no,
+        u[1] AS video_id,
+        CASE WHEN regexp_full_match(u[2], '[0-9]{2}\\.[0-9]{2}\\.[0-9]{2}')
+             THEN TRY_CAST('20' || u[2][1:2] || '-' || u[2][7:8] || '-' || u[2][4:5] AS DATE) END AS trending_date,
+        u[3] AS title, u[4] AS channel_title, u[5] AS category_id,
+        CASE WHEN regexp_matches(u[6], '^[0-9]{4}-[0-9]{2}-[0-9]{2}T') THEN TRY_CAST(u[6] AS TIMESTAMPTZ) END
+            AS publish_time,
+        u[7] AS tags,
+        CASE WHEN regexp_full_match(u[8], '-?[0-9]+') THEN TRY_CAST(u[8] AS BIGINT) END AS views,
+        CASE WHEN regexp_full_match(u[9], '-?[0-9]+') THEN TRY_CAST(u[9] AS BIGINT) END AS likes,
+        CASE WHEN regexp_full_match(u[10], '-?[0-9]+') THEN TRY_CAST(u[10] AS BIGINT) END AS dislikes,
+        CASE WHEN regexp_full_match(u[11], '-?[0-9]+') THEN TRY_CAST(u[11] AS BIGINT) END AS comment_count,
+        u[12] AS thumbnail_link,
+        CASE u[13] WHEN 'True' THEN true WHEN 'False' THEN false END AS comments_disabled,
+        CASE u[14] WHEN 'True' THEN true WHEN 'False' THEN false END AS ratings_disabled,
+        CASE u[15] WHEN 'True' THEN true WHEN 'False' THEN false END AS video_error_or_removed,
+        u[16] AS description
+    FROM s WHERE status = 'ok'
+),
+ld AS (
+    SELECT category_id,
+        first(video_id ORDER BY views DESC, video_id, thumbnail_link) FILTER (WHERE views IS NOT NULL) AS views_video_id,
+        first(thumbnail_link ORDER BY views DESC, video_id, thumbnail_link) FILTER (WHERE views IS NOT NULL) AS views_link,
+        first(video_id ORDER BY likes DESC, video_id, thumbnail_link) FILTER (WHERE likes IS NOT NULL) AS likes_video_id,
+        first(thumbnail_link ORDER BY likes DESC, video_id, thumbnail_link) FILTER (WHERE likes IS NOT NULL) AS likes_link,
+        first(video_id ORDER BY dislikes DESC, video_id, thumbnail_link) FILTER (WHERE dislikes IS NOT NULL)
+            AS dislikes_video_id,
+        first(thumbnail_link ORDER BY dislikes DESC, video_id, thumbnail_link) FILTER (WHERE dislikes IS NOT NULL)
+            AS dislikes_link
+    FROM r GROUP BY category_id
+),
+bl AS (
+    SELECT category_id, [
+        'category_id: ' || category_id || chr(9),
+        'most views: ' || coalesce(views_video_id || ',' || views_link, ''),
+        'most likes: ' || coalesce(likes_video_id || ',' || likes_link, ''),
+        'most dislikes: ' || coalesce(dislikes_video_id || ',' || dislikes_link, '')] AS lines
+    FROM ld
+)"""
+
+VIDEO_CSV_FIELD_CHECK_SQL = f"WITH {FIELDS_CTE}\nSELECT file_name, line_no, fields::INTEGER AS fields, status FROM s"
+
+VIDEO_CSV_SCAN_SQL = f"WITH {FIELDS_CTE}\nSELECT * FROM r"
+
+CATEGORY_LEADERS_SQL = f"WITH {FIELDS_CTE}\nSELECT * FROM ld"
+
+CATEGORY_ORDER_SQL = f"""WITH {FIELDS_CTE}
+SELECT category_id, (row_number() OVER (ORDER BY category_id))::INTEGER AS position
+FROM (SELECT DISTINCT category_id FROM r)"""
+
+REPORT_BLOCKS_SQL = f"WITH {FIELDS_CTE}\nSELECT category_id, array_to_string(lines, chr(10)) AS block FROM bl"
+
+REPORT_LINES_SQL = f"""WITH {FIELDS_CTE},
+u AS (SELECT category_id, unnest(lines) AS line, unnest(range(4)) AS i FROM bl)
+SELECT (row_number() OVER (ORDER BY category_id, i))::INTEGER AS line_no, line FROM u"""
+
+CATEGORY_LEADERS_TITLED_SQL = f"""WITH {FIELDS_CTE}
+SELECT ld.category_id, vc.snippet.title AS title, views_video_id, likes_video_id, dislikes_video_id
+FROM ld LEFT JOIN video_categories vc ON vc.category_id = ld.category_id"""
+
+CATEGORY_LEADERS_DAILY_SQL = f"""WITH {FIELDS_CTE}
+SELECT trending_date, category_id, first(video_id ORDER BY views DESC, video_id) AS video_id, max(views) AS views
+FROM r WHERE trending_date IS NOT NULL AND views IS NOT NULL GROUP BY ALL"""
+
+VIDEO_TRENDING_DAYS_SQL = f"""WITH {FIELDS_CTE}
+SELECT video_id, count(DISTINCT trending_date) AS days, min(trending_date) AS first_day, max(trending_date) AS last_day,
+    max(views) AS max_views, count(*) AS records
+FROM r WHERE trending_date IS NOT NULL GROUP BY video_id"""
+
+VIDEO_LATEST_STATS_UPSERT_SQL = f"""WITH {FIELDS_CTE},
+k AS (
+    SELECT *, row_number() OVER (PARTITION BY video_id
+        ORDER BY trending_date DESC, views DESC NULLS LAST, file_name, line_no) AS rn
+    FROM r WHERE trending_date IS NOT NULL
+)
+SELECT video_id, trending_date, category_id, title, views, likes, dislikes, comment_count, file_name, line_no
+FROM k WHERE rn = 1"""
