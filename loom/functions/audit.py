@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # The three case-sensitive substrings that mark a failed login line.
 FAILED_LOGIN_NEEDLES = ("USER_LOGIN", "failed", "acct")
 
-# The audit stamp written in each line: msg=audit(<seconds>.<millis>:<serial>):
-AUDIT_STAMP = r"msg=audit\((\d+)\.(\d{3}):"
-AUDIT_STAMP_WITH_SERIAL = r"msg=audit\((\d+)\.(\d{3}):(\d+)\):"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -41,6 +38,20 @@ def is_failed_login(line: Column) -> Column:
     return contains_all(line, FAILED_LOGIN_NEEDLES)
 
 
+def first_token_containing(line: Column, needle: str) -> Column:
+    """The first token (split at single whitespace or '+' characters) that contains
+    ``needle``; null if none.
+
+    That token is the one around the first occurrence of ``needle``, so it is found in
+    linear time: a byte search for the needle, then the separator-free stretch before
+    it (read backwards) and after it."""
+    at = F.locate(needle, line)
+    before = line.substr(F.lit(1), at - 1)
+    head = F.reverse(F.regexp_extract(F.reverse(before), r"^[^\s+]*", 0))
+    tail = F.regexp_extract(line.substr(at, F.lit(1 << 30)), r"^[^\s+]*", 0)
+    return F.when(at > 0, F.concat(head, tail))
+
+
 def first_token_account(line: Column, name: str = "acct") -> Column:
     """Account named in a line by the first-token rule.
 
@@ -50,23 +61,41 @@ def first_token_account(line: Column, name: str = "acct") -> Column:
     second piece. ``acct=a=b`` gives ``a``, ``acct==x`` the empty string, ``acct=`` and a
     bare ``acct`` null, and an earlier ``a0="/usr/sbin/acct"`` wins.
     """
-    token = F.regexp_substr(line, F.lit(rf"[^\s+]*{name}[^\s+]*"))
-    trimmed = F.regexp_replace(token, r"=+\z", "")
+    trimmed = F.regexp_replace(first_token_containing(line, name), r"=+\z", "")
     return F.get(F.split(trimmed, "=", -1), 1)
 
 
+def audit_stamp(line: Column) -> Column:
+    """``<seconds>.<millis>:<serial>`` of the first ``msg=audit(...):`` stamp, or ''."""
+    return F.regexp_extract(line, r"msg=audit\(([0-9]+\.[0-9]{3}:[0-9]+)\):", 1)
+
+
+def stamp_instant(seconds: Column, millis: Column) -> Column:
+    """The instant ``seconds + millis / 1000`` since the epoch."""
+    return F.timestamp_micros(seconds.try_cast("bigint") * 1_000_000 + millis.try_cast("bigint") * 1_000)
+
+
 def audit_time(line: Column) -> Column:
-    """Instant of the first ``msg=audit(<seconds>.<millis>:`` stamp, null if none."""
-    seconds = F.regexp_extract(line, AUDIT_STAMP, 1)
-    millis = F.regexp_extract(line, AUDIT_STAMP, 2)
-    micros = seconds.try_cast("bigint") * 1_000_000 + millis.try_cast("bigint") * 1_000
-    return F.when(seconds != "", F.timestamp_micros(micros))
+    """Instant of the first ``msg=audit(<seconds>.<millis>:`` stamp, null if none.
+
+    One regex pass finds the stamp; the pieces are cut from that short match."""
+    found = F.regexp_extract(line, r"msg=audit\(([0-9]+\.[0-9]{3}):", 1)
+    seconds = F.substring_index(found, ".", 1)
+    millis = F.substring_index(found, ".", -1)
+    return F.when(found != "", stamp_instant(seconds, millis))
 
 
 def token_value(line: Column, name: str) -> Column:
-    """Value of the first space-separated token starting with ``name=``; null if none."""
-    token = F.regexp_substr(line, F.lit(rf"(?:^| ){name}=[^ ]*"))
-    return F.regexp_replace(token, rf"^ ?{name}=", "")
+    """Value of the first space-separated token starting with ``name=``; null if none.
+
+    Found with a byte search for the token start (at the start of the line or after a
+    space), not a regex pass over the whole line."""
+    prefix = f"{name}="
+    after_space = F.locate(" " + prefix, line)
+    start = F.when(line.startswith(prefix), F.lit(1 + len(prefix))).when(
+        after_space > 0, after_space + 1 + len(prefix)
+    )
+    return F.substring_index(line.substr(start, F.lit(1 << 30)), " ", 1)
 
 
 def clean_field(value: Column, decode_hex: bool = False) -> Column:

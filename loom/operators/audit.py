@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loom.functions.audit import (
-    AUDIT_STAMP_WITH_SERIAL,
+    audit_stamp,
     audit_time,
     clean_field,
     decode_utf8,
     epoch_floor,
     first_token_account,
     is_failed_login,
+    stamp_instant,
     token_value,
     utc_date,
 )
@@ -34,20 +35,14 @@ def failed_login_lines(records: DataFrame, dedup: bool = True) -> DataFrame:
     The substring test runs before the de-duplication, so the shuffle that removes
     redelivered copies only carries the few records that pass it.
     """
-    lines = records.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), decode_utf8(F.col("value")).alias("line")
-    )
-    kept = lines.where(is_failed_login(F.col("line")))
+    kept = record_lines(records).where(is_failed_login(F.col("line")))
     return kept.dropDuplicates(RECORD_ID) if dedup else kept
 
 
 def failed_login_accounts(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Failed-login records with their account: ``partition, offset, ts, account`` (and
     ``topic``). Records whose account is null are dropped; the empty account stays."""
-    lines = records.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), decode_utf8(F.col("value")).alias("line")
-    )
-    kept = lines.where(is_failed_login(F.col("line"))).select(
+    kept = record_lines(records).where(is_failed_login(F.col("line"))).select(
         "topic", "partition", "offset", "ts", first_token_account(F.col("line")).alias("account"), "line"
     ).where(F.col("account").isNotNull())
     out = kept.dropDuplicates(RECORD_ID) if dedup else kept
@@ -130,27 +125,37 @@ def failure_bursts(windows: DataFrame) -> DataFrame:
     ).drop("_burst")
 
 
+def record_lines(records: DataFrame) -> DataFrame:
+    """Records with a payload as ``topic, partition, offset, ts, line`` (copies kept)."""
+    return records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), decode_utf8(F.col("value")).alias("line")
+    )
+
+
 def parse_audit_records(lines: DataFrame) -> DataFrame:
     """Parse audit lines (``partition, offset, line``) into fields.
 
     node: value of the first token if it starts with ``node=``; type: of the first token
     starting ``type=``; audit_time and serial from the first audit stamp; account,
     addr, res and exe from the first token with that name, cleaned by
-    :func:`loom.functions.audit.clean_field` (accounts also hex-decoded).
+    :func:`loom.functions.audit.clean_field` (accounts also hex-decoded). Extra
+    columns of ``lines`` (such as ``topic``) are kept.
     """
     line = F.col("line")
     first = F.substring_index(line, " ", 1)
-    stamp_ok = F.regexp_extract(line, AUDIT_STAMP_WITH_SERIAL, 1) != ""
-    seconds = F.regexp_extract(line, AUDIT_STAMP_WITH_SERIAL, 1).try_cast("bigint")
-    millis = F.regexp_extract(line, AUDIT_STAMP_WITH_SERIAL, 2).try_cast("bigint")
-    serial = F.regexp_extract(line, AUDIT_STAMP_WITH_SERIAL, 3).try_cast("bigint")
+    stamp = audit_stamp(line)
+    seconds = F.substring_index(stamp, ".", 1)
+    millis = F.substring_index(F.substring_index(stamp, ":", 1), ".", -1)
+    serial = F.substring_index(stamp, ":", -1)
+    keep = [c for c in lines.columns if c not in ("partition", "offset", "line", "ts")]
     return lines.select(
+        *keep,
         "partition",
         "offset",
         F.when(first.startswith("node="), F.substring(first, 6, 1 << 30)).alias("node"),
         token_value(line, "type").alias("type"),
-        F.when(stamp_ok, F.timestamp_micros(seconds * 1_000_000 + millis * 1_000)).alias("audit_time"),
-        F.when(stamp_ok, serial).alias("serial"),
+        F.when(stamp != "", stamp_instant(seconds, millis)).alias("audit_time"),
+        F.when(stamp != "", serial.try_cast("bigint")).alias("serial"),
         clean_field(token_value(line, "acct"), decode_hex=True).alias("account"),
         clean_field(token_value(line, "addr")).alias("addr"),
         clean_field(token_value(line, "res")).alias("res"),
@@ -158,13 +163,21 @@ def parse_audit_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def hourly_type_counts(lines: DataFrame) -> DataFrame:
-    """Records per UTC hour of record time and audit record type (null type is a group)."""
-    return (
-        lines.select(epoch_floor(F.col("ts"), 3600).alias("hour"), token_value(F.col("line"), "type").alias("type"))
-        .groupBy("hour", "type")
-        .agg(F.count(F.lit(1)).alias("records"))
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Every distinct record with a payload, parsed. Parsing runs before the
+    de-duplication so that the shuffle carries the parsed fields, not whole lines."""
+    parsed = parse_audit_records(record_lines(records))
+    return parsed.dropDuplicates(RECORD_ID).drop("topic")
+
+
+def hourly_type_counts(records: DataFrame) -> DataFrame:
+    """Distinct records per UTC hour of record time and audit record type (a null type
+    is a group). Hour and type are derived first, so the de-duplication shuffle moves
+    ids and two small columns instead of whole lines."""
+    narrow = record_lines(records).select(
+        *RECORD_ID, epoch_floor(F.col("ts"), 3600).alias("hour"), token_value(F.col("line"), "type").alias("type")
     )
+    return narrow.dropDuplicates(RECORD_ID).groupBy("hour", "type").agg(F.count(F.lit(1)).alias("records"))
 
 
 def failures_by_address(accounts: DataFrame) -> DataFrame:
@@ -221,14 +234,19 @@ def heavy_hitters(rows: DataFrame, key: str, share: float, count_col: str) -> Da
     return counts.where(F.col(count_col) >= F.lit(share) * total).select(key, F.col(count_col).cast("double"))
 
 
-def ingest_delay_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def ingest_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per partition: median, 90th and 99th percentile of the delay in whole
-    milliseconds from the audit stamp to the record time (may be negative)."""
-    stamped = lines.withColumn("_audit", audit_time(F.col("line"))).where(F.col("_audit").isNotNull())
+    milliseconds from the audit stamp to the record time (may be negative), over
+    distinct records. The delay is computed before the de-duplication shuffle."""
+    lines = record_lines(records)
+    stamped = lines.select(*RECORD_ID, "ts", audit_time(F.col("line")).alias("_audit")).where(
+        F.col("_audit").isNotNull()
+    )
     delay = F.floor((F.unix_micros(F.col("ts")) - F.unix_micros(F.col("_audit"))) / 1000).cast("bigint")
-    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    distinct = stamped.select(*RECORD_ID, delay.alias("delay_ms")).dropDuplicates(RECORD_ID)
+    q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     return (
-        stamped.groupBy("partition")
+        distinct.groupBy("partition")
         .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
         .select(
             "partition",
