@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loom.functions.audit import utc_date
 from loom.operators import audit as ops
 from loom.operators import topics as topic_ops
-from loom.session import read_table, work_dir
+from loom.session import balanced, read_table, work_dir
 
 THRESHOLD = 5
 WINDOW = "30 seconds"
@@ -100,12 +100,12 @@ def failed_login_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_record_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct audit record parsed into its main fields."""
-    return ops.parsed_records(_records(spark, base_dir))
+    return ops.parsed_records(balanced(_records(spark, base_dir)))
 
 
 def audit_type_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct audit records per UTC hour and audit record type."""
-    return ops.hourly_type_counts(_records(spark, base_dir))
+    return ops.hourly_type_counts(balanced(_records(spark, base_dir)))
 
 
 def failed_logins_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def heavy_hitter_accounts_approx(spark: SparkSession, base_dir: str) -> DataFram
 
 def audit_ingest_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition, quantiles of the delay from audit stamp to record time."""
-    return ops.ingest_delay_quantiles(_records(spark, base_dir))
+    return ops.ingest_delay_quantiles(balanced(_records(spark, base_dir)))
 
 
 def topic_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:

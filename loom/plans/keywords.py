@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loom.operators import keywords as ops
-from loom.session import table_path, work_dir
+from loom.session import balanced, table_path, work_dir
 
 PARAGRAPH_SCHEMA = "doc_id bigint, submitted_at timestamp, text string"
 LEXICON_SCHEMA = "word string, tag string"
@@ -18,7 +18,7 @@ def read_paragraphs(spark: SparkSession, path: str, schema: str = PARAGRAPH_SCHE
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_paragraphs(spark, table_path(base_dir, "paragraphs"))
+    return balanced(read_paragraphs(spark, table_path(base_dir, "paragraphs")))
 
 
 def _lexicon(spark: SparkSession, base_dir: str) -> DataFrame:

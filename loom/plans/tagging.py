@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from loom.operators import tagger as ops
 from loom.plans.keywords import LEXICON_SCHEMA, SUFFIX_CASE
-from loom.session import table_path, work_dir
+from loom.session import balanced, table_path, work_dir
 
 WORDS_SCHEMA = "sentence_id bigint, pos int, word string, tag string"
 HELD_OUT_EVERY = 10
 
 
 def _words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.schema(WORDS_SCHEMA).parquet(table_path(base_dir, "tagged_words"))
+    return balanced(spark.read.schema(WORDS_SCHEMA).parquet(table_path(base_dir, "tagged_words")))
 
 
 def _lexicon(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import videos as ops
-from loom.session import table_path, work_dir
+from loom.session import balanced, table_path, work_dir
 from loom.sources.files import read_numbered_lines, write_report
 from loom.sources.tables import KeyedTable
 
@@ -23,7 +23,7 @@ def read_video_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_video_lines(spark, table_path(base_dir, "video_lines"))
+    return balanced(read_video_lines(spark, table_path(base_dir, "video_lines")))
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def report_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_report_from(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """The single-file category report from export lines at ``lines_path`` into the
     new directory ``out_dir``, read back as numbered lines."""
-    records = ops.typed_records(read_video_lines(spark, lines_path))
+    records = ops.typed_records(balanced(read_video_lines(spark, lines_path)))
     write_report(ops.report_blocks(ops.category_leaders(records)), out_dir, "category_id")
     return read_numbered_lines(spark, out_dir)
 

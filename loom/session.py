@@ -68,3 +68,15 @@ def stream_table(spark: SparkSession, base_dir: str, table: str, max_files: int
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster before CPU-heavy per-row work when its
+    scan yields fewer partitions than the cluster runs tasks at once (a few large
+    row groups, one small file). Inputs that already have enough partitions, and
+    streams, are returned as they are. Filters and column pruning still reach the scan
+    below the round-robin exchange."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -36,7 +36,8 @@ def test_leaders_are_one_aggregation(spark, sf001):
 
 def test_important_words_do_not_shuffle(spark, sf001):
     df = keywords.important_words(spark, sf001)
-    rebuilt = keywords.ops.important_words(keywords._docs(spark, sf001), keywords._lexicon(spark, sf001))
+    paragraphs = keywords.read_paragraphs(spark, f"{sf001}/paragraphs.parquet")
+    rebuilt = keywords.ops.important_words(paragraphs, keywords._lexicon(spark, sf001))
     text = plan(rebuilt)
     assert "Exchange" not in text and "Python" not in text
     assert df.count() > 0
