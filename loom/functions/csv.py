@@ -26,6 +26,14 @@ def has_open_quote(line: Column) -> Column:
     return (quote_count(line) % 2) == 1
 
 
+def field_count(line: Column) -> Column:
+    """Number of fields of a line whose quotes are closed: one more than the commas left
+    after removing every quoted chunk (quotes pair up left to right, as in
+    :func:`split_fields`). Cheaper than splitting when only the count is needed."""
+    outside = F.regexp_replace(line, r'"[^"]*+"', "")
+    return (F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1).cast("int")
+
+
 def split_fields(line: Column) -> Column:
     """Raw fields of a line, quotes still in place (meaningful for closed quotes only)."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)

@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loom.functions.csv import has_open_quote, iso_instant, split_fields, to_bigint, to_flag, unquote, yy_dd_mm_date
+from loom.functions.csv import (
+    field_count,
+    has_open_quote,
+    iso_instant,
+    split_fields,
+    to_bigint,
+    to_flag,
+    unquote,
+    yy_dd_mm_date,
+)
 
 # The 16 fields of a trending-video export, in header order.
 VIDEO_FIELDS = (
@@ -21,10 +30,9 @@ METRICS = ("views", "likes", "dislikes")
 
 def check_fields(lines: DataFrame, expected: int = len(VIDEO_FIELDS)) -> DataFrame:
     """Field count and status of every line: ``header`` (line 1 of a file),
-    ``unclosed_quote``, ``short``, ``long`` or ``ok``. Also keeps the raw fields."""
+    ``unclosed_quote``, ``short``, ``long`` or ``ok``."""
     open_quote = has_open_quote(F.col("line"))
-    fields = F.when(~open_quote, split_fields(F.col("line")))
-    n = F.size(F.col("_fields"))
+    n = F.col("fields")
     status = (
         F.when(F.col("line_no") == 1, "header")
         .when(open_quote, "unclosed_quote")
@@ -32,21 +40,19 @@ def check_fields(lines: DataFrame, expected: int = len(VIDEO_FIELDS)) -> DataFra
         .when(n > expected, "long")
         .otherwise("ok")
     )
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("fields", F.when(F.col("_fields").isNotNull(), n).cast("int"))
-        .withColumn("status", status)
-    )
+    return lines.withColumn("fields", F.when(~open_quote, field_count(F.col("line")))).withColumn("status", status)
 
 
 def typed_records(lines: DataFrame) -> DataFrame:
     """Well-formed records (not a header, quotes closed, exactly 16 fields) as typed
-    rows in header order, with ``file_name`` and ``line_no``."""
-    checked = check_fields(lines).where(F.col("status") == "ok")
-    raw = {name: unquote(F.get(F.col("_fields"), i)) for i, name in enumerate(VIDEO_FIELDS)}
+    rows in header order, with ``file_name`` and ``line_no``.
+
+    Fields are split and unquoted once into an array; the typed columns index it."""
+    ok = check_fields(lines).where(F.col("status") == "ok")
+    unquoted = ok.select("file_name", "line_no", F.transform(split_fields(F.col("line")), unquote).alias("_u"))
     cols = []
-    for name in VIDEO_FIELDS:
-        v = raw[name]
+    for i, name in enumerate(VIDEO_FIELDS):
+        v = F.get(F.col("_u"), i)
         if name in COUNTERS:
             v = to_bigint(v)
         elif name in FLAGS:
@@ -56,7 +62,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
         elif name == "publish_time":
             v = iso_instant(v)
         cols.append(v.alias(name))
-    return checked.select("file_name", "line_no", *cols)
+    return unquoted.select("file_name", "line_no", *cols)
 
 
 def _leader(metric: str):
