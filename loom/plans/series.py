@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loom.operators import series as ops
 from loom.session import table_path
+from loom.sources.files import read_text_lines
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -15,6 +16,11 @@ def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
+def read_series_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless tab-separated text files parsed into years and readings."""
+    return ops.parse_yearly(read_text_lines(spark, path))
+
+
 def yearly_series_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every non-empty line as a year and its readings, marked well-formed or not."""
     return ops.parse_yearly(read_series_lines(spark, table_path(base_dir, "series_lines")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loom.operators import videos as ops
 from loom.session import balanced, table_path, work_dir
-from loom.sources.files import read_numbered_lines, write_report
+from loom.sources.files import read_numbered_lines, read_text_lines, write_report
 from loom.sources.tables import KeyedTable
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -30,6 +30,11 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.typed_records(_lines(spark, base_dir))
 
 
+def read_video_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV export files under ``path`` as typed rows of their well-formed records."""
+    return ops.typed_records(balanced(read_text_lines(spark, path)))
+
+
 def video_csv_field_check(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Field count and status of every export line; lines that are neither records nor
     headers go to a quarantine table with their status."""

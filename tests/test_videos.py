@@ -112,3 +112,22 @@ def test_yearly_lines(spark):
     assert parsed[4]["fields"] == 15 and not parsed[4]["well_formed"]
     months = series_ops.monthly_readings(series_ops.parse_yearly(df))
     assert months.count() == 12 and months.agg(F.max("month")).first()[0] == 12
+
+
+def test_raw_text_files(spark, scratch_dir):
+    from loom.plans.series import read_series_files
+    from loom.plans.videos import read_video_files
+
+    tsv = os.path.join(scratch_dir, "series")
+    os.makedirs(tsv)
+    with open(os.path.join(tsv, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("1957\t" + "\t".join(["01"] * 13) + "\n\n1958\t00\n")
+    got = {r["line_no"]: r["well_formed"] for r in read_series_files(spark, tsv).collect()}
+    assert got == {1: True, 3: False}
+
+    csv = os.path.join(scratch_dir, "csv")
+    os.makedirs(csv)
+    with open(os.path.join(csv, "e.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + line("v", "26.01.03", "7", "5", "1", "1", "u") + "\n" + "short,line\n")
+    rows = read_video_files(spark, csv).collect()
+    assert [(r["video_id"], r["line_no"], r["views"]) for r in rows] == [("v", 2, 5)]
