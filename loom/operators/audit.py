@@ -105,19 +105,45 @@ def login_anomalies(
     return with_alert_messages(at_least(counts, threshold))
 
 
-def failure_bursts(windows: DataFrame) -> DataFrame:
+def failure_bursts(windows: DataFrame, size_seconds: int = 30, slide_seconds: int = 5, chunk_seconds: int = 86_400):
     """Merge overlapping anomalous windows of an account into bursts.
 
     Windows of an account in start order join the current burst while their start is at
-    or before the largest end seen so far in it. The input holds aggregated windows (at
-    most one per slide step and account), not raw records.
+    or before the largest end seen so far in it. Windows lie on a grid (``size`` long,
+    starting every ``slide``), so a window starts a burst exactly when no window of the
+    account starts less than ``size`` before it. That test is an anti-join keyed by
+    (account, window start), and each window's burst is the latest burst start at or
+    before it: a running maximum inside (account, time chunk) groups, carried across
+    chunks. No step orders all windows of one account in one task, so a hot account
+    costs no more than a chunk of its windows.
     """
-    by_account = Window.partitionBy("account").orderBy("window_start", "window_end")
-    prior_end = F.max("window_end").over(by_account.rowsBetween(Window.unboundedPreceding, -1))
-    marked = windows.withColumn(
-        "_new", F.when(prior_end.isNull() | (F.col("window_start") > prior_end), 1).otherwise(0)
-    ).withColumn("_burst", F.sum("_new").over(by_account.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("account", "_burst").agg(
+    steps = size_seconds // slide_seconds
+    covered = (
+        windows.select("account", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k"), "window_start")
+        .select(
+            "account",
+            (F.col("window_start") + F.make_dt_interval(secs=F.col("_k") * slide_seconds)).alias("window_start"),
+        )
+        .distinct()
+    )
+    starts = windows.join(covered, ["account", "window_start"], "left_anti").select(
+        "account", "window_start", F.lit(True).alias("_starts")
+    )
+    flagged = (
+        windows.join(starts, ["account", "window_start"], "left")
+        .withColumn("_chunk", F.floor(F.unix_seconds("window_start") / chunk_seconds))
+        .withColumn("_start_here", F.when(F.col("_starts"), F.col("window_start")))
+    )
+    in_chunk = Window.partitionBy("account", "_chunk").orderBy("window_start").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    chunk_last = flagged.groupBy("account", "_chunk").agg(F.max("_start_here").alias("_last"))
+    earlier = Window.partitionBy("account").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunk_last.select("account", "_chunk", F.max("_last").over(earlier).alias("_carry"))
+    assigned = flagged.join(carried, ["account", "_chunk"], "left").withColumn(
+        "_burst", F.coalesce(F.max("_start_here").over(in_chunk), F.col("_carry"))
+    )
+    return assigned.groupBy("account", "_burst").agg(
         F.min("window_start").alias("burst_start"),
         F.max("window_end").alias("burst_end"),
         F.count(F.lit(1)).alias("windows"),

@@ -125,3 +125,30 @@ def test_parse_fields(spark):
         "h1", "USER_LOGIN", 12485, "root", "198.51.100.71", "failed", "/usr/sbin/sshd"
     )
     assert r["audit_time"] == dt.datetime(2026, 3, 2, 0, 12, 10, 383000)
+
+
+def model_bursts(starts, size=30):
+    """Sequential merge of sorted window starts into (first start, last end, count)."""
+    out = []
+    for s in sorted(starts):
+        if out and s <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], s + size), out[-1][2] + 1)
+        else:
+            out.append((s, s + size, 1))
+    return out
+
+
+def test_bursts_across_chunks_match_sequential_merge(spark):
+    starts = [0, 5, 10, 15, 45, 50, 80, 85, 90, 95, 100, 105, 140, 175, 205, 240, 245]
+    rows = [("a", T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=s + 30), 5 + i) for i, s in enumerate(starts)]
+    rows.append(("b", T0, T0 + dt.timedelta(seconds=30), 7))
+    windows = spark.createDataFrame(rows, "account string, window_start timestamp, window_end timestamp, failures bigint")
+    got = sorted(
+        (
+            int((r["burst_start"] - T0.replace(tzinfo=None)).total_seconds()),
+            int((r["burst_end"] - T0.replace(tzinfo=None)).total_seconds()),
+            r["windows"],
+        )
+        for r in ops.failure_bursts(windows, chunk_seconds=20).where(F.col("account") == "a").collect()
+    )
+    assert got == model_bursts(starts)
