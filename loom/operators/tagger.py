@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loom.functions.tags import context_tag, suffix_tag
 from loom.operators.keywords import as_lexicon
+from loom.session import checkpoint_root
 
 SUFFIX_LENGTH = 3
 DEFAULT_TAG = "NN"
@@ -111,7 +112,7 @@ class TrainedTagger:
 
 def train_tagger(train: DataFrame, min_bigram: int = 2) -> TrainedTagger:
     """Count the training corpus into the three lookup tables."""
-    feats = _features(train).select("prev_w", "w", "suffix", "tag").persist()
+    feats = _features(train).select("prev_w", "w", "suffix", "tag")
     return TrainedTagger(
         bigrams=_most_frequent(feats, ["prev_w", "w"], min_bigram),
         words=_most_frequent(feats, ["w"]),
@@ -163,6 +164,7 @@ def learn_rules(spark: SparkSession, words: DataFrame, lexicon, max_rules: int =
     Each round is one window pass and one aggregation over the corpus; only the winning
     rule comes back to the driver. The corpus with its current tags is checkpointed
     every round so the plan does not grow with the number of rules."""
+    checkpoint_root(spark)
     base = rule_tags(words, lexicon).select(
         "sentence_id", "pos", "tag", F.lower(F.col("word")).alias("w"), F.col("rule_tag").alias("cur")
     )

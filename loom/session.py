@@ -19,8 +19,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     recorded in the session. On a cluster a missing setting is an error: a folder on
     one machine would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
