@@ -220,6 +220,34 @@ def failures_by_address(accounts: DataFrame) -> DataFrame:
     )
 
 
+def failure_sources(accounts: DataFrame) -> DataFrame:
+    """Per account and UTC day: failed logins, distinct source addresses, and the
+    address with most failures (ties to the smaller address) with its share.
+
+    Many addresses with small shares point at distributed guessing; one address with
+    the whole share at a single source. Rows without an address count as failures but
+    not as an address. Two partially combined aggregations, no distinct aggregate."""
+    per_addr = (
+        accounts.where(F.col("account") != "")
+        .select("account", utc_date(F.col("ts")).alias("day"), token_value(F.col("line"), "addr").alias("addr"))
+        .groupBy("account", "day", "addr")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    top = F.min_by(F.struct("addr", "_n"), F.when(F.col("addr").isNotNull(), F.struct(F.bitwise_not("_n"), "addr")))
+    return (
+        per_addr.groupBy("account", "day")
+        .agg(F.sum("_n").cast("bigint").alias("failures"), F.count("addr").alias("addresses"), top.alias("_top"))
+        .select(
+            "day",
+            "account",
+            "failures",
+            "addresses",
+            F.col("_top.addr").alias("top_addr"),
+            (F.col("_top._n") / F.col("failures")).alias("top_share"),
+        )
+    )
+
+
 def top_accounts(accounts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` accounts with most failures, ties by account in binary order.
 

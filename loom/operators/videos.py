@@ -123,6 +123,22 @@ def daily_leaders(records: DataFrame) -> DataFrame:
     )
 
 
+def category_daily_totals(records: DataFrame) -> DataFrame:
+    """Per category and trending day: records, distinct videos, and total views where
+    each video counts once with its largest views of the day (a record exported twice
+    is not counted twice in the views)."""
+    per_video = (
+        records.where(F.col("trending_date").isNotNull())
+        .groupBy("category_id", "trending_date", "video_id")
+        .agg(F.count(F.lit(1)).alias("_records"), F.max("views").alias("_views"))
+    )
+    return per_video.groupBy("category_id", "trending_date").agg(
+        F.sum("_records").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("_views").cast("bigint").alias("views"),
+    )
+
+
 def trending_days(records: DataFrame) -> DataFrame:
     """Per video: distinct trending days, first and last day, peak views, records."""
     valid = records.where(F.col("trending_date").isNotNull())

@@ -113,6 +113,11 @@ def failed_logins_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.failures_by_address(ops.failed_login_accounts(_records(spark, base_dir)))
 
 
+def failed_login_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account and day: failures, distinct source addresses and the top address's share."""
+    return ops.failure_sources(ops.failed_login_accounts(_records(spark, base_dir)))
+
+
 def top_failed_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten accounts with the most failed logins."""
     return ops.top_accounts(ops.failed_login_accounts(_records(spark, base_dir)), 10)
@@ -273,6 +278,18 @@ c AS (SELECT account, count(*) AS failures FROM fa WHERE account <> '' GROUP BY
 r AS (SELECT row_number() OVER (ORDER BY failures DESC, account COLLATE "binary") AS rank, account, failures FROM c)
 SELECT rank::INTEGER AS rank, account, failures FROM r WHERE rank <= 10"""
 
+FAILED_LOGIN_SOURCES_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
+a AS (
+    SELECT account, make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day,
+        substr(list_filter(string_split(line, ' '), lambda x: starts_with(x, 'addr='))[1], 6) AS addr
+    FROM fa WHERE account <> ''
+),
+n AS (SELECT account, day, addr, count(*) AS n FROM a GROUP BY ALL)
+SELECT day, account, sum(n)::BIGINT AS failures, count(addr) AS addresses,
+    first(addr ORDER BY n DESC, addr) FILTER (WHERE addr IS NOT NULL) AS top_addr,
+    (first(n ORDER BY n DESC, addr) FILTER (WHERE addr IS NOT NULL)) / sum(n) AS top_share
+FROM n GROUP BY account, day"""
+
 FAILED_LOGIN_DAILY_COUNTS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE}
 SELECT make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day, account, count(*) AS failures
 FROM fa GROUP BY ALL"""

@@ -22,6 +22,7 @@ ORACLES = {
     "failed_logins_by_address": audit.FAILED_LOGINS_BY_ADDRESS_SQL,
     "top_failed_accounts": audit.TOP_FAILED_ACCOUNTS_SQL,
     "failed_login_daily_counts": audit.FAILED_LOGIN_DAILY_COUNTS_SQL,
+    "failed_login_sources": audit.FAILED_LOGIN_SOURCES_SQL,
     "topic_partition_summary": audit.TOPIC_PARTITION_SUMMARY_SQL,
     "host_failed_login_counts": audit.HOST_FAILED_LOGIN_COUNTS_SQL,
     "log_file_inventory": audit.LOG_FILE_INVENTORY_SQL,
@@ -62,6 +63,7 @@ ORACLES = {
     "category_leaders_titled": videos.CATEGORY_LEADERS_TITLED_SQL,
     "category_leaders_daily": videos.CATEGORY_LEADERS_DAILY_SQL,
     "video_trending_days": videos.VIDEO_TRENDING_DAYS_SQL,
+    "video_category_daily_totals": videos.VIDEO_CATEGORY_DAILY_TOTALS_SQL,
     "video_latest_stats_upsert": videos.VIDEO_LATEST_STATS_UPSERT_SQL,
     "yearly_series_scan": series.YEARLY_SERIES_SCAN_SQL,
     "yearly_monthly_readings": series.YEARLY_MONTHLY_READINGS_SQL,

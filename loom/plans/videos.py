@@ -100,6 +100,11 @@ def category_leaders_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.daily_leaders(_records(spark, base_dir))
 
 
+def video_category_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, distinct videos and views per category and trending day."""
+    return ops.category_daily_totals(_records(spark, base_dir))
+
+
 def video_trending_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video: distinct trending days, first and last day, peak views, records."""
     return ops.trending_days(_records(spark, base_dir))
@@ -212,6 +217,14 @@ CATEGORY_LEADERS_DAILY_SQL = f"""WITH {FIELDS_CTE}
 SELECT trending_date, category_id, first(video_id ORDER BY views DESC, video_id) AS video_id, max(views) AS views
 FROM r WHERE trending_date IS NOT NULL AND views IS NOT NULL GROUP BY ALL"""
 
+VIDEO_CATEGORY_DAILY_TOTALS_SQL = f"""WITH {FIELDS_CTE},
+v AS (
+    SELECT category_id, trending_date, video_id, count(*) AS n, max(views) AS mv
+    FROM r WHERE trending_date IS NOT NULL GROUP BY ALL
+)
+SELECT category_id, trending_date, sum(n)::BIGINT AS records, count(*) AS videos, sum(mv)::BIGINT AS views
+FROM v GROUP BY ALL"""
+
 VIDEO_TRENDING_DAYS_SQL = f"""WITH {FIELDS_CTE}
 SELECT video_id, count(DISTINCT trending_date) AS days, min(trending_date) AS first_day, max(trending_date) AS last_day,
     max(views) AS max_views, count(*) AS records
