@@ -66,15 +66,21 @@ def out_of_order_flags(records: DataFrame, chunk: int = 100_000) -> DataFrame:
 
 def partition_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: records, offset range and gaps, null payloads, timestamp
-    range and out-of-order records. Input: distinct records."""
-    flagged = out_of_order_flags(records.select("topic", "partition", "offset", "timestamp", "value"))
+    range and out-of-order records, over distinct records.
+
+    Payloads are reduced to a null flag before the de-duplication shuffle, so it moves
+    ids, times and flags only."""
+    narrow = records.select(
+        "topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("_null_value")
+    ).dropDuplicates(RECORD_ID)
+    flagged = out_of_order_flags(narrow)
     return (
         flagged.groupBy("topic", "partition")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.min("offset").alias("min_offset"),
             F.max("offset").alias("max_offset"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.count_if(F.col("_null_value")).alias("null_values"),
             F.min("timestamp").alias("min_ts"),
             F.max("timestamp").alias("max_ts"),
             F.count_if(F.col("out_of_order")).alias("out_of_order"),

@@ -146,7 +146,7 @@ def audit_ingest_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def topic_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: records, offset gaps, null payloads, time range, disorder."""
-    return topic_ops.partition_summary(topic_ops.distinct_records(_records(spark, base_dir)))
+    return topic_ops.partition_summary(_records(spark, base_dir))
 
 
 def host_failed_login_counts(spark: SparkSession, base_dir: str) -> DataFrame:
