@@ -220,34 +220,63 @@ def failures_by_address(accounts: DataFrame) -> DataFrame:
     )
 
 
-def failure_sources(accounts: DataFrame) -> DataFrame:
-    """Per account and UTC day: failed logins, distinct source addresses, and the
-    address with most failures (ties to the smaller address) with its share.
-
-    Many addresses with small shares point at distributed guessing; one address with
-    the whole share at a single source. Rows without an address count as failures but
-    not as an address. Two partially combined aggregations, no distinct aggregate."""
-    per_addr = (
-        accounts.where(F.col("account") != "")
-        .select("account", utc_date(F.col("ts")).alias("day"), token_value(F.col("line"), "addr").alias("addr"))
-        .groupBy("account", "day", "addr")
+def daily_spread(rows: DataFrame, key: str, item: str, items_col: str) -> DataFrame:
+    """Per ``key`` and UTC day of ``ts``: rows (``failures``), distinct non-null
+    ``item`` values (``items_col``), and the item with most rows (ties to the smaller
+    item) as ``top_<item>`` with its share of the key's rows.
+
+    Rows with a null item count as failures but not as an item. Two partially
+    combined aggregations and no distinct aggregate, so a hot key sends one row per
+    (task, item) through the first shuffle and one row per task through the second."""
+    per_item = (
+        rows.select(key, utc_date(F.col("ts")).alias("day"), item)
+        .groupBy(key, "day", item)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    top = F.min_by(F.struct("addr", "_n"), F.when(F.col("addr").isNotNull(), F.struct(F.bitwise_not("_n"), "addr")))
+    top = F.min_by(F.struct(item, "_n"), F.when(F.col(item).isNotNull(), F.struct(F.bitwise_not("_n"), item)))
     return (
-        per_addr.groupBy("account", "day")
-        .agg(F.sum("_n").cast("bigint").alias("failures"), F.count("addr").alias("addresses"), top.alias("_top"))
+        per_item.groupBy(key, "day")
+        .agg(F.sum("_n").cast("bigint").alias("failures"), F.count(item).alias(items_col), top.alias("_top"))
         .select(
             "day",
-            "account",
+            key,
             "failures",
-            "addresses",
-            F.col("_top.addr").alias("top_addr"),
+            items_col,
+            F.col(f"_top.{item}").alias(f"top_{item}"),
             (F.col("_top._n") / F.col("failures")).alias("top_share"),
         )
     )
 
 
+def failure_sources(accounts: DataFrame) -> DataFrame:
+    """Per account and UTC day: failed logins, distinct source addresses, and the
+    address with most failures (ties to the smaller address) with its share.
+
+    Many addresses with small shares point at distributed guessing; one address with
+    the whole share at a single source. Rows without an address count as failures but
+    not as an address; rows with an empty account are left out."""
+    with_addr = accounts.where(F.col("account") != "").select(
+        "account", "ts", token_value(F.col("line"), "addr").alias("addr")
+    )
+    return daily_spread(with_addr, "account", "addr", "addresses")
+
+
+def address_spread(accounts: DataFrame) -> DataFrame:
+    """Per source address and UTC day: failed logins, distinct accounts tried, and the
+    account with most failures (ties to the smaller account) with its share.
+
+    One address failing against many accounts, each a small share, is password
+    spraying; the view is the transpose of :func:`failure_sources`. Rows without an
+    address are left out; rows with an empty account count as failures but not as an
+    account."""
+    with_addr = accounts.select(
+        F.when(F.col("account") != "", F.col("account")).alias("account"),
+        "ts",
+        token_value(F.col("line"), "addr").alias("addr"),
+    ).where(F.col("addr").isNotNull())
+    return daily_spread(with_addr, "addr", "account", "accounts")
+
+
 def top_accounts(accounts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` accounts with most failures, ties by account in binary order.
 

@@ -118,6 +118,11 @@ def failed_login_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.failure_sources(ops.failed_login_accounts(_records(spark, base_dir)))
 
 
+def failed_login_address_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source address and day: failures, distinct accounts tried and the top account's share."""
+    return ops.address_spread(ops.failed_login_accounts(_records(spark, base_dir)))
+
+
 def top_failed_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten accounts with the most failed logins."""
     return ops.top_accounts(ops.failed_login_accounts(_records(spark, base_dir)), 10)
@@ -290,6 +295,19 @@ SELECT day, account, sum(n)::BIGINT AS failures, count(addr) AS addresses,
     (first(n ORDER BY n DESC, addr) FILTER (WHERE addr IS NOT NULL)) / sum(n) AS top_share
 FROM n GROUP BY account, day"""
 
+FAILED_LOGIN_ADDRESS_SPREAD_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
+a AS (
+    SELECT nullif(account, '') AS account,
+        make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day,
+        substr(list_filter(string_split(line, ' '), lambda x: starts_with(x, 'addr='))[1], 6) AS addr
+    FROM fa
+),
+n AS (SELECT addr, day, account, count(*) AS n FROM a WHERE addr IS NOT NULL GROUP BY ALL)
+SELECT day, addr, sum(n)::BIGINT AS failures, count(account) AS accounts,
+    first(account ORDER BY n DESC, account) FILTER (WHERE account IS NOT NULL) AS top_account,
+    (first(n ORDER BY n DESC, account) FILTER (WHERE account IS NOT NULL)) / sum(n) AS top_share
+FROM n GROUP BY addr, day"""
+
 FAILED_LOGIN_DAILY_COUNTS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE}
 SELECT make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day, account, count(*) AS failures
 FROM fa GROUP BY ALL"""
