@@ -62,6 +62,16 @@ def accuracy_by_tag(words: DataFrame, predicted: str = "rule_tag") -> DataFrame:
     )
 
 
+def confusion(words: DataFrame, predicted: str = "rule_tag") -> DataFrame:
+    """Per gold tag and predicted tag: rows, and their share of the gold tag's rows.
+
+    The counts are one partially combined aggregation; the share divides by a sum over
+    the gold tag's rows of that result, which holds at most one row per tag pair."""
+    counts = words.groupBy("tag", F.col(predicted).alias("predicted")).agg(F.count(F.lit(1)).alias("tokens"))
+    per_gold = Window.partitionBy("tag")
+    return counts.withColumn("share", F.col("tokens") / F.sum("tokens").over(per_gold))
+
+
 def _most_frequent(rows: DataFrame, keys: list[str], min_count: int = 1) -> DataFrame:
     """Most frequent tag per key (ties to the smaller tag) with its count."""
     counts = rows.groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n"))

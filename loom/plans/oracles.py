@@ -54,6 +54,7 @@ ORACLES = {
     "pos_tag_distribution": keywords.POS_TAG_DISTRIBUTION_SQL,
     "lexicon_misses": keywords.LEXICON_MISSES_SQL,
     "tagger_accuracy": tagging.TAGGER_ACCURACY_SQL,
+    "tagger_confusion": tagging.TAGGER_CONFUSION_SQL,
     "video_csv_field_check": videos.VIDEO_CSV_FIELD_CHECK_SQL,
     "video_csv_scan": videos.VIDEO_CSV_SCAN_SQL,
     "category_leaders": videos.CATEGORY_LEADERS_SQL,

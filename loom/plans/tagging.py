@@ -26,6 +26,12 @@ def tagger_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.accuracy_by_tag(ops.rule_tags(_words(spark, base_dir), _lexicon(spark, base_dir)))
 
 
+def tagger_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per gold tag and rule tag, with their share of the gold tag: which tags the
+    rule tagger mistakes for which."""
+    return ops.confusion(ops.rule_tags(_words(spark, base_dir), _lexicon(spark, base_dir)))
+
+
 def held_out(words: DataFrame) -> DataFrame:
     """Sentences kept out of training: every tenth sentence id."""
     return words.where(F.col("sentence_id") % HELD_OUT_EVERY == 0)
@@ -38,8 +44,9 @@ def training(words: DataFrame) -> DataFrame:
 
 def pos_tagger_train(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train a tagger on the training sentences, save it, and tag the held-out ones
-    with the saved model (their gold tags are not shown to it)."""
-    words = _words(spark, base_dir)
+    with the saved model (their gold tags are not shown to it). Copies of a
+    (sentence, position) row are counted and tagged once."""
+    words = _words(spark, base_dir).dropDuplicates(["sentence_id", "pos"])
     model_dir = model_dir or work_dir(spark, "pos-tagger")
     ops.train_tagger(training(words)).save(model_dir)
     model = ops.TrainedTagger.load(spark, model_dir)
@@ -52,10 +59,10 @@ def tag_rule_learning(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.learn_rules(spark, _words(spark, base_dir), _lexicon(spark, base_dir))
 
 
-# Reference SQL (DuckDB, input tables as views by name) stating what the accuracy job
-# returns; the test suite compares the job with it.
+# Reference SQL (DuckDB, input tables as views by name) stating what the accuracy and
+# confusion jobs return; the test suite compares the jobs with it.
 
-TAGGER_ACCURACY_SQL = """WITH lw AS (SELECT sentence_id, pos, tag, lower(word) AS token FROM tagged_words),
+RULE_TAGS_CTE = """lw AS (SELECT sentence_id, pos, tag, lower(word) AS token FROM tagged_words),
 ft AS (
     SELECT lw.*, coalesce(l.tag, """ + SUFFIX_CASE + """) AS first_tag
     FROM lw LEFT JOIN pos_lexicon l ON l.word = lw.token
@@ -66,7 +73,14 @@ rt AS (
         AND lag(first_tag) OVER (PARTITION BY sentence_id ORDER BY pos) IN ('TO', 'MD') THEN 'VB'
         ELSE first_tag END AS rule_tag
     FROM ft
-)
+)"""
+
+TAGGER_ACCURACY_SQL = f"""WITH {RULE_TAGS_CTE}
 SELECT tag, count(*) AS tokens, count(*) FILTER (WHERE rule_tag = tag) AS correct,
     count(*) FILTER (WHERE rule_tag = tag) / count(*) AS accuracy
 FROM rt GROUP BY tag"""
+
+TAGGER_CONFUSION_SQL = f"""WITH {RULE_TAGS_CTE}
+SELECT tag, rule_tag AS predicted, count(*) AS tokens,
+    count(*) / sum(count(*)) OVER (PARTITION BY tag) AS share
+FROM rt GROUP BY tag, rule_tag"""

@@ -125,3 +125,12 @@ def test_rule_learning_improves_accuracy(spark, sf001):
     assert acc == sorted(acc)
     base = tagging.tagger_accuracy(spark, sf001).agg(F.sum("correct") / F.sum("tokens")).first()[0]
     assert acc[0] > base
+
+
+def test_trained_tagger_tags_copied_rows_once(spark, sf001, tmp_path):
+    words = spark.read.parquet(f"{sf001}/tagged_words.parquet")
+    copies = tagging.held_out(words).limit(3).unionByName(words.limit(3))
+    words.unionByName(copies).write.parquet(str(tmp_path / "tagged_words.parquet"))
+    predicted = tagging.pos_tagger_train(spark, str(tmp_path))
+    assert predicted.count() == predicted.dropDuplicates(["sentence_id", "pos"]).count()
+    assert predicted.count() == tagging.held_out(words).count()
