@@ -74,9 +74,13 @@ def login_anomaly_backfill(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def write_days(alerts: DataFrame, out_dir: str) -> None:
     """Write rows into ``out_dir`` partitioned by ``day``, replacing only the days
-    present in ``alerts``."""
+    present in ``alerts``.
+
+    The rebalance hint groups a day's rows into few tasks, so each day gets few files,
+    and lets adaptive execution split a day with many alerts across several tasks
+    instead of writing it from one."""
     (
-        alerts.repartition("day")
+        alerts.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
