@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loom.functions.tags import context_tag, is_content, suffix_tag
 from loom.functions.text import word_tokens
+from loom.session import broadcast_if_small
 
 # Largest lexicon that is inlined into the plan as a map literal; a larger one is joined.
 MAX_INLINE_LEXICON = 20_000
@@ -107,7 +108,7 @@ def tag_token_rows(tokens: DataFrame, lexicon: DataFrame, group: str = "doc_id")
     """Tag rows ``group, pos, token`` by joining the lexicon (for lexicons too large to
     inline). The context rule looks at the row at ``pos - 1`` of the same group."""
     lex = lexicon.select(F.col("word").alias("token"), F.col("tag").alias("_lex_tag"))
-    joined = tokens.join(lex, "token", "left").withColumn(
+    joined = tokens.join(broadcast_if_small(lex), "token", "left").withColumn(
         "first_tag", F.coalesce(F.col("_lex_tag"), suffix_tag(F.col("token")))
     )
     w = Window.partitionBy(group).orderBy("pos")
@@ -200,10 +201,11 @@ def lexicon_misses(distinct_rows: DataFrame, lexicon_table: DataFrame) -> DataFr
     """Distinct tokens the lexicon lacks: ``token, docs, rule_tag``.
 
     Distinct tokens are unique per document, so the row count per token is its number
-    of documents. The anti-join's build side is the lexicon."""
+    of documents. The anti-join's build side is the lexicon, broadcast when its
+    checked size allows, so frequent tokens are never shuffled to one task."""
     lex = lexicon_table.select(F.col("word").alias("token"))
     return (
-        distinct_rows.join(lex, "token", "left_anti")
+        distinct_rows.join(broadcast_if_small(lex), "token", "left_anti")
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("docs"))
         .withColumn("rule_tag", suffix_tag(F.col("token")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loom.functions.tags import context_tag, suffix_tag
 from loom.operators.keywords import as_lexicon
-from loom.session import checkpoint_root
+from loom.session import broadcast_if_small, checkpoint_root
 
 SUFFIX_LENGTH = 3
 DEFAULT_TAG = "NN"
@@ -46,7 +46,7 @@ def rule_tags(words: DataFrame, lexicon) -> DataFrame:
         table = lex.table.select(F.col("word").alias("_w"), F.col("tag").alias("_lex"))
         tagged = (
             words.withColumn("_w", lower)
-            .join(table, "_w", "left")
+            .join(broadcast_if_small(table), "_w", "left")
             .withColumn("first_tag", F.coalesce(F.col("_lex"), suffix_tag(F.col("_w"))))
             .drop("_w", "_lex")
         )
@@ -110,12 +110,20 @@ class TrainedTagger:
         return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("bigrams", "words", "suffixes")))
 
     def tag(self, words: DataFrame) -> DataFrame:
-        """Predict ``tag`` for rows ``sentence_id, pos, word``; gold tags are not read."""
+        """Predict ``tag`` for rows ``sentence_id, pos, word``; gold tags are not read.
+
+        Each lookup table is broadcast when its checked size allows, so the word rows
+        are not shuffled and a very frequent word never gathers in one task; a larger
+        table is joined by key, where adaptive execution splits skewed keys."""
         feats = _features(words.select("sentence_id", "pos", "word"))
         bi = self.bigrams.select("prev_w", "w", F.col("tag").alias("_bi"))
         uni = self.words.select("w", F.col("tag").alias("_uni"))
         suf = self.suffixes.select("suffix", F.col("tag").alias("_suf"))
-        joined = feats.join(bi, ["prev_w", "w"], "left").join(uni, "w", "left").join(suf, "suffix", "left")
+        joined = (
+            feats.join(broadcast_if_small(bi), ["prev_w", "w"], "left")
+            .join(broadcast_if_small(uni), "w", "left")
+            .join(broadcast_if_small(suf), "suffix", "left")
+        )
         guess = F.coalesce(F.col("_bi"), F.col("_uni"), F.col("_suf"), F.lit(DEFAULT_TAG))
         return joined.select("sentence_id", "pos", guess.alias("tag"))
 
