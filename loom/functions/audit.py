@@ -52,6 +52,11 @@ def first_token_containing(line: Column, needle: str) -> Column:
     return F.when(at > 0, F.concat(head, tail))
 
 
+def is_successful_login(line: Column) -> Column:
+    """A successful-login line contains USER_LOGIN, res=success and acct, exact case."""
+    return contains_all(line, ("USER_LOGIN", "res=success", "acct"))
+
+
 def first_token_account(line: Column, name: str = "acct") -> Column:
     """Account named in a line by the first-token rule.
 

@@ -19,6 +19,7 @@ from loom.functions.audit import (
     epoch_floor,
     first_token_account,
     is_failed_login,
+    is_successful_login,
     stamp_instant,
     token_value,
     utc_date,
@@ -105,6 +106,55 @@ def login_anomalies(
     return with_alert_messages(at_least(counts, threshold))
 
 
+def successful_logins(records: DataFrame) -> DataFrame:
+    """Distinct successful-login records with their account by the first-token rule:
+    ``partition, offset, ts, account, line`` (and ``topic``); empty accounts dropped."""
+    kept = record_lines(records).where(is_successful_login(F.col("line"))).select(
+        "topic", "partition", "offset", "ts", first_token_account(F.col("line")).alias("account"), "line"
+    ).where(F.col("account") != "")
+    return kept.dropDuplicates(RECORD_ID)
+
+
+def logins_after_failures(
+    failures: DataFrame, logins: DataFrame, threshold: int = 5, lookback_seconds: int = 300, chunk_seconds: int = 3600
+) -> DataFrame:
+    """Successful logins preceded by at least ``threshold`` failed logins of the same
+    account in the ``lookback_seconds`` before them (``[ts - lookback, ts)``): a
+    password guessed after a burst of wrong ones.
+
+    Failures and logins are one event table cut into (account, time chunk) groups;
+    failures from the last ``lookback`` of a chunk are copied into the next chunk, so
+    every login finds all its earlier failures in its own group. A range window then
+    counts them. No failure-login pairs are formed, and a task holds at most a chunk
+    of one account's events."""
+    if lookback_seconds > chunk_seconds:
+        raise ValueError("lookback_seconds must not exceed chunk_seconds")
+    chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000))
+    fail = failures.where(F.col("account") != "").select("account", "ts", chunk.alias("_chunk"))
+    carried = fail.where(
+        F.unix_micros("ts") >= (F.col("_chunk") + 1) * F.lit(chunk_seconds * 1_000_000) - lookback_seconds * 1_000_000
+    ).withColumn("_chunk", F.col("_chunk") + 1)
+    fail_events = fail.unionByName(carried).select(
+        "account", "_chunk", "ts", F.lit(1).alias("_fail"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("string").alias("addr"),
+    )
+    login_events = logins.select(
+        "account", chunk.alias("_chunk"), "ts", F.lit(0).alias("_fail"), "partition", "offset",
+        token_value(F.col("line"), "addr").alias("addr"),
+    )
+    before = (
+        Window.partitionBy("account", "_chunk")
+        .orderBy(F.unix_micros("ts"))
+        .rangeBetween(-lookback_seconds * 1_000_000, -1)
+    )
+    counted = fail_events.unionByName(login_events).withColumn("failures_before", F.sum("_fail").over(before))
+    return counted.where((F.col("_fail") == 0) & (F.col("failures_before") >= threshold)).select(
+        "account", F.col("ts").alias("login_ts"), "partition", "offset", "addr",
+        F.col("failures_before").cast("bigint").alias("failures_before"),
+    )
+
+
 def failure_bursts(windows: DataFrame, size_seconds: int = 30, slide_seconds: int = 5, chunk_seconds: int = 86_400):
     """Merge overlapping anomalous windows of an account into bursts.
 

@@ -14,6 +14,7 @@ from loom.session import balanced, read_table, work_dir
 THRESHOLD = 5
 WINDOW = "30 seconds"
 SLIDE = "5 seconds"
+LOOKBACK_SECONDS = 300
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,6 +128,14 @@ def failed_login_address_spread(spark: SparkSession, base_dir: str) -> DataFrame
     return ops.address_spread(ops.failed_login_accounts(_records(spark, base_dir)))
 
 
+def logins_after_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful logins after at least 5 failed logins of the account in the 5 minutes before."""
+    records = _records(spark, base_dir)
+    return ops.logins_after_failures(
+        ops.failed_login_accounts(records), ops.successful_logins(records), THRESHOLD, LOOKBACK_SECONDS
+    )
+
+
 def top_failed_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten accounts with the most failed logins."""
     return ops.top_accounts(ops.failed_login_accounts(_records(spark, base_dir)), 10)
@@ -312,6 +321,28 @@ SELECT day, addr, sum(n)::BIGINT AS failures, count(account) AS accounts,
     (first(n ORDER BY n DESC, account) FILTER (WHERE account IS NOT NULL)) / sum(n) AS top_share
 FROM n GROUP BY addr, day"""
 
+LOGINS_AFTER_FAILURES_SQL = (
+    "WITH "
+    + FAILED_ACCOUNTS_CTE
+    + """,
+sl AS (
+    SELECT "partition", "offset", ts,
+        string_split(regexp_replace(
+            list_filter(string_split_regex(line, '"""
+    + SEPARATORS_RE
+    + """'), lambda t: contains(t, 'acct'))[1],
+            '=+$', ''), '=')[2] AS account,
+        substr(list_filter(string_split(line, ' '), lambda x: starts_with(x, 'addr='))[1], 6) AS addr
+    FROM rec
+    WHERE contains(line, 'USER_LOGIN') AND contains(line, 'res=success') AND contains(line, 'acct')
+)
+SELECT sl.account, sl.ts AS login_ts, sl."partition", sl."offset", sl.addr, count(*) AS failures_before
+FROM sl JOIN fa ON fa.account = sl.account AND fa.ts >= sl.ts - INTERVAL 300 SECOND AND fa.ts < sl.ts
+WHERE sl.account <> ''
+GROUP BY ALL
+HAVING count(*) >= 5"""
+)
+
 FAILED_LOGIN_DAILY_COUNTS_SQL = f"""WITH {FAILED_ACCOUNTS_CTE}
 SELECT make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day, account, count(*) AS failures
 FROM fa GROUP BY ALL"""

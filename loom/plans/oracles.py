@@ -23,6 +23,7 @@ ORACLES = {
     "top_failed_accounts": audit.TOP_FAILED_ACCOUNTS_SQL,
     "failed_login_daily_counts": audit.FAILED_LOGIN_DAILY_COUNTS_SQL,
     "failed_login_sources": audit.FAILED_LOGIN_SOURCES_SQL,
+    "logins_after_failures": audit.LOGINS_AFTER_FAILURES_SQL,
     "failed_login_address_spread": audit.FAILED_LOGIN_ADDRESS_SPREAD_SQL,
     "topic_partition_summary": audit.TOPIC_PARTITION_SUMMARY_SQL,
     "host_failed_login_counts": audit.HOST_FAILED_LOGIN_COUNTS_SQL,

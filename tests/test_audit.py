@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from loom.functions.audit import first_token_account, is_failed_login
@@ -152,3 +153,39 @@ def test_bursts_across_chunks_match_sequential_merge(spark):
         for r in ops.failure_bursts(windows, chunk_seconds=20).where(F.col("account") == "a").collect()
     )
     assert got == model_bursts(starts)
+
+
+def logins(seconds, account='"alice"', first_offset=1000):
+    return [
+        (s, f"type=USER_LOGIN msg=audit(1.000:{i}): acct={account} addr=10.0.0.9 res=success", first_offset + i)
+        for i, s in enumerate(seconds)
+    ]
+
+
+def test_logins_after_failures_match_brute_force_across_chunks(spark):
+    # Short chunks and lookback put many logins near a chunk edge; times are made up.
+    fail_at = {'"alice"': [5, 14, 15, 18, 19, 21, 58, 59, 60, 61, 62, 119.5, 121], '"bob"': [1, 2, 3, 4, 50, 51]}
+    login_at = {'"alice"': [19, 20, 22, 63, 64, 80, 121, 140], '"bob"': [5, 25, 52]}
+    rows = []
+    for n, account in enumerate(fail_at):
+        rows += failures(fail_at[account], account, first_offset=100 * n)
+        rows += logins(login_at[account], account, first_offset=1000 + 100 * n)
+    recs = records(spark, rows + rows[:3])
+    got = ops.logins_after_failures(
+        ops.failed_login_accounts(recs), ops.successful_logins(recs), threshold=2, lookback_seconds=20, chunk_seconds=60
+    )
+    seconds = (F.unix_micros("login_ts") - int(T0.timestamp() * 1_000_000)) / 1_000_000
+    got = {(r[0], r[1], r[2]) for r in got.select("account", seconds, "failures_before").collect()}
+    want = set()
+    for account, times in login_at.items():
+        for t in times:
+            n = sum(1 for f in fail_at[account] if t - 20 <= f < t)
+            if n >= 2:
+                want.add((account, float(t), n))
+    assert got == want
+
+
+def test_logins_after_failures_need_lookback_within_chunk(spark):
+    recs = records(spark, failures([0]))
+    with pytest.raises(ValueError):
+        ops.logins_after_failures(ops.failed_login_accounts(recs), ops.successful_logins(recs), 1, 120, 60)
