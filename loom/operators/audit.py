@@ -25,6 +25,7 @@ from loom.functions.audit import (
     utc_date,
 )
 from loom.operators.topics import RECORD_ID
+from loom.session import checkpoint_root
 
 ALERT_PREFIX = "user accountname= "
 ALERT_MIDDLE = ", number of failed login attempts="
@@ -116,42 +117,63 @@ def successful_logins(records: DataFrame) -> DataFrame:
 
 
 def logins_after_failures(
-    failures: DataFrame, logins: DataFrame, threshold: int = 5, lookback_seconds: int = 300, chunk_seconds: int = 3600
+    failures: DataFrame, logins: DataFrame, threshold: int = 5, lookback_seconds: int = 300, chunk_seconds: int = 60
 ) -> DataFrame:
     """Successful logins preceded by at least ``threshold`` failed logins of the same
     account in the ``lookback_seconds`` before them (``[ts - lookback, ts)``): a
     password guessed after a burst of wrong ones.
 
-    Failures and logins are one event table cut into (account, time chunk) groups;
-    failures from the last ``lookback`` of a chunk are copied into the next chunk, so
-    every login finds all its earlier failures in its own group. A range window then
-    counts them. No failure-login pairs are formed, and a task holds at most a chunk
-    of one account's events."""
-    if lookback_seconds > chunk_seconds:
-        raise ValueError("lookback_seconds must not exceed chunk_seconds")
-    chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000))
-    fail = failures.where(F.col("account") != "").select("account", "ts", chunk.alias("_chunk"))
-    carried = fail.where(
-        F.unix_micros("ts") >= (F.col("_chunk") + 1) * F.lit(chunk_seconds * 1_000_000) - lookback_seconds * 1_000_000
-    ).withColumn("_chunk", F.col("_chunk") + 1)
-    fail_events = fail.unionByName(carried).select(
-        "account", "_chunk", "ts", F.lit(1).alias("_fail"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        F.lit(None).cast("string").alias("addr"),
+    The count is a difference of two running counts, failures before ``ts`` minus
+    failures before ``ts - lookback``, so each login becomes two probe rows among the
+    failures. Running counts are taken inside (account, ``chunk_seconds``) groups and
+    shifted by the failures of the account's earlier chunks, summed from a table of one
+    row per (account, chunk). Nothing is copied and no failure-login pairs are formed,
+    so a hot account's events spread over as many small groups as its time span has
+    chunks. The narrow event table is checkpointed, so the two passes over it do not
+    read and de-duplicate the records twice."""
+    micros = F.unix_micros("ts")
+    login = F.struct(
+        F.col("ts").alias("login_ts"), "partition", "offset", token_value(F.col("line"), "addr").alias("addr"), "topic"
     )
-    login_events = logins.select(
-        "account", chunk.alias("_chunk"), "ts", F.lit(0).alias("_fail"), "partition", "offset",
-        token_value(F.col("line"), "addr").alias("addr"),
+    probes = logins.select(
+        "account",
+        login.alias("_login"),
+        F.explode(
+            F.array(
+                F.struct(micros.alias("_t"), F.lit(1).alias("_sign")),
+                F.struct((micros - lookback_seconds * 1_000_000).alias("_t"), F.lit(-1).alias("_sign")),
+            )
+        ).alias("_p"),
+    ).select("account", "_p._t", F.lit(0).alias("_fail"), "_login", "_p._sign")
+    fail = failures.where(F.col("account") != "").select(
+        "account", micros.alias("_t"), F.lit(1).alias("_fail"),
+        F.lit(None).cast(probes.schema["_login"].dataType).alias("_login"), F.lit(None).cast("int").alias("_sign"),
     )
-    before = (
+    checkpoint_root(failures.sparkSession)
+    events = (
+        fail.unionByName(probes).withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_seconds * 1_000_000)))
+    ).checkpoint()
+    # Failures at a probe's own instant sort after it, so they are not counted before it.
+    upto = (
         Window.partitionBy("account", "_chunk")
-        .orderBy(F.unix_micros("ts"))
-        .rangeBetween(-lookback_seconds * 1_000_000, -1)
+        .orderBy("_t", "_fail")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    probed = events.withColumn("_before", F.sum("_fail").over(upto)).where(F.col("_fail") == 0)
+    earlier = Window.partitionBy("account").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = events.groupBy("account", "_chunk").agg(F.sum("_fail").alias("_n")).select(
+        "account", "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    found = (
+        probed
+        .join(offsets, ["account", "_chunk"])
+        .groupBy("_login", "account")
+        .agg(F.sum(F.col("_sign") * (F.col("_offset") + F.col("_before"))).alias("failures_before"))
+        .where(F.col("failures_before") >= threshold)
     )
-    counted = fail_events.unionByName(login_events).withColumn("failures_before", F.sum("_fail").over(before))
-    return counted.where((F.col("_fail") == 0) & (F.col("failures_before") >= threshold)).select(
-        "account", F.col("ts").alias("login_ts"), "partition", "offset", "addr",
-        F.col("failures_before").cast("bigint").alias("failures_before"),
+    return found.select(
+        "account", "_login.login_ts", "_login.partition", "_login.offset", "_login.addr",
+        F.col("failures_before").cast("bigint"),
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from loom.functions.audit import first_token_account, is_failed_login
@@ -185,7 +184,17 @@ def test_logins_after_failures_match_brute_force_across_chunks(spark):
     assert got == want
 
 
-def test_logins_after_failures_need_lookback_within_chunk(spark):
-    recs = records(spark, failures([0]))
-    with pytest.raises(ValueError):
-        ops.logins_after_failures(ops.failed_login_accounts(recs), ops.successful_logins(recs), 1, 120, 60)
+def test_logins_after_failures_same_for_any_chunk_size(spark):
+    # Failure and login times are made up; one-second chunks are far shorter than the lookback.
+    fail_at = [0.5, 1, 1, 2.25, 3, 7, 9.999, 10, 10, 11, 30]
+    login_at = [1, 3, 10, 10.5, 12, 30, 31, 45]
+    recs = records(spark, failures(fail_at) + logins(login_at))
+    seconds = (F.unix_micros("login_ts") - int(T0.timestamp() * 1_000_000)) / 1_000_000
+    results = []
+    for chunk in (1, 7, 3600):
+        got = ops.logins_after_failures(
+            ops.failed_login_accounts(recs), ops.successful_logins(recs), threshold=1, lookback_seconds=9, chunk_seconds=chunk
+        )
+        results.append(sorted(tuple(r) for r in got.select(seconds, "failures_before").collect()))
+    want = sorted((float(t), n) for t in login_at if (n := sum(1 for f in fail_at if t - 9 <= f < t)) >= 1)
+    assert results == [want, want, want]
