@@ -183,28 +183,38 @@ def failure_bursts(windows: DataFrame, size_seconds: int = 30, slide_seconds: in
     Windows of an account in start order join the current burst while their start is at
     or before the largest end seen so far in it. Windows lie on a grid (``size`` long,
     starting every ``slide``), so a window starts a burst exactly when no window of the
-    account starts less than ``size`` before it. That test is an anti-join keyed by
-    (account, window start), and each window's burst is the latest burst start at or
-    before it: a running maximum inside (account, time chunk) groups, carried across
+    account starts less than ``size`` before it. That test is one aggregation keyed by
+    (account, window start) over the windows and the starts they cover, and each
+    window's burst is the latest burst start at or before it: a running maximum inside (account, time chunk) groups, carried across
     chunks. No step orders all windows of one account in one task, so a hot account
     costs no more than a chunk of its windows.
     """
     steps = size_seconds // slide_seconds
-    covered = (
-        windows.select("account", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k"), "window_start")
-        .select(
-            "account",
-            (F.col("window_start") + F.make_dt_interval(secs=F.col("_k") * slide_seconds)).alias("window_start"),
-        )
-        .distinct()
-    )
-    starts = windows.join(covered, ["account", "window_start"], "left_anti").select(
-        "account", "window_start", F.lit(True).alias("_starts")
+    # Each window emits itself (k = 0) and a marker at each later grid start it covers
+    # (k = 1 .. steps); one aggregation per (account, start) then tells real windows
+    # from covered starts, reading the windows once.
+    marks = windows.select(
+        "account", "window_start", "window_end", "failures",
+        F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_k"),
+    ).select(
+        "account",
+        (F.col("window_start") + F.make_dt_interval(secs=F.col("_k") * slide_seconds)).alias("window_start"),
+        F.when(F.col("_k") == 0, F.col("window_end")).alias("window_end"),
+        F.when(F.col("_k") == 0, F.col("failures")).alias("failures"),
+        (F.col("_k") == 0).alias("_real"),
+        (F.col("_k") > 0).alias("_covered"),
     )
     flagged = (
-        windows.join(starts, ["account", "window_start"], "left")
+        marks.groupBy("account", "window_start")
+        .agg(
+            F.max("window_end").alias("window_end"),
+            F.max("failures").alias("failures"),
+            F.bool_or("_real").alias("_real"),
+            F.bool_or("_covered").alias("_covered"),
+        )
+        .filter(F.col("_real"))
         .withColumn("_chunk", F.floor(F.unix_seconds("window_start") / chunk_seconds))
-        .withColumn("_start_here", F.when(F.col("_starts"), F.col("window_start")))
+        .withColumn("_start_here", F.when(~F.col("_covered"), F.col("window_start")))
     )
     in_chunk = Window.partitionBy("account", "_chunk").orderBy("window_start").rowsBetween(
         Window.unboundedPreceding, 0
