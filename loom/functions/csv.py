@@ -72,5 +72,6 @@ def yy_dd_mm_date(text: Column) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO-8601 instant such as 2026-02-25T03:39:01.542Z; null if invalid."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"), text.try_cast("timestamp"))
+    """An ISO-8601 instant such as 2026-02-25T03:39:01.542Z; null if invalid or without a
+    zone, which would leave its meaning to the session."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T.*(Z|[+-][0-9]{2}:?[0-9]{2})\z"), text.try_cast("timestamp"))

@@ -10,6 +10,7 @@ Context always comes from the row at ``pos - 1`` (or ``pos + 1``) of the same se
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -175,9 +176,9 @@ def best_rule(rows: DataFrame) -> DataFrame:
     return gains.orderBy(F.col("score").desc(), "template", "from_tag", "cond", "to_tag").limit(1)
 
 
-def learn_rules(spark: SparkSession, words: DataFrame, lexicon, max_rules: int = 10, min_score: int = 2) -> DataFrame:
-    """Learn up to ``max_rules`` ordered context rules that move the rule tagger toward
-    the gold tags; stop when no rule gains at least ``min_score``.
+def learn_rules(spark: SparkSession, words: DataFrame, lexicon, min_share: float = 0.0005) -> DataFrame:
+    """Learn ordered context rules that move the rule tagger toward the gold tags, until
+    no rule corrects more than ``min_share`` of the corpus (and two words) on balance.
 
     Each round is one window pass and one aggregation over the corpus; only the winning
     rule comes back to the driver. The corpus with its current tags is checkpointed
@@ -189,10 +190,10 @@ def learn_rules(spark: SparkSession, words: DataFrame, lexicon, max_rules: int =
     rows = base.checkpoint()
     total = rows.count()
     learned = []
-    for rank in range(1, max_rules + 1):
+    for rank in itertools.count(1):
         ctx = _with_context(rows)
         found = best_rule(ctx).collect()
-        if not found or found[0]["score"] < min_score:
+        if not found or found[0]["score"] < max(2, min_share * total):
             break
         r = found[0]
         hit = (F.col("cur") == r["from_tag"]) & (F.col(r["template"]) == r["cond"])

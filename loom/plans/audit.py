@@ -70,7 +70,8 @@ def login_anomaly_backfill(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "login-alerts")
     alerts = login_anomalies(spark, base_dir).withColumn("day", utc_date(F.col("window_start")))
     write_days(alerts, out_dir)
-    return spark.read.parquet(out_dir).select("window_start", "window_end", "account", "failures", "message")
+    stored = spark.read.schema(alerts.schema).parquet(out_dir)  # may hold no file at all
+    return stored.select("window_start", "window_end", "account", "failures", "message")
 
 
 def write_days(alerts: DataFrame, out_dir: str) -> None:
@@ -131,8 +132,10 @@ def failed_login_address_spread(spark: SparkSession, base_dir: str) -> DataFrame
 def logins_after_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful logins after at least 5 failed logins of the account in the 5 minutes before."""
     records = _records(spark, base_dir)
+    # An account's own name may hold "failed": its successes are no failures.
+    succeeded = F.coalesce(F.col("value").cast("string").contains("res=success"), F.lit(False))
     return ops.logins_after_failures(
-        ops.failed_login_accounts(records), ops.successful_logins(records), THRESHOLD, LOOKBACK_SECONDS
+        ops.failed_login_accounts(records.where(~succeeded)), ops.successful_logins(records), THRESHOLD, LOOKBACK_SECONDS
     )
 
 
@@ -337,7 +340,7 @@ sl AS (
     WHERE contains(line, 'USER_LOGIN') AND contains(line, 'res=success') AND contains(line, 'acct')
 )
 SELECT sl.account, sl.ts AS login_ts, sl."partition", sl."offset", sl.addr, count(*) AS failures_before
-FROM sl JOIN fa ON fa.account = sl.account AND fa.ts >= sl.ts - INTERVAL 300 SECOND AND fa.ts < sl.ts
+FROM sl JOIN fa ON fa.account = sl.account AND NOT contains(fa.line, 'res=success') AND fa.ts >= sl.ts - INTERVAL 300 SECOND AND fa.ts < sl.ts
 WHERE sl.account <> ''
 GROUP BY ALL
 HAVING count(*) >= 5"""

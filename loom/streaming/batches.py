@@ -64,4 +64,5 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     string of the result columns, used when no batch has written anything yet."""
     if not is_directory(spark, out_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out_dir)
+    # With the schema given, a run whose batches were all empty reads as an empty table.
+    return spark.read.schema(schema).parquet(out_dir)

@@ -38,3 +38,19 @@ def test_leaders_do_not_depend_on_partitioning(spark, sf001):
     one = sorted(map(tuple, video_ops.category_leaders(records.repartition(1)).collect()))
     many = sorted(map(tuple, video_ops.category_leaders(records.repartition(7, F.rand(3))).collect()))
     assert one == many
+
+
+def test_backfill_without_failures_is_an_empty_table(spark, sf0001, scratch_dir):
+    records = spark.read.parquet(os.path.join(sf0001, "audit_records.parquet"))
+    records.limit(0).write.parquet(os.path.join(scratch_dir, "audit_records.parquet"))
+    assert audit.login_anomaly_backfill(spark, scratch_dir).count() == 0
+
+
+def test_successes_of_an_account_named_failed_are_no_failures(spark, sf0001, scratch_dir):
+    # The lines are made up for the test.
+    line = b'type=USER_LOGIN msg=audit(1.000:1): acct="failed_sync" addr=192.0.2.1 res=success'
+    start = dt.datetime(2026, 3, 2)
+    schema = spark.read.parquet(os.path.join(sf0001, "audit_records.parquet")).schema
+    rows = [(None, line, "audit", 0, i, start + dt.timedelta(seconds=i), 0) for i in range(8)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, "audit_records.parquet"))
+    assert audit.logins_after_failures(spark, scratch_dir).count() == 0
