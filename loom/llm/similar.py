@@ -2,9 +2,9 @@
 
 All shingles have one global order, that of their hashes, which is cut into fragments.
 The first shingle of a document in each fragment is a key: two documents with a Jaccard
-similarity of 0.8 agree in each key with that chance or more, so missing all 32 has a
-chance under 1e-20, and none for short texts. Only documents that share half of their
-keys go on. Where they meet, overlaps are counted for one fragment after the other and
+similarity of 0.8 agree in each key with about that chance or more, so sharing under a
+quarter of 32 keys has a chance near 1e-11, and none for short texts. Only documents that
+share a quarter of their keys with others go on. Where they meet, overlaps are counted for one fragment after the other and
 summed for each pair, and pairs at or over the threshold are linked.
 
 Equal sets are one class from the start, and each task reports a spanning tree of the
@@ -221,7 +221,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     near = keys.join(shared, "key", "left_semi")
     near.write.parquet(f"{base}/near")
     near = spark.read.parquet(f"{base}/near")
-    enough = near.groupBy("id", "n_keys").agg(F.count("*").alias("n")).filter("2 * n >= n_keys").select("id")
+    enough = near.groupBy("id", "n_keys").agg(F.count("*").alias("n")).filter("4 * n >= n_keys").select("id")
     enough.write.parquet(f"{base}/enough")
     enough = spark.read.parquet(f"{base}/enough")
     near = near.join(enough, "id", "left_semi").select("id", "key")
