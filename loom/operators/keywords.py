@@ -5,53 +5,30 @@ each distinct token (lexicon, then suffix rules, then one context rule), and kee
 tokens whose tag is a content tag. Context is the de-duplicated token list, not the
 sentence.
 
-With a lexicon of bounded size (checked), everything runs per document on arrays:
-no shuffle at all, and a long document costs linear work in its own row. A larger
-lexicon is joined instead (:func:`tag_token_rows`).
+Every distinct token becomes a row beside the token before it, so tags need two hash
+joins with the lexicon and no window. Spark broadcasts a lexicon that is small enough.
+Only jobs that answer per document bring its rows together again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loom.functions.tags import context_tag, is_content, suffix_tag
+from loom.functions.tags import CONTENT_TAGS, VERB_CONTEXT_TAGS, context_tag, is_content, suffix_tag
 from loom.functions.text import word_tokens
-from loom.session import broadcast_if_small
 
-# Largest lexicon that is inlined into the plan as a map literal; a larger one is joined.
-MAX_INLINE_LEXICON = 20_000
 
 def empty_strings() -> Column:
     """An empty array of strings."""
     return F.array().cast("array<string>")
 
 
-class Lexicon:
-    """A word-to-tag table, inlined as a map when its row count is within ``max_inline``."""
-
-    def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_LEXICON):
-        self.table = table.select("word", "tag")
-        rows = self.table.limit(max_inline + 1).collect()
-        self.inline = len(rows) <= max_inline
-        self.mapping = None
-        if self.inline:
-            if rows:
-                pairs = {r["word"]: r["tag"] for r in rows}
-                self.mapping = F.map_from_arrays(
-                    F.array(*[F.lit(w) for w in pairs]), F.array(*[F.lit(t) for t in pairs.values()])
-                )
-            else:
-                self.mapping = F.create_map().cast("map<string,string>")
-
-    def first_tag(self, token: Column) -> Column:
-        """Lexicon tag of ``token``, else its suffix tag (inline lexicons only)."""
-        return F.coalesce(F.element_at(self.mapping, token), suffix_tag(token))
-
-
-def as_lexicon(lexicon) -> Lexicon:
-    """A :class:`Lexicon` from a lexicon table, or the lexicon itself."""
-    return lexicon if isinstance(lexicon, Lexicon) else Lexicon(lexicon)
+def one_tag_per_word(lexicon: DataFrame) -> DataFrame:
+    """The lexicon with one row per word; of several tags the smallest counts."""
+    return lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(F.min("tag").alias("tag"))
 
 
 def distinct_token_array(text: Column) -> Column:
@@ -59,37 +36,6 @@ def distinct_token_array(text: Column) -> Column:
     return F.coalesce(F.array_distinct(word_tokens(text)), empty_strings())
 
 
-def tag_arrays(tokens: Column, lexicon: Lexicon) -> tuple[Column, Column]:
-    """(first tags, final tags) of a distinct-token array, position by position."""
-    first = F.transform(tokens, lexicon.first_tag)
-    final = F.transform(first, lambda t, i: context_tag(t, F.get(first, i - 1)))
-    return first, final
-
-
-def run_ids(kept: Column) -> Column:
-    """Run number of every position: 0 at the start, +1 where ``kept`` changes.
-
-    Run starts are found once, then each run's number is repeated over its length,
-    so the cost is linear in the array length."""
-    n = F.size(kept)
-    starts = F.filter(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: (i == 0) | (F.get(kept, i) != F.get(kept, i - 1)),
-    )
-    ids = F.flatten(
-        F.transform(starts, lambda s, r: F.array_repeat(r.cast("bigint"), F.coalesce(F.get(starts, r + 1), n) - s))
-    )
-    return F.when(n == 0, F.array().cast("array<bigint>")).otherwise(ids)
-
-
-def tagged_documents(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``doc_id, tokens`` (distinct, in order), ``first_tags``, ``tags``."""
-    tokens = distinct_token_array(F.col(text_col))
-    with_tokens = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), tokens.alias("tokens"))
-    first, final = tag_arrays(F.col("tokens"), lexicon)
-    return with_tokens.withColumn("first_tags", first).withColumn("tags", final)
-
-
 def word_token_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per token: ``doc_id, pos, token``; repeats kept, null texts give none."""
     return docs.select(
@@ -104,79 +50,82 @@ def distinct_token_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
-def tag_token_rows(tokens: DataFrame, lexicon: DataFrame, group: str = "doc_id") -> DataFrame:
-    """Tag rows ``group, pos, token`` by joining the lexicon (for lexicons too large to
-    inline). The context rule looks at the row at ``pos - 1`` of the same group."""
-    lex = lexicon.select(F.col("word").alias("token"), F.col("tag").alias("_lex_tag"))
-    joined = tokens.join(broadcast_if_small(lex), "token", "left").withColumn(
-        "first_tag", F.coalesce(F.col("_lex_tag"), suffix_tag(F.col("token")))
+def _tagged_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Tagged distinct tokens: ``doc_id, text_hash, pos, token, tag``. The hash tells
+    documents apart that share an id."""
+    tokens = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        distinct_token_array(F.col(text_col)).alias("tokens"),
+    )
+    # The second array is one longer: its last row has no token and goes.
+    beside = F.arrays_zip(
+        F.col("tokens").alias("token"), F.concat(F.array(F.lit(None).cast("string")), "tokens").alias("before")
     )
-    w = Window.partitionBy(group).orderBy("pos")
-    prev = F.when(F.lag("pos").over(w) == F.col("pos") - 1, F.lag("first_tag").over(w))
-    return joined.withColumn("tag", context_tag(F.col("first_tag"), prev)).drop("_lex_tag")
+    rows = tokens.select("doc_id", "text_hash", F.posexplode_outer(beside).alias("pos", "t")).select(
+        "doc_id", "text_hash", "pos", "t.token", "t.before"
+    )
+    words = one_tag_per_word(lexicon)
+    tags = words.select(F.col("word").alias("token"), F.col("tag").alias("known_tag"))
+    # Suffix rules never give these tags, so only the lexicon's own words matter here.
+    verb_context = words.where(F.col("tag").isin(*VERB_CONTEXT_TAGS)).select(
+        F.col("word").alias("before"), F.col("tag").alias("tag_before")
+    )
+    tagged = rows.where(F.col("token").isNotNull()).join(tags, "token", "left").join(verb_context, "before", "left")
+    first = F.coalesce(F.col("known_tag"), suffix_tag(F.col("token")))
+    return tagged.select("doc_id", "text_hash", "pos", "token", context_tag(first, F.col("tag_before")).alias("tag"))
 
 
-def pos_tag_rows(docs: DataFrame, lexicon_table: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
+def pos_tag_rows(docs: DataFrame, lexicon: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document and distinct token with its tag: ``doc_id, pos, token, tag``."""
-    lexicon = as_lexicon(lexicon_table)
-    if not lexicon.inline:
-        return tag_token_rows(distinct_token_rows(docs, id_col, text_col), lexicon.table).select(
-            "doc_id", "pos", "token", "tag"
-        )
-    tagged = tagged_documents(docs, lexicon, id_col, text_col)
-    z = F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("tag"))
-    return tagged.select("doc_id", F.posexplode(z).alias("pos", "z")).select(
-        "doc_id", F.col("pos").cast("int").alias("pos"), "z.token", "z.tag"
-    )
+    return _tagged_tokens(docs, lexicon, id_col, text_col).drop("text_hash")
 
 
-def tag_run_rows(docs: DataFrame, lexicon_table: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
+def tag_run_rows(
+    docs: DataFrame, lexicon: DataFrame, id_col="doc_id", text_col="text", tags: Sequence[str] = CONTENT_TAGS
+) -> DataFrame:
     """Tagged distinct tokens cut into maximal runs of kept words and of junk:
-    ``doc_id, pos, token, tag, kept, run_id``."""
-    lexicon = as_lexicon(lexicon_table)
-    if not lexicon.inline:
-        rows = pos_tag_rows(docs, lexicon_table, id_col, text_col).withColumn("kept", is_content(F.col("tag")))
-        w = Window.partitionBy("doc_id").orderBy("pos")
-        change = F.when(F.lag("kept").over(w).isNull() | (F.lag("kept").over(w) == F.col("kept")), 0).otherwise(1)
-        return rows.withColumn("_c", change).withColumn(
-            "run_id", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint")
-        ).drop("_c")
-    tagged = tagged_documents(docs, lexicon, id_col, text_col)
-    kept = F.transform(F.col("tags"), is_content)
-    with_runs = tagged.withColumn("kept", kept).withColumn("run_id", run_ids(F.col("kept")))
-    z = F.arrays_zip(
-        F.col("tokens").alias("token"), F.col("tags").alias("tag"), F.col("kept").alias("kept"),
-        F.col("run_id").alias("run_id"),
-    )
-    return with_runs.select("doc_id", F.posexplode(z).alias("pos", "z")).select(
-        "doc_id", F.col("pos").cast("int").alias("pos"), "z.token", "z.tag", "z.kept", "z.run_id"
+    ``doc_id, pos, token, tag, kept, run_id``.
+
+    Copies of a document are numbered once and repeated afterwards."""
+    rows = _tagged_tokens(docs, lexicon, id_col, text_col).groupBy("doc_id", "text_hash", "pos", "token", "tag")
+    counted = rows.agg(F.count(F.lit(1)).alias("copies")).withColumn("kept", is_content(F.col("tag"), tags))
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("pos")
+    changed = F.coalesce(F.lag("kept").over(in_order) != F.col("kept"), F.lit(False)).cast("bigint")
+    numbered = counted.withColumn("changed", changed).withColumn("run_id", F.sum("changed").over(in_order))
+    return numbered.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(
+        "doc_id", "pos", "token", "tag", "kept", "run_id"
     )
 
 
-def content_word_rows(docs: DataFrame, lexicon_table: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
-    """The tagged distinct tokens whose tag is a content tag."""
-    return pos_tag_rows(docs, lexicon_table, id_col, text_col).where(is_content(F.col("tag")))
+def content_word_rows(
+    docs: DataFrame, lexicon: DataFrame, id_col="doc_id", text_col="text", tags: Sequence[str] = CONTENT_TAGS
+) -> DataFrame:
+    """The tagged distinct tokens whose tag is one of ``tags``."""
+    return pos_tag_rows(docs, lexicon, id_col, text_col).where(is_content(F.col("tag"), tags))
 
 
 def important_words(
-    docs: DataFrame, lexicon_table: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    lexicon: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tags: Sequence[str] = CONTENT_TAGS,
 ) -> DataFrame:
-    """Per document: ``doc_id, text_lower, words``; words are the distinct content words
-    in first-seen order, an empty array when there are none."""
-    lexicon = as_lexicon(lexicon_table)
-    if not lexicon.inline:
-        kept = content_word_rows(docs, lexicon_table, id_col, text_col)
-        words = kept.groupBy("doc_id").agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("pos", "token"))), lambda s: s["token"]).alias("words")
-        )
-        base = docs.select(F.col(id_col).alias("doc_id"), F.lower(F.col(text_col)).alias("text_lower"))
-        return base.join(words, "doc_id", "left").select(
-            "doc_id", "text_lower", F.coalesce(F.col("words"), empty_strings()).alias("words")
-        )
-    tagged = tagged_documents(docs, lexicon, id_col, text_col)
-    pairs = F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("tag"))
-    words = F.transform(F.filter(pairs, lambda p: is_content(p["tag"])), lambda p: p["token"])
-    return tagged.select("doc_id", F.lower(F.col("text")).alias("text_lower"), words.alias("words"))
+    """Per document: ``doc_id, text_lower, words``; words are the distinct tokens tagged
+    with one of ``tags`` in first-seen order, an empty array when there are none."""
+    kept = _tagged_tokens(docs, lexicon, id_col, text_col).where(is_content(F.col("tag"), tags))
+    found = F.sort_array(F.collect_set(F.struct("pos", "token")))  # a set: copies count once
+    words = kept.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        found["token"].alias("words")
+    )
+    base = docs.select(
+        F.col(id_col).alias("doc_id"), F.lower(F.col(text_col)).alias("text_lower"), F.xxhash64(text_col).alias("text_hash")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return base.join(words, same, "left").select(
+        "doc_id", "text_lower", F.coalesce(F.col("words"), empty_strings()).alias("words")
+    )
 
 
 def word_doc_freq(important: DataFrame) -> DataFrame:
@@ -184,7 +133,7 @@ def word_doc_freq(important: DataFrame) -> DataFrame:
     return important.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
 
 
-def tag_distribution(tagged_rows: DataFrame) -> DataFrame:
+def tag_distribution(tagged_rows: DataFrame, tags: Sequence[str] = CONTENT_TAGS) -> DataFrame:
     """Per tag: tagged tokens, documents having it, and whether it is a content tag.
 
     Counting per (document, tag) first turns the distinct-document count into a plain
@@ -193,21 +142,21 @@ def tag_distribution(tagged_rows: DataFrame) -> DataFrame:
     return (
         per_doc.groupBy("tag")
         .agg(F.sum("_n").cast("bigint").alias("tokens"), F.count(F.lit(1)).alias("docs"))
-        .withColumn("kept", is_content(F.col("tag")))
+        .withColumn("kept", is_content(F.col("tag"), tags))
     )
 
 
-def lexicon_misses(distinct_rows: DataFrame, lexicon_table: DataFrame) -> DataFrame:
+def lexicon_misses(distinct_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct tokens the lexicon lacks: ``token, docs, rule_tag``.
 
     Distinct tokens are unique per document, so the row count per token is its number
-    of documents. The anti-join's build side is the lexicon, broadcast when its
-    checked size allows, so frequent tokens are never shuffled to one task."""
-    lex = lexicon_table.select(F.col("word").alias("token"))
+    of documents. They are counted before the lexicon's words go, so a frequent token
+    reaches the join as one row."""
+    known = lexicon.select(F.col("word").alias("token"))
     return (
-        distinct_rows.join(broadcast_if_small(lex), "token", "left_anti")
-        .groupBy("token")
+        distinct_rows.groupBy("token")
         .agg(F.count(F.lit(1)).alias("docs"))
+        .join(known, "token", "left_anti")
         .withColumn("rule_tag", suffix_tag(F.col("token")))
     )
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.tags import context_tag, suffix_tag
-from loom.operators.keywords import as_lexicon
-from loom.session import broadcast_if_small, checkpoint_root
+from loom.operators.keywords import one_tag_per_word
+from loom.session import checkpoint_root
 
 SUFFIX_LENGTH = 3
 DEFAULT_TAG = "NN"
@@ -39,18 +39,13 @@ def neighbour(col: str, offset: int) -> F.Column:
 def rule_tags(words: DataFrame, lexicon) -> DataFrame:
     """Add ``first_tag`` (lexicon, else suffix rules, on the lower-cased word) and
     ``rule_tag`` (NN after a TO or MD first tag becomes VB)."""
-    lex = as_lexicon(lexicon)
-    lower = F.lower(F.col("word"))
-    if lex.inline:
-        tagged = words.withColumn("first_tag", lex.first_tag(lower))
-    else:
-        table = lex.table.select(F.col("word").alias("_w"), F.col("tag").alias("_lex"))
-        tagged = (
-            words.withColumn("_w", lower)
-            .join(broadcast_if_small(table), "_w", "left")
-            .withColumn("first_tag", F.coalesce(F.col("_lex"), suffix_tag(F.col("_w"))))
-            .drop("_w", "_lex")
-        )
+    known = one_tag_per_word(lexicon).select(F.col("word").alias("_w"), F.col("tag").alias("_known"))
+    tagged = (
+        words.withColumn("_w", F.lower("word"))
+        .join(known, "_w", "left")
+        .withColumn("first_tag", F.coalesce(F.col("_known"), suffix_tag(F.col("_w"))))
+        .drop("_w", "_known")
+    )
     return tagged.withColumn("rule_tag", context_tag(F.col("first_tag"), neighbour("first_tag", -1)))
 
 
@@ -113,17 +108,17 @@ class TrainedTagger:
     def tag(self, words: DataFrame) -> DataFrame:
         """Predict ``tag`` for rows ``sentence_id, pos, word``; gold tags are not read.
 
-        Each lookup table is broadcast when its checked size allows, so the word rows
-        are not shuffled and a very frequent word never gathers in one task; a larger
-        table is joined by key, where adaptive execution splits skewed keys."""
+        Spark broadcasts the lookup tables that are small enough, so the word rows are
+        not shuffled; larger ones are joined by key, where adaptive execution splits
+        skewed keys."""
         feats = _features(words.select("sentence_id", "pos", "word"))
         bi = self.bigrams.select("prev_w", "w", F.col("tag").alias("_bi"))
         uni = self.words.select("w", F.col("tag").alias("_uni"))
         suf = self.suffixes.select("suffix", F.col("tag").alias("_suf"))
         joined = (
-            feats.join(broadcast_if_small(bi), ["prev_w", "w"], "left")
-            .join(broadcast_if_small(uni), "w", "left")
-            .join(broadcast_if_small(suf), "suffix", "left")
+            feats.join(bi, ["prev_w", "w"], "left")
+            .join(uni, "w", "left")
+            .join(suf, "suffix", "left")
         )
         guess = F.coalesce(F.col("_bi"), F.col("_uni"), F.col("_suf"), F.lit(DEFAULT_TAG))
         return joined.select("sentence_id", "pos", guess.alias("tag"))

@@ -83,12 +83,3 @@ def balanced(df: DataFrame) -> DataFrame:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows (checked
-    with a bounded count); otherwise leave the join strategy to the optimizer."""
-    from pyspark.sql import functions as F
-
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from loom.operators import keywords as ops
@@ -75,17 +77,33 @@ def test_suffix_rules_and_context(spark):
     }
 
 
-def test_joined_lexicon_gives_the_same_tags_as_the_inline_one(spark):
-    texts = ["The dog is quickly chasing the famous cats, and the dog wanted to run 1,000 miles.", None, "can run"]
-    inline = ops.pos_tag_rows(docs(spark, texts), lexicon(spark))
-    joined = ops.pos_tag_rows(docs(spark, texts), ops.Lexicon(lexicon(spark), max_inline=1))
-    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
-    a = ops.important_words(docs(spark, texts), lexicon(spark))
-    b = ops.important_words(docs(spark, texts), ops.Lexicon(lexicon(spark), max_inline=1))
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    ra = ops.tag_run_rows(docs(spark, texts), lexicon(spark))
-    rb = ops.tag_run_rows(docs(spark, texts), ops.Lexicon(lexicon(spark), max_inline=1))
-    assert sorted(map(tuple, ra.collect())) == sorted(map(tuple, rb.collect()))
+def test_long_documents_and_large_lexicons_cost_linear_work(spark):
+    known = spark.range(50_000).select(F.concat(F.lit("w"), "id").alias("word"), F.lit("JJ").alias("tag"))
+    texts = [" ".join(f"w{i}" for i in range(40_000, 60_000))]
+    start = time.monotonic()
+    words = ops.important_words(docs(spark, texts), known, tags=["JJ"]).first()["words"]
+    assert words == [f"w{i}" for i in range(40_000, 50_000)]
+    runs = ops.tag_run_rows(docs(spark, texts), known, tags=["JJ"]).groupBy("run_id", "kept").count()
+    assert sorted(map(tuple, runs.collect())) == [(0, True, 10_000), (1, False, 10_000)]
+    assert time.monotonic() - start < 60
+
+
+def test_a_word_with_two_tags_gives_one_row(spark):
+    lex = spark.createDataFrame([("run", "VBP"), ("run", "NN")], "word string, tag string")
+    assert [r["tag"] for r in ops.pos_tag_rows(docs(spark, ["run"]), lex).collect()] == ["NN"]
+
+
+def test_documents_that_share_an_id_stay_apart(spark):
+    rows = [(1, "big dog to run"), (1, "big dog to run"), (1, "the cat"), (None, "a cat"), (2, None)]
+    d = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(((r["doc_id"], r["text_lower"], r["words"]) for r in ops.important_words(d, lexicon(spark)).collect()), key=str)
+    assert got == sorted(
+        [(1, rows[0][1], ["big", "dog"])] * 2 + [(1, "the cat", ["cat"]), (None, "a cat", ["cat"]), (2, None, [])], key=str
+    )
+    runs = ops.tag_run_rows(d.where("doc_id = 1"), lexicon(spark)).collect()
+    assert sorted((r["token"], r["run_id"]) for r in runs) == sorted(
+        [("big", 0), ("dog", 0), ("to", 1), ("run", 1)] * 2 + [("the", 0), ("cat", 1)]
+    )
 
 
 def test_rule_tagger_context_needs_the_adjacent_row(spark):

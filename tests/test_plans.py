@@ -34,13 +34,11 @@ def test_leaders_are_one_aggregation(spark, sf001):
     assert "Python" not in text
 
 
-def test_important_words_do_not_shuffle(spark, sf001):
-    df = keywords.important_words(spark, sf001)
+def test_tags_broadcast_the_lexicon_and_leave_tokens_in_place(spark, sf001):
     paragraphs = keywords.read_paragraphs(spark, f"{sf001}/paragraphs.parquet")
-    rebuilt = keywords.ops.important_words(paragraphs, keywords._lexicon(spark, sf001))
-    text = plan(rebuilt)
-    assert "Exchange" not in text and "Python" not in text
-    assert df.count() > 0
+    text = plan(keywords.ops.pos_tag_rows(paragraphs, keywords._lexicon(spark, sf001)))
+    assert text.count("BroadcastHashJoin") == 2 and "Python" not in text
+    assert "SortMergeJoin" not in text and "Window" not in text
 
 
 def test_top_words_limit_each_group_before_the_shuffle(spark, sf001):
