@@ -8,6 +8,7 @@ The detector's middle part works the same on a table and on a stream:
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,11 @@ def failed_login_accounts(records: DataFrame, dedup: bool = True) -> DataFrame:
     return out
 
 
+def seconds(duration: str) -> float:
+    """Length of a duration such as ``30 seconds`` or ``1 hour 30 minutes``."""
+    return pd.Timedelta(duration).total_seconds()
+
+
 def sliding_counts(
     rows: DataFrame,
     key: str = "account",
@@ -60,7 +66,10 @@ def sliding_counts(
     count_col: str = "failures",
 ) -> DataFrame:
     """Rows per key over epoch-aligned windows ``[start, start + size)`` starting at every
-    multiple of ``slide``. Each row lands in size / slide windows."""
+    multiple of ``slide``. Each row lands in size / slide windows; a size that is no
+    multiple of the slide is an error."""
+    if seconds(size) % seconds(slide):
+        raise ValueError(f"window {size!r} is not a multiple of slide {slide!r}")
     return (
         rows.groupBy(F.window(F.col(ts), size, slide).alias("w"), F.col(key))
         .agg(F.count(F.lit(1)).alias(count_col))
@@ -189,6 +198,8 @@ def failure_bursts(windows: DataFrame, size_seconds: int = 30, slide_seconds: in
     chunks. No step orders all windows of one account in one task, so a hot account
     costs no more than a chunk of its windows.
     """
+    if size_seconds % slide_seconds:
+        raise ValueError("the window is not a multiple of the slide")
     steps = size_seconds // slide_seconds
     # Each window emits itself (k = 0) and a marker at each later grid start it covers
     # (k = 1 .. steps); one aggregation per (account, start) then tells real windows

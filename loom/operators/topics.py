@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loom.functions.audit import decode_utf8
+from loom.session import checkpoint_root
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -69,10 +70,12 @@ def partition_summary(records: DataFrame) -> DataFrame:
     range and out-of-order records, over distinct records.
 
     Payloads are reduced to a null flag before the de-duplication shuffle, so it moves
-    ids, times and flags only."""
+    ids, times and flags only. Its result is checkpointed, since the disorder test needs
+    it twice and the topic should be read once."""
+    checkpoint_root(records.sparkSession)
     narrow = records.select(
         "topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("_null_value")
-    ).dropDuplicates(RECORD_ID)
+    ).dropDuplicates(RECORD_ID).checkpoint()
     flagged = out_of_order_flags(narrow)
     return (
         flagged.groupBy("topic", "partition")

@@ -3,8 +3,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loom.functions.audit import utc_date
 from loom.operators import audit as ops
@@ -60,27 +64,31 @@ def login_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def login_anomaly_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Detect anomalies over the whole topic as one batch and store the alerts in a
-    table partitioned by the UTC day of ``window_start``.
+def login_anomaly_backfill(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, days: Sequence[dt.date] | None = None
+) -> DataFrame:
+    """Detect anomalies over the topic as one batch and store the alerts in a table
+    partitioned by the UTC day of ``window_start``.
 
-    Only the days present in this run's result are replaced (dynamic partition
-    overwrite), so a backfill of some days leaves the others alone.
-    """
+    Only ``days`` are replaced, also those left without alerts; without ``days``, all
+    those that have alerts now."""
     out_dir = out_dir or work_dir(spark, "login-alerts")
     alerts = login_anomalies(spark, base_dir).withColumn("day", utc_date(F.col("window_start")))
-    write_days(alerts, out_dir)
-    stored = spark.read.schema(alerts.schema).parquet(out_dir)  # may hold no file at all
-    return stored.select("window_start", "window_end", "account", "failures", "message")
+    write_days(alerts, out_dir, days)
+    return read_days(spark, out_dir, alerts.schema).select("window_start", "window_end", "account", "failures", "message")
 
 
-def write_days(alerts: DataFrame, out_dir: str) -> None:
-    """Write rows into ``out_dir`` partitioned by ``day``, replacing only the days
-    present in ``alerts``.
+def write_days(alerts: DataFrame, out_dir: str, days: Sequence[dt.date] | None = None) -> None:
+    """Write rows into ``out_dir`` partitioned by ``day``, replacing only ``days``, or
+    the days present in ``alerts``.
 
-    The rebalance hint groups a day's rows into few tasks, so each day gets few files,
-    and lets adaptive execution split a day with many alerts across several tasks
-    instead of writing it from one."""
+    Spark replaces a partition only if it gets a row, so each of ``days`` gets one without
+    an account, which :func:`read_days` leaves out. The rebalance hint groups a day's rows
+    into few tasks, so each day gets few files, and lets adaptive execution split a day
+    with many alerts across several tasks instead of writing it from one."""
+    if days is not None:
+        marks = alerts.sparkSession.createDataFrame([(day,) for day in days], "day date")
+        alerts = alerts.where(F.col("day").isin(*days)).unionByName(marks, allowMissingColumns=True)
     (
         alerts.hint("rebalance", "day")
         .write.mode("overwrite")
@@ -90,6 +98,12 @@ def write_days(alerts: DataFrame, out_dir: str) -> None:
     )
 
 
+def read_days(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The alerts stored by :func:`write_days`; the schema is given because there may be
+    no file at all."""
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("account").isNotNull())
+
+
 def login_anomalies_audit_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Login anomalies windowed on the audit stamp inside each line."""
     return ops.login_anomalies(_records(spark, base_dir), THRESHOLD, WINDOW, SLIDE, time="audit").select(

@@ -67,7 +67,15 @@ def report_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_report_from(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """The single-file category report from export lines at ``lines_path`` into the
     new directory ``out_dir``, read back as numbered lines."""
-    records = ops.typed_records(balanced(read_video_lines(spark, lines_path)))
+    return _report(spark, ops.typed_records(balanced(read_video_lines(spark, lines_path))), out_dir)
+
+
+def category_report_from_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """The same report from the CSV export files at ``csv_path``."""
+    return _report(spark, read_video_files(spark, csv_path), out_dir)
+
+
+def _report(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     write_report(ops.report_blocks(ops.category_leaders(records)), out_dir, "category_id")
     return read_numbered_lines(spark, out_dir)
 

@@ -52,6 +52,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or directory at ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one Parquet table of a table folder."""
     return spark.read.parquet(table_path(base_dir, table))

@@ -10,10 +10,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from loom.plans import topics
 from loom.sources.topics import Topic, replay_topic, write_topic
 from loom.streaming import detector
 from loom.streaming import words as streams
 from loom.streaming.batches import run_to_end
+from loom.streaming.lines import collect_lines
+from loom.streaming.tail import tail_topic
 from tests.test_audit import failures, records
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -129,3 +132,79 @@ def test_detector_stream_equals_batch_and_replayed_batches_change_nothing(spark,
     replay = spark.read.parquet(alerts_path).where(F.col("merge_id") == "0").drop("merge_id")
     table.merge(replay, 0)
     assert sorted(map(tuple, table.read(spark).collect())) == before
+
+
+RECORDS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int"
+
+
+def test_tail_resumes_at_its_first_start_and_gives_each_record_once(spark, scratch_dir):
+    src, out, cp = (os.path.join(scratch_dir, name) for name in ("topic", "out", "cp"))
+    topic = Topic.directory("audit", src, glob="*.parquet", recursiveFileLookup="true")
+
+    def record(offset, seconds):
+        return (None, f"l{offset}".encode(), "audit", 0, offset, at(seconds), 0)
+
+    stage(spark, src, 0, [record(0, 0), record(1, 10), record(2, 5), record(2, 5)], RECORDS)
+    run_to_end(tail_topic(spark, topic, at(10), out, cp))
+    # Offset 0 comes again with a later time: a fresh look-up would now start there.
+    stage(spark, src, 1, [record(0, 20), record(2, 5), record(3, 20)], RECORDS)
+    run_to_end(tail_topic(spark, topic, at(10), out, cp))
+    assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["l1", "l2", "l3"]
+
+
+def test_important_words_resume_after_a_restart(spark, scratch_dir):
+    spark.createDataFrame([("the", "DT")], "word string, tag string").write.parquet(f"{scratch_dir}/pos_lexicon.parquet")
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    for doc_id, text in enumerate(["the cat", "the dog"]):
+        rows = spark.createDataFrame([(doc_id, at(doc_id), text)], "doc_id bigint, submitted_at timestamp, text string")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/paragraphs.parquet")
+        got = topics.important_words_stream(spark, scratch_dir, out, cp)
+    assert sorted(map(tuple, got.collect())) == [(0, ["cat"]), (1, ["dog"])]
+
+
+def write_file(path, text, mtime):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="") as f:
+        f.write(text)
+    os.utime(path, (mtime.timestamp(), mtime.timestamp()))
+
+
+def test_log_files_are_shipped_once_with_host_and_line_number(spark, scratch_dir):
+    logs, cp = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "cp")
+    topic = Topic.directory("audit", os.path.join(scratch_dir, "topic"))
+    write_file(f"{logs}/web1/audit.log.1", "a\n\nb\n", at(10))
+    write_file(f"{logs}/web1/audit.log.2", "old\n", at(-10))
+    run_to_end(topics.ingest_logs(spark, logs, topic, cp, at(0)))
+    write_file(f"{logs}/web2/audit.log.1", "c", at(20))
+    run_to_end(topics.ingest_logs(spark, logs, topic, cp, at(0)))
+    back = replay_topic(spark, topic).select(
+        topics.header_value("host"), topics.header_value("line_no"), F.col("value").cast("string")
+    )
+    assert sorted(map(tuple, back.collect())) == [("web1", "1", "a"), ("web1", "2", ""), ("web1", "3", "b"), ("web2", "1", "c")]
+
+
+def test_collected_lines_resume_after_a_restart(spark, scratch_dir):
+    src, out, cp = (os.path.join(scratch_dir, name) for name in ("in", "out", "cp"))
+    for number, text in enumerate(["a\nb\n", "c\n"]):
+        write_file(f"{src}/{number}.txt", text, at(number))
+        run_to_end(collect_lines(spark, src, out, cp))
+    assert sorted((r["line_no"], r["line"]) for r in spark.read.parquet(out).collect()) == [(1, "a"), (1, "c"), (2, "b")]
+
+
+def test_detector_counts_on_after_a_restart(spark, scratch_dir):
+    src, alerts, cp = (os.path.join(scratch_dir, name) for name in ("audit", "alerts", "cp"))
+    rows = failures([0, 1, 2, 3, 4])
+    for part, some in enumerate([rows[:3], rows[3:]]):
+        stage(spark, src, part, [tuple(r) for r in records(spark, some).collect()], RECORDS)
+        run_to_end(
+            detector.run_detector(
+                spark,
+                Topic.directory("audit", src, glob="*.parquet", recursiveFileLookup="true"),
+                Topic.directory("alerts", os.path.join(scratch_dir, "alerts-topic")),
+                alerts,
+                cp,
+                starting="earliest",
+                trigger={"availableNow": True},
+            )
+        )
+    assert {r["failures"] for r in detector.read_alerts(spark, alerts).collect()} == {5}
