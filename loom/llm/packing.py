@@ -8,13 +8,17 @@ the next round, in fewer partitions, until a round no longer saves anything.
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,9 +29,14 @@ SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 #: Characters that vocabularies keep apart from the letters before them.
 MARKS = ".,;:!?#$%&*|"
+#: Letters whose normal lower-case form ends with a combining mark. Vocabularies keep
+#: that apart from letters and join it to the marks that follow.
+SPLIT_LETTERS = "[" + "".join(c for c in map(chr, range(0x30000)) if c.isalpha() and not normalize("NFC", c.lower()).isalpha()) + "]"
 #: Free tokens up to which a sequence is given out before the last round.
 NEARLY_FULL = 8
 ITEMS_PER_TASK = 50_000
+#: Text whose words a Python worker looks up together.
+CHUNK_BYTES = 8_000_000
 #: Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -38,10 +47,17 @@ PIECE_SCHEMA = pa.schema([
 SEQUENCE_SCHEMA = pa.schema([("used", pa.int64()), ("items", pa.list_(pa.struct([("item", pa.int64()), ("length", pa.int64())])))])
 
 
+def take_runs(values: np.ndarray, bounds: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``values[bounds[i]:bounds[i + 1]]`` for every ``i`` of ``index``, one after
+    the other, and their own bounds."""
+    starts, sizes = bounds[index], np.diff(bounds)[index]
+    out = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(starts - out[:-1], sizes) + np.arange(out[-1])], out
+
+
 class WordIds(dict):
-    """Token ids of single words, given as UTF-8 or as text, as little-endian 32-bit bytes.
-    The vocabulary never joins text across white space, so a text's ids are its words'
-    ids in order."""
+    """Token ids of single words as little-endian 32-bit bytes. The vocabulary never joins
+    text across white space, so a text's ids are its words' ids in order."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -54,45 +70,57 @@ class WordIds(dict):
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
     def learn(self, new: list[str]) -> None:
-        """Encode words of letters only, many in one call, which costs far less than a
-        call for each. Every such word has one token that ends a word, its last."""
-        for at in range(0, len(new), 2000):
-            part = new[at : at + 2000]
-            ids = self.ids(" ".join(part))
+        """Encode words, those of letters only many in one text, which costs far less. Every
+        such word has one token that ends a word, its last."""
+        plain, other = [], []
+        for word in new:
+            whole = word.isalpha() and (word.isascii() or not re.search(SPLIT_LETTERS, word))
+            (plain if whole else other).append(word)
+        for at in range(0, len(plain), 2000):
+            part = plain[at : at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
             stops = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
             if len(stops) != len(part):  # another kind of vocabulary
-                self.update({word: self.ids(word).tobytes() for word in part})
+                other += part
                 continue
             data, start = ids.tobytes(), 0
             for word, stop in zip(part, stops, strict=True):
                 self[word] = data[start:stop]
                 start = stop
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Words that differ only in ASCII capitals or in final marks
-        are encoded once."""
-        parts = [text.encode("utf-8", "replace").split() for text in texts]
-        distinct = set().union(*parts)
-        if len(self) + len(distinct) > KNOWN_WORDS:
+        for at in range(0, len(other), 2000):
+            part = other[at : at + 2000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def runs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct ``words`` and their bounds."""
+        texts = words.to_pylist()
+        if len(self) + len(texts) > KNOWN_WORDS:
             self.clear()
-        new = [word for word in distinct if word not in self]
-        whole = [word.decode() for word in new]
-        cores = [word.rstrip(MARKS) for word in whole]
-        lower = [core.lower() if core.isascii() else core for core in cores]
-        self.learn([w for w in set(lower) if w not in self and w.isalpha()])
-        for word, text, core, known in zip(new, whole, cores, lower, strict=True):
-            if known in self:
-                end = text[len(core) :]
-                if end and end not in self:
-                    self[end] = self.ids(end).tobytes()
-                self[word] = self[known] + self[end] if end else self[known]
-            else:
-                self[word] = self.ids(text).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in parts]
+        self.learn([word for word in texts if word not in self])
+        found = [self[word] for word in texts]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        return np.frombuffer(b"".join(found), dtype="<u4"), np.concatenate([[0], np.cumsum(sizes)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and the bounds of each.
+
+        Every distinct word is looked up once. Words of letters that differ only in ASCII
+        capitals or in final marks share an entry; the marks have their own."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        whole = words.dictionary
+        core = pc.utf8_rtrim(whole, characters=MARKS)
+        letters = pc.and_not(pc.utf8_is_alpha(core), pc.match_substring_regex(core, SPLIT_LETTERS))
+        core = pc.if_else(pc.string_is_ascii(core), pc.ascii_lower(core), core)
+        core = pc.if_else(letters, core, whole).dictionary_encode()
+        marks = pc.if_else(letters, pc.replace_substring_regex(whole, f"^[^{MARKS}]+", ""), "").dictionary_encode()
+        ids, bounds = self.runs(pa.concat_arrays([core.dictionary, marks.dictionary]))
+        parts = np.stack([core.indices.to_numpy(), marks.indices.to_numpy() + len(core.dictionary)], axis=1)
+        ids, bounds = take_runs(ids, bounds, parts.ravel())
+        ids, bounds = take_runs(ids, bounds[::2], words.indices.to_numpy())
+        return ids, bounds[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 WORKER: dict[str, WordIds] = {}
@@ -114,13 +142,15 @@ def tokenize(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, with_
         known, end = WORKER[tokenizer], SEPARATOR_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for first in range(0, batch.num_rows, 100):
-                some = batch.slice(first, 100)
-                texts = [text or "" for text in some["text"].to_pylist()]
-                for doc_id, ids in zip(some["doc_id"].to_pylist(), known.encode(texts), strict=True):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), step)):
-                        part = ids[at : at + step]
+            texts = pc.fill_null(batch["text"], "")
+            # Texts of about CHUNK_BYTES are encoded together.
+            chunk = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // CHUNK_BYTES
+            for first, last in itertools.pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), batch.num_rows]):
+                ids, bounds = known.encode(texts[first:last])
+                for doc_id, start, stop in zip(batch["doc_id"][first:last].to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                    data = ids[start:stop].tobytes() + end
+                    for piece, at in enumerate(range(0, len(data), step)):
+                        part = data[at : at + step]
                         rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
             columns = zip(*rows, strict=True) if rows else [[]] * len(PIECE_SCHEMA)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, PIECE_SCHEMA, strict=True)], schema=PIECE_SCHEMA)

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loom.llm import language, leaks, lines, packing, private, quality, shards, similar, toxicity, warc
@@ -154,6 +155,18 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, texts):
         assert at <= 50
 
 
+def test_words_are_encoded_as_in_their_text():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, known = tokenizers.Tokenizer.from_file(path), packing.WordIds(path)
+    # Made up: letters that change when composed or lower-cased, beside marks and white space.
+    rng, signs = random.Random(1), "aAbHe\u0301\u0331\u0130\ufb2a\u0958 .,!('s$%1 \n\x85\u65e5"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(5000)]
+    ids, bounds = known.encode(pa.array(texts))
+    for text, start, stop in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[start:stop].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_fit_their_limit(spark, texts):
     docs = table(spark, texts * 5)
     rows = shards.assign_shards(docs, 2000).collect()
