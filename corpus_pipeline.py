@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.llm import jobs, leaks, lines, packing, quality, similar
+from loom.llm.text import WORD_CHAR
 from loom.session import read_table, work_dir
 
 
@@ -20,8 +21,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without repeated lines; those with no other lines go."""
-    cut = lines.drop_repeated_lines(docs).filter("n_dropped_lines = 0 or text != ''")
+    """Documents without repeated lines; those left without words go."""
+    cut = lines.drop_repeated_lines(docs).filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD_CHAR))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns)

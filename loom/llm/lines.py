@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loom.llm.text import fresh, pinned
+from loom.llm.text import SEPARATORS, fresh, pinned
 from loom.session import work_dir
 
 MAX_EDITS = 1
-#: Shorter lines are ordinary speech when they repeat, and are never removed.
-MIN_CHARS = 40
+#: Shorter lines must be equal to count as repeated: an edit makes another word of them.
+MIN_NEAR_CHARS = 40
 
 PLACE = ("doc_id", "text_hash", "line_no")
 
@@ -51,15 +51,18 @@ def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column
 
 
 def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters with its place."""
+    """Every line of at least ``min_chars`` characters with its place. Blank lines are left
+    out: they part paragraphs and hold nothing that could repeat."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
+    return lines.withColumn("size", F.length("line")).filter((F.col("size") >= min_chars) & (F.trim("line", F.lit(SEPARATORS)) != ""))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int | None = None) -> DataFrame:
     """Places of the lines that are equal or within ``max_edits`` edits to a line at an
     earlier place, in order of ``doc_id`` and line: ``doc_id``, ``text_hash``, ``line_no``.
+    Lines under ``min_chars`` characters are left alone; without it, equal lines of every
+    length count, and edits from ``MIN_NEAR_CHARS`` characters on.
 
     Equal lines are grouped by hash with one small row for each task. For the others,
     only segments that different lines share go on, and only their lines are compared; a
@@ -67,19 +70,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """
     spark = docs.sparkSession
     base = work_dir(spark, "lines")
-    lines = numbered_lines(docs, max(min_chars, max_edits + 1))
+    lines = numbered_lines(docs, min_chars or 1)
+    long = lines.filter(F.col("size") >= max(min_chars or MIN_NEAR_CHARS, max_edits + 1))
     own, probes = segment_keys(F.col("line"), F.col("size"), max_edits)
     places = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64("line").alias("line_hash"))
     first = places.groupBy("line_hash").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first.write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
 
-    keys = lines.select(F.xxhash64("line").alias("line_hash"), own.alias("own"), probes.alias("probes"))
+    keys = long.select(F.xxhash64("line").alias("line_hash"), own.alias("own"), probes.alias("probes"))
     keys = keys.select("line_hash", F.explode(F.concat("own", "probes")).alias("key"), F.lit(max_edits + 1).alias("n"))
     met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).filter("a != b").select("key")
     keys.join(met, "key", "left_semi").select("line_hash").distinct().write.parquet(f"{base}/met")
     met_lines = spark.read.parquet(f"{base}/met").join(first, "line_hash").select("line_hash", F.col("first.*"), "first")
-    texts = lines.join(met_lines, [lines[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
+    texts = long.join(met_lines, [long[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
     own, probes = segment_keys(F.col("line"), F.col("size"), max_edits)
     texts.select("line_hash", "line", "first", own.alias("own"), probes.alias("probes")).distinct().write.parquet(f"{base}/texts")
     texts = spark.read.parquet(f"{base}/texts")
@@ -96,13 +100,13 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     return hits.select("place.*").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int | None = None) -> DataFrame:
     """``docs`` with every repeated line cut out of ``text``, and ``n_dropped_lines``.
 
     The first of several like lines stays, in order of ``doc_id`` (null first) and line.
-    A line goes if any earlier line is like it, cut or not. Rows with equal id and text
+    A line goes if any earlier line is like it, cut or not; blank lines stay. Rows with equal id and text
     count as one document and stay alike. Null and empty texts stay as they are; a text
-    of which all lines go becomes empty. An empty table gives an empty result.
+    of which all lines go becomes empty. ``min_chars`` is as in ``repeated_lines``. An empty table gives an empty result.
     """
     text_hash, lines, gone, bounds = fresh(docs, "text_hash", "_lines", "_gone", "_bounds")
     count = "n_dropped_lines"

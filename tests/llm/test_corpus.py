@@ -214,6 +214,12 @@ def test_repeated_lines_match_brute_force(spark, edits):
         assert got[i] == "\n".join([a] * kept[2 * i] + ["short"] + [b] * kept[2 * i + 1])
 
 
+def test_short_lines_are_cut_when_they_repeat(spark):
+    rows = [(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved."), (3, "All rights reserved!\nfirst")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "second\n", 3: "All rights reserved!"}
+
+
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
     long = "<p>" + "é" * 80
     pages = spark.createDataFrame([(3, "http://a.example/ x", long), (2, None, long), (5, "u", None), (6, "u", "WARC/1.1\r\n\r\n"), (7, "u", "short"), (8, "u", "short")], "page_id long, url string, html string")
