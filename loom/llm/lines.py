@@ -1,8 +1,8 @@
 """Remove lines that other documents, or the same one, have had before.
 
-Lines count as equal up to a few edits. Two lines within k edits share at least one of
-k + 1 segments, shifted by no more than the edits allow. So every line is indexed by its
-segments and looked up by the substrings that could be another line's segments; only
+Lines count as equal up to a few edits, more of them in longer lines. Two such lines share
+at least one of a few segments, shifted by no more than the edits allow. So every line is
+indexed by its segments and looked up by the substrings that could be another line's; only
 lines that meet there are compared, with a banded edit distance.
 """
 
@@ -11,43 +11,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loom.llm.text import SEPARATORS, fresh, pinned
+from loom.llm.text import SEPARATORS, fresh, pinned, spread
 from loom.session import work_dir
 
-MAX_EDITS = 1
 #: Shorter lines must be equal to count as repeated: an edit makes another word of them.
 MIN_NEAR_CHARS = 40
+#: No string is longer.
+MAX_CHARS = (1 << 31) - 1
 
 PLACE = ("doc_id", "text_hash", "line_no")
 
 
-def segment(size: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment of a line of ``size`` characters; later
-    segments take what doesn't divide evenly."""
-    parts = edits + 1
-    short = F.floor(size / parts).cast("int")
-    longer = size - short * parts  # segments that are a character longer, the last ones
-    before = F.greatest(F.lit(0), longer - (parts - number))
-    return short * number + before, short + F.when(longer >= parts - number, 1).otherwise(0)
+def edit_classes(max_edits: int | None, min_chars: int | None) -> list[tuple[int, int, int]]:
+    """Shortest line, end and number of edits of each class of line lengths, without a gap.
 
+    ``max_edits`` allows the same number everywhere. Without it there is one edit for every
+    40 characters up to 160, and one more each time the length doubles from there."""
+    if max_edits is None:
+        steps = [(40, 1), (80, 2), (120, 3), *((160 << i, 4 + i) for i in range(24))]
+        least = max(min_chars or 0, MIN_NEAR_CHARS)
+    else:
+        least = max(min_chars or MIN_NEAR_CHARS, max_edits + 1)
+        steps = [(least << i, max_edits) for i in range(31) if max_edits and least << i <= MAX_CHARS]
+    stops = [*(start for start, _ in steps[1:]), MAX_CHARS]
+    return [(max(start, least), stop, edits) for (start, edits), stop in zip(steps, stops, strict=bool(steps)) if stop > least]
 
-def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes of the line's own segments, and of the substrings that would be segments of
-    a line as long or up to ``edits`` shorter within that many edits."""
-    def key(number: int, length: Column, start: Column, count: Column) -> Column:
-        return F.xxhash64(F.lit(number), length, F.substring(line, start + 1, count))
 
-    own, probes = [], []
-    for number in range(edits + 1):
-        start, count = segment(size, number, edits)
-        own.append(key(number, size, start, count))
-        for less in range(edits + 1):
-            start, count = segment(size - less, number, edits)
-            rest = edits - number
-            for shift in range(max(-number, less - rest), min(number, less + rest) + 1):
-                if less or shift:  # else it is the line's own segment
-                    probes.append(key(number, size - less, start + shift, count))
-    return F.array(*own), F.array(*probes)
+def segment_keys(line: Column, size: Column, classes: list[tuple[int, int, int]]) -> Column:
+    """Hashes of segments, as structs of ``key``, ``edits`` and whether it is the line's ``own``.
+
+    Of k edits between two lines, at most k // 2 lie before some place or at most
+    (k - 1) // 2 behind it. An end with at most e edits has e + 1 segments, counted from
+    that end. One of them is whole and has exactly as many edits before it as segments,
+    so it is shifted by no more than its number. Of the two lines, the one that is longer
+    after the first shifting edit looks the other's segments up, so that a shift back
+    costs two edits more. Segments have one length in each class; a line a few edits too
+    long for a class is in it too, as its partner may be shorter.
+    """
+    ends = []
+    for start, stop, edits in classes:
+        width = max(0, (start - edits + 1) // (edits + 1))
+        ends += [(start, min(stop + edits, MAX_CHARS), edits, width, 0, edits // 2), (start, min(stop + edits, MAX_CHARS), edits, width, 1, (edits - 1) // 2)]
+    names = ("start", "stop", "edits", "width", "back", "last")
+    rows = (", ".join(f"{value} {name}" for name, value in zip(names, end, strict=True)) for end in ends)
+    table = F.expr(f"array({', '.join(f'struct({row})' for row in rows)})")
+
+    def keys(end: Column, size: Column) -> Column:
+        def shifted(number: Column) -> Column:
+            def key(shift: Column) -> Column:
+                at = number * end["width"] + shift
+                at = F.when(end["back"] == 1, size - at - end["width"]).otherwise(at)
+                value = F.xxhash64(end["start"], end["back"], number, F.substring(line, at + 1, end["width"]))
+                return F.struct(value.alias("key"), end["edits"].alias("edits"), (shift == 0).alias("own"))
+
+            return F.transform(F.sequence(-F.greatest(F.lit(0), number - 2), number), key)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), end["last"]), shifted))
+
+    def of_size(size: Column) -> Column:
+        ends = F.filter(table, lambda e: (size >= e["start"]) & (size < e["stop"]))
+        return F.flatten(F.transform(ends, lambda e: keys(e, size)))
+
+    # In an array of one, the size is counted once and not anew for every key.
+    return F.flatten(F.transform(F.array(size), of_size))
 
 
 def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -58,11 +84,13 @@ def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.withColumn("size", F.length("line")).filter((F.col("size") >= min_chars) & (F.trim("line", F.lit(SEPARATORS)) != ""))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int | None = None) -> DataFrame:
-    """Places of the lines that are equal or within ``max_edits`` edits to a line at an
-    earlier place, in order of ``doc_id`` and line: ``doc_id``, ``text_hash``, ``line_no``.
-    Lines under ``min_chars`` characters are left alone; without it, equal lines of every
-    length count, and edits from ``MIN_NEAR_CHARS`` characters on.
+def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int | None = None) -> DataFrame:
+    """Places of the lines that are like a line at an earlier place, in order of ``doc_id``
+    and line: ``doc_id``, ``text_hash``, ``line_no``.
+
+    Lines are alike if they are equal or within the edits that ``edit_classes`` allows for
+    the shorter one. Lines under ``min_chars`` characters are left alone; without it, equal
+    lines of every length count, and edits from ``MIN_NEAR_CHARS`` characters on.
 
     Equal lines are grouped by hash with one small row for each task. For the others,
     only segments that different lines share go on, and only their lines are compared; a
@@ -71,42 +99,40 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int |
     spark = docs.sparkSession
     base = work_dir(spark, "lines")
     lines = numbered_lines(docs, min_chars or 1)
-    long = lines.filter(F.col("size") >= max(min_chars or MIN_NEAR_CHARS, max_edits + 1))
-    own, probes = segment_keys(F.col("line"), F.col("size"), max_edits)
     places = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64("line").alias("line_hash"))
     first = places.groupBy("line_hash").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first.write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
 
-    keys = long.select(F.xxhash64("line").alias("line_hash"), own.alias("own"), probes.alias("probes"))
-    keys = keys.select("line_hash", F.explode(F.concat("own", "probes")).alias("key"), F.lit(max_edits + 1).alias("n"))
+    classes = edit_classes(max_edits, min_chars)
+    long = lines.filter(F.col("size") >= (classes[0][0] if classes else MAX_CHARS))
+    segments = spread(segment_keys(F.col("line"), F.col("size"), classes)).alias("segment")
+    keys = long.select(F.xxhash64("line").alias("line_hash"), segments).select("line_hash", "segment.*")
     met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).filter("a != b").select("key")
-    keys.join(met, "key", "left_semi").select("line_hash").distinct().write.parquet(f"{base}/met")
-    met_lines = spark.read.parquet(f"{base}/met").join(first, "line_hash").select("line_hash", F.col("first.*"), "first")
+    keys.join(met, "key", "left_semi").distinct().write.parquet(f"{base}/met")
+    met = spark.read.parquet(f"{base}/met")
+    met_lines = met.select("line_hash").distinct().join(first, "line_hash").select("line_hash", F.col("first.*"), "first")
     texts = long.join(met_lines, [long[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
-    own, probes = segment_keys(F.col("line"), F.col("size"), max_edits)
-    texts.select("line_hash", "line", "first", own.alias("own"), probes.alias("probes")).distinct().write.parquet(f"{base}/texts")
-    texts = spark.read.parquet(f"{base}/texts")
-
-    # A longer line looks up shorter ones; either of the two may be the earlier.
-    indexed = texts.select(F.explode("own").alias("key"), *(F.col(c).alias(f"other_{c}") for c in ("line_hash", "line", "first")))
-    looked = texts.select(F.explode(F.concat("own", "probes")).alias("key"), "line_hash", "line", "first")
-    close = F.levenshtein("line", "other_line", max_edits) >= 0
-    later = looked.join(indexed, (looked["key"] == indexed["key"]) & (F.col("other_first") < F.col("first")) & close, "left_semi")
-    earlier = indexed.join(looked, (looked["key"] == indexed["key"]) & (F.col("first") < F.col("other_first")) & close, "left_semi")
-    near = later.select("line_hash").union(earlier.select("other_line_hash")).distinct().withColumn("near", F.lit(True))
+    texts.dropDuplicates(["line_hash"]).write.parquet(f"{base}/texts")
+
+    # Either line may hold the other's segment.
+    looked = met.join(spark.read.parquet(f"{base}/texts"), "line_hash")
+    other = looked.select(*(F.col(c).alias(f"other_{c}") for c in ("key", "own", "line", "size", "first")))
+    close = F.expr("(own or other_own) and other_first < first and abs(size - other_size) <= edits and levenshtein(line, other_line, edits) >= 0")
+    near = looked.join(other, (F.col("key") == F.col("other_key")) & close, "left_semi").select("line_hash").distinct().withColumn("near", F.lit(True))
     marked = first.join(near, "line_hash", "left").filter("n > 1 or near")
     hits = places.join(marked, "line_hash").filter(F.col("near") | (F.col("place") != F.col("first")))
     return hits.select("place.*").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int | None = None) -> DataFrame:
     """``docs`` with every repeated line cut out of ``text``, and ``n_dropped_lines``.
 
     The first of several like lines stays, in order of ``doc_id`` (null first) and line.
     A line goes if any earlier line is like it, cut or not; blank lines stay. Rows with equal id and text
     count as one document and stay alike. Null and empty texts stay as they are; a text
-    of which all lines go becomes empty. ``min_chars`` is as in ``repeated_lines``. An empty table gives an empty result.
+    of which all lines go becomes empty. ``max_edits`` and
+    ``min_chars`` are as in ``repeated_lines``. An empty table gives an empty result.
     """
     text_hash, lines, gone, bounds = fresh(docs, "text_hash", "_lines", "_gone", "_bounds")
     count = "n_dropped_lines"

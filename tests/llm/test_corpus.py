@@ -186,6 +186,15 @@ def test_leaks_are_found_inside_long_documents(spark, texts):
     assert leaks.drop_leaks(docs, items).count() == docs.count() - 4
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_repeated_lines_match_brute_force(spark, edits):
     draw, seen = random.Random(edits), []
@@ -196,14 +205,6 @@ def test_repeated_lines_match_brute_force(spark, edits):
             chars[at : at + draw.randint(0, 1)] = draw.choice(("", "x", "y"))
         seen.append("".join(chars))
 
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
-
     docs = spark.createDataFrame([(i, f"{a}\nshort\n{b}") for i, (a, b) in enumerate(zip(seen[::2], seen[1::2]))] + [(99, None)], "doc_id long, text string")
     order = [x for pair in zip(seen[::2], seen[1::2]) for x in pair]
     kept = [all(distance(a, b) > edits for b in order[:i]) for i, a in enumerate(order)]
@@ -214,6 +215,26 @@ def test_repeated_lines_match_brute_force(spark, edits):
         assert got[i] == "\n".join([a] * kept[2 * i] + ["short"] + [b] * kept[2 * i + 1])
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    draw, order = random.Random(6), []
+    for size in (36, 41, 79, 81, 118, 121, 158, 161, 250, 322, 645):
+        line = "".join(draw.choice("abcdefgh ") for _ in range(size))
+        for n in (0, 1, 2, 3, 4, 5, 6, 7) * 3:
+            chars = list(line)
+            for _ in range(n):
+                at = draw.randrange(len(chars))
+                chars[at : at + draw.randint(0, 1)] = draw.choice(("", "x", "y"))
+            order.append("".join(chars).strip())
+
+    def allowed(a, b):
+        size = min(len(a), len(b))
+        return size // 40 if size < 160 else 4 + (size >= 320) + (size >= 640)
+
+    kept = [not any(abs(len(a) - len(b)) < 8 and distance(a, b) <= allowed(a, b) for b in order[:i]) for i, a in enumerate(order)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(order)), "doc_id long, text string")).collect()
+    assert [r.n_dropped_lines == 0 for r in sorted(got)] == kept
+
+
 def test_short_lines_are_cut_when_they_repeat(spark):
     rows = [(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved."), (3, "All rights reserved!\nfirst")]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
