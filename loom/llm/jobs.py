@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm import language, leaks, lines, packing, private, quality, shards, similar, toxicity, warc
+from loom.llm import language, leaks, lines, packing, passages, private, quality, shards, similar, toxicity, warc
 from loom.session import read_table, work_dir
 
 
@@ -84,3 +84,9 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that came before."""
     return lines.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document when passages that earlier ones have are gone."""
+    cut = passages.drop_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loom.llm.hashing import mixed, word_numbers
 from loom.llm.text import fresh
 from loom.session import checkpoint_root, work_dir
 
@@ -31,60 +32,12 @@ FRAGMENT_BITS = 5
 #: Members of a bucket that are compared in one task; larger buckets are cut into parts
 #: of this size and every two parts meet in a task of their own.
 MEMBERS = 1500
-#: Characters hashed at once.
-BLOCK = 1 << 20
-
-draw = np.random.default_rng(2024)
-CODES = draw.integers(0, 1 << 64, 256, dtype=np.uint64)
-CODES[65:91] = CODES[97:123]  # A-Z count as a-z
-BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-FACTORS = draw.integers(0, 1 << 64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-BASE = 0x9E3779B97F4A7C15
-
-
-def powers(base: int) -> np.ndarray:
-    """Powers of ``base`` from 0 to ``BLOCK``, modulo 2^64."""
-    factors = np.full(BLOCK + 1, base, dtype=np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-POWERS, INVERSES = powers(BASE), powers(pow(BASE, -1, 1 << 64))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every bit over the whole number."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_numbers(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word, the same in capitals."""
-    data, out, at = np.frombuffer(text, dtype=np.uint8), [], 0
-    while at < len(data):
-        part = data[at : at + BLOCK]
-        if at + BLOCK < len(data):
-            gaps = np.flatnonzero(BLANK[part])
-            if len(gaps):
-                part = part[: gaps[-1] + 1]
-            else:  # a word that is longer than a block
-                stop = at + BLOCK + int(np.argmax(np.append(BLANK[data[at + BLOCK :]], True)))
-                out.append(np.frombuffer(hashlib.blake2b(text[at:stop].lower(), digest_size=8).digest(), dtype=np.uint64))
-                at = stop
-                continue
-        inside = np.concatenate([[False], ~BLANK[part], [False]])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        start, stop = edges[::2], edges[1::2]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[part] * POWERS[: len(part)], dtype=np.uint64)])
-        out.append(mixed((sums[stop] - sums[start]) * INVERSES[start] + (stop - start).astype(np.uint64)))
-        at += len(part)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+FACTORS = np.random.default_rng(5).integers(0, 1 << 64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Distinct shingle hashes in order. A text of one to four words is one shingle."""
-    numbers = word_numbers((text or "").encode("utf-8", "replace"))
+    numbers = word_numbers((text or "").encode("utf-8", "replace"), folded=True)
     n = min(SHINGLE_WORDS, len(numbers))
     if not n:
         return numbers
