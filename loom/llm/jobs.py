@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm import language, leaks, lines, packing, passages, private, quality, shards, similar, toxicity, warc
+from loom.llm import collocations, language, leaks, lines, packing, passages, private, quality, shards, similar, toxicity, warc
 from loom.session import read_table, work_dir
 
 
@@ -90,3 +90,8 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """What is left of every document when passages that earlier ones have are gone."""
     cut = passages.drop_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, base_dir, "documents"))
