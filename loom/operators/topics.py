@@ -97,11 +97,9 @@ def partition_summary(records: DataFrame) -> DataFrame:
 
 
 def start_offsets(records: DataFrame, since) -> DataFrame:
-    """Per topic partition, the offset of the first record (in offset order) whose
-    timestamp is at or after ``since``: where a subscriber that started at ``since``
-    would begin. Partitions without such a record are absent."""
-    return (
-        records.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
-        .groupBy("topic", "partition")
-        .agg(F.min("offset").alias("start_offset"))
-    )
+    """Per topic partition, where a subscriber that started at ``since`` would begin: at
+    the first record (in offset order) stamped at or after ``since``, or, in a partition
+    that has been quiet since, right behind its last record."""
+    recent = F.when(F.col("timestamp") >= F.lit(since).cast("timestamp"), F.col("offset"))
+    start = F.coalesce(F.min(recent), F.max("offset") + 1)
+    return records.groupBy("topic", "partition").agg(start.alias("start_offset"))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from loom.functions.audit import utc_date
 from loom.operators import audit as ops
+from loom.operators import groups
 from loom.operators import topics as topic_ops
 from loom.session import balanced, read_table, work_dir
 
@@ -133,6 +134,11 @@ def failed_logins_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.failures_by_address(ops.failed_login_accounts(_records(spark, base_dir)))
 
 
+def attack_source_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source addresses that tried common accounts in the same hour, as groups."""
+    return groups.attack_source_groups(ops.failed_login_accounts(_records(spark, base_dir), dedup=False))
+
+
 def failed_login_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and day: failures, distinct source addresses and the top address's share."""
     return ops.failure_sources(ops.failed_login_accounts(_records(spark, base_dir)))
@@ -313,6 +319,23 @@ c AS (SELECT account, count(*) AS failures FROM fa WHERE account <> '' GROUP BY
 r AS (SELECT row_number() OVER (ORDER BY failures DESC, account COLLATE "binary") AS rank, account, failures FROM c)
 SELECT rank::INTEGER AS rank, account, failures FROM r WHERE rank <= 10"""
 
+ATTACK_SOURCE_GROUPS_SQL = f"""WITH RECURSIVE {FAILED_ACCOUNTS_CTE},
+t AS (
+    SELECT DISTINCT make_timestamp((epoch_us(ts) // 3600000000) * 3600000000) AS hour, account,
+        list_filter(string_split(line, ' '), lambda x: starts_with(x, 'addr='))[1][6:] AS addr
+    FROM fa WHERE account <> ''
+),
+g AS (SELECT * FROM t WHERE addr NOT IN ('', '?')),
+reach AS (
+    SELECT DISTINCT hour, addr, addr AS other FROM g
+    UNION
+    SELECT r.hour, r.addr, y.addr FROM reach r
+    JOIN g x ON x.hour = r.hour AND x.addr = r.other JOIN g y ON y.hour = x.hour AND y.account = x.account
+)
+SELECT r.hour, r.addr, min(r.other) AS group_addr, count(DISTINCT r.other) AS addresses,
+    count(DISTINCT g.account) AS accounts
+FROM reach r JOIN g ON g.hour = r.hour AND g.addr = r.other GROUP BY r.hour, r.addr"""
+
 FAILED_LOGIN_SOURCES_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
 a AS (
     SELECT account, make_timestamp((epoch_us(ts) // 86400000000) * 86400000000)::DATE AS day,

@@ -5,7 +5,7 @@ table names. Jobs whose answer is an estimate within a tolerance, or a trained m
 have no statement here; their tests check the tolerance or held-out accuracy.
 """
 
-from loom.plans import audit, keywords, series, tagging, topics, videos, words
+from loom.plans import audit, keywords, series, sessions, tagging, topics, videos, words
 
 ORACLES = {
     "record_values": audit.RECORD_VALUES_SQL,
@@ -30,6 +30,11 @@ ORACLES = {
     "log_file_inventory": audit.LOG_FILE_INVENTORY_SQL,
     "login_anomaly_detector": audit.LOGIN_ANOMALIES_SQL,
     "login_alert_upsert": audit.ANOMALOUS_ACCOUNT_WINDOWS_SQL,
+    "attack_source_groups": audit.ATTACK_SOURCE_GROUPS_SQL,
+    "audit_session_lengths": sessions.AUDIT_SESSION_LENGTHS_SQL,
+    "session_command_trail": sessions.SESSION_COMMAND_TRAIL_SQL,
+    "missing_audit_serials": sessions.MISSING_AUDIT_SERIALS_SQL,
+    "new_address_logins": sessions.NEW_ADDRESS_LOGINS_SQL,
     "topic_replay": topics.TOPIC_REPLAY_SQL,
     "topic_dedup": topics.TOPIC_DEDUP_SQL,
     "topic_stream_tail": topics.TOPIC_STREAM_TAIL_SQL,

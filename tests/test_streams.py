@@ -183,6 +183,35 @@ def test_log_files_are_shipped_once_with_host_and_line_number(spark, scratch_dir
     assert sorted(map(tuple, back.collect())) == [("web1", "1", "a"), ("web1", "2", ""), ("web1", "3", "b"), ("web2", "1", "c")]
 
 
+def test_rotated_log_files_are_shipped_once(spark, scratch_dir):
+    logs, cp = os.path.join(scratch_dir, "logs", "web1"), os.path.join(scratch_dir, "cp")
+    topic = Topic.directory("audit", os.path.join(scratch_dir, "topic"))
+    write_file(f"{logs}/audit.log", "old\n", at(-10))
+    run_to_end(topics.ingest_logs(spark, f"{scratch_dir}/logs", topic, cp, at(0)))
+    write_file(f"{logs}/audit.log", "a\nb\n", at(10))
+    run_to_end(topics.ingest_logs(spark, f"{scratch_dir}/logs", topic, cp, at(0)))
+    os.rename(f"{logs}/audit.log", f"{logs}/audit.log.1")
+    write_file(f"{logs}/audit.log", "b\nc\r\n\n", at(20))
+    for _ in range(2):
+        run_to_end(topics.ingest_logs(spark, f"{scratch_dir}/logs", topic, cp, at(0)))
+    got = sorted(r[0] for r in replay_topic(spark, topic).select(F.col("value").cast("string")).collect())
+    assert got == ["", "a", "b", "b", "c\r"]
+
+
+def test_tail_delivers_partitions_that_were_quiet_or_missing(spark, scratch_dir):
+    src, out, cp = (os.path.join(scratch_dir, name) for name in ("in", "out", "cp"))
+    topic = Topic.directory("audit", src, glob="*.parquet", recursiveFileLookup="true")
+
+    def record(partition, offset, seconds):
+        return (None, f"{partition}-{offset}".encode(), "audit", partition, offset, at(seconds), 0)
+
+    stage(spark, src, 0, [record(0, 5, 20), record(1, 7, 1), record(1, 8, 2)], RECORDS)
+    run_to_end(tail_topic(spark, topic, at(10), out, cp))
+    stage(spark, src, 1, [record(1, 9, 3), record(2, 0, 4), record(1, 8, 2)], RECORDS)
+    run_to_end(tail_topic(spark, topic, at(10), out, cp))
+    assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["0-5", "1-9", "2-0"]
+
+
 def test_collected_lines_resume_after_a_restart(spark, scratch_dir):
     src, out, cp = (os.path.join(scratch_dir, name) for name in ("in", "out", "cp"))
     for number, text in enumerate(["a\nb\n", "c\n"]):
