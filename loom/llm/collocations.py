@@ -3,7 +3,7 @@
 The method is set-oriented mining. Occurrences are persisted as a relation sorted by
 piece and position. Phrases of one length are joined with those that start one word
 later in the same piece, the groups are counted, and only occurrences of frequent groups
-go on to the next length. The relation is kept in blocks of about a million words, so the
+go on to the next length. The relation is kept in blocks of about half a million words, so the
 join by adjacent position is a merge inside a block; counts meet in one row per group and
 block.
 """
@@ -11,6 +11,7 @@ block.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -28,9 +29,9 @@ from loom.session import work_dir
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2_000
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 #: Bytes of a text that are cut into words at once.
-PART = 1 << 24
+PART = 1 << 20
 #: Frequent groups that every block gets as a whole; above, each gets only its own.
 SHARED_KEYS = 1_000_000
 PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
@@ -70,7 +71,7 @@ def occurrences(docs: DataFrame, block_words: int) -> DataFrame:
             (known, codes), number = open_blocks.pop(lang), number + 1
             codes, words = np.concatenate(codes), list(known)[2:]
             keys = word_numbers(b" ".join(words)) ^ np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)
-            row = [number, lang, int((codes != END).sum()), codes.tobytes(), mixed(keys).tobytes(), pa.array(words, pa.binary()).cast(pa.string())]
+            row = [number, lang, int((codes != END).sum()), zlib.compress(codes, 1), mixed(keys).tobytes(), pa.array(words, pa.binary()).cast(pa.string())]
             del sizes[lang]
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, BLOCK_SCHEMA, strict=True)], schema=BLOCK_SCHEMA)
 
@@ -96,6 +97,13 @@ def occurrences(docs: DataFrame, block_words: int) -> DataFrame:
     return plain.mapInArrow(run, from_arrow_schema(BLOCK_SCHEMA))
 
 
+def unpacked(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of a block's words, which are packed so that tasks hold little at once,
+    and the keys of its different words."""
+    codes = zlib.decompress(batch["codes"][i].as_buffer())
+    return np.frombuffer(codes, np.int32), np.frombuffer(batch["keys"][i].as_buffer(), np.uint64)
+
+
 def phrase_keys(codes: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
     """Key of the phrase of ``size`` words that starts at each place; 0 where a piece ends
     before it does."""
@@ -123,7 +131,7 @@ def longer_counts(blocks: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, block in enumerate(batch["block"].to_pylist()):
-                codes, keys = np.frombuffer(batch["codes"][i].as_py(), np.int32), np.frombuffer(batch["keys"][i].as_py(), np.uint64)
+                codes, keys = unpacked(batch, i)
                 if size > 1:
                     frequent = np.sort(batch["frequent"][i].values.to_numpy().view(np.uint64))
                     shorter = among(phrase_keys(codes, keys, size - 1), frequent)
@@ -144,7 +152,7 @@ def spell_phrases(blocks: DataFrame, max_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, lang in enumerate(batch["lang"].to_pylist()):
-                codes, keys = np.frombuffer(batch["codes"][i].as_py(), np.int32), np.frombuffer(batch["keys"][i].as_py(), np.uint64)
+                codes, keys = unpacked(batch, i)
                 words, wanted = batch["words"][i].values, np.sort(batch["frequent"][i].values.to_numpy().view(np.uint64))
                 by_size = {size: phrase_keys(codes, keys, size) for size in range(1, max_words + 1)}
                 rows = []
