@@ -8,6 +8,8 @@ The detector's middle part works the same on a table and on a stream:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,6 +89,46 @@ def at_least(counts: DataFrame, threshold: int, key: str = "account", count_col:
     return counts.where((F.length(F.col(key)) > 0) & (F.col(count_col) >= threshold))
 
 
+def alert_tuning(
+    accounts: DataFrame,
+    lengths: Sequence[int] = (10, 30, 60, 300),
+    thresholds: Sequence[int] = (3, 5, 10, 20),
+    slide: int = 5,
+) -> DataFrame:
+    """Alerts, and accounts with alerts, that each window length (in seconds) and threshold
+    would raise: ``window_seconds, threshold, alerts, accounts``.
+
+    Windows start at every multiple of ``slide`` seconds. Failures are counted once per
+    account and slide; windows of all lengths add up these counts. Pairs that raise no
+    alert have zeros. A length that is no multiple of the slide is an error."""
+    odd = [length for length in lengths if length <= 0 or length % slide]
+    if odd:
+        raise ValueError(f"window lengths {odd} are not multiples of slide {slide}")
+    slot = F.floor(F.unix_micros("ts") / F.lit(slide * 1_000_000))
+    counts = accounts.where(F.length("account") > 0).groupBy("account", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    by_length = counts.withColumn("window_seconds", F.explode(F.array(*[F.lit(length) for length in lengths])))
+    earlier = F.explode(F.sequence(F.lit(0), (F.col("window_seconds") / slide).cast("int") - 1))
+    windows = (
+        by_length.withColumn("earlier", earlier)
+        .groupBy("window_seconds", "account", (F.col("slot") - F.col("earlier")).alias("first_slot"))
+        .agg(F.sum("n").alias("failures"))
+    )
+    reached = F.explode(
+        F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"at_{t}").alias("alerts")) for t in thresholds])
+    )
+    found = (
+        windows.groupBy("window_seconds", "account")
+        .agg(*[F.count_if(F.col("failures") >= t).alias(f"at_{t}") for t in thresholds])
+        .select("window_seconds", reached.alias("r"))
+        .groupBy("window_seconds", "r.threshold")
+        .agg(F.sum("r.alerts").alias("alerts"), F.count_if(F.col("r.alerts") > 0).alias("accounts"))
+    )
+    pairs = accounts.sparkSession.createDataFrame(
+        [(length, t) for length in lengths for t in thresholds], "window_seconds int, threshold int"
+    )
+    return pairs.join(found, ["window_seconds", "threshold"], "left").na.fill(0, ["alerts", "accounts"])
+
+
 def alert_message(account, failures):
     """The alert sentence: ``user accountname= <account>, number of failed login attempts=<n>``."""
     return F.concat(F.lit(ALERT_PREFIX), account, F.lit(ALERT_MIDDLE), failures.cast("string"))

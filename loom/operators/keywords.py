@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loom.functions.tags import CONTENT_TAGS, VERB_CONTEXT_TAGS, context_tag, is_content, suffix_tag
+from loom.functions.tags import CONTENT_TAGS, OPEN_CLASS_TAGS, VERB_CONTEXT_TAGS, context_tag, is_content, suffix_tag
 from loom.functions.text import word_tokens
 
 
@@ -133,6 +133,62 @@ def word_doc_freq(important: DataFrame) -> DataFrame:
     return important.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
 
 
+def ranked_words(
+    docs: DataFrame, lexicon: DataFrame, id_col="doc_id", text_col="text", tags: Sequence[str] = OPEN_CLASS_TAGS
+) -> DataFrame:
+    """Every word of a document tagged with one of ``tags``, ranked by how much it sets the
+    document apart: ``doc_id, word, tf, df, score, rank``.
+
+    The score is the word's count in the document times the logarithm of documents with
+    text over documents having the word. Ids of documents must be unique."""
+    kept = content_word_rows(docs, lexicon, id_col, text_col, tags).select("doc_id", F.col("token").alias("word"))
+    counts = word_token_rows(docs, id_col, text_col).groupBy("doc_id", F.col("token").alias("word"))
+    spread = kept.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    words = kept.join(counts.agg(F.count(F.lit(1)).alias("tf")), ["doc_id", "word"]).join(spread, "word")
+    total = docs.select(F.count(text_col)).scalar()
+    scored = words.withColumn("score", F.round(F.col("tf") * F.log(total / F.col("df")), 6))
+    best_first = Window.partitionBy("doc_id").orderBy(F.col("score").desc(), "word")
+    return scored.select(
+        "doc_id", "word", "tf", "df", "score", F.row_number().over(best_first).cast("int").alias("rank")
+    )
+
+
+def word_collocations(
+    docs: DataFrame, lexicon: DataFrame, id_col="doc_id", text_col="text", min_score: float = 10.83
+) -> DataFrame:
+    """Neighbouring words found together more often than chance would have it, both being
+    important words of one document at least: ``first, second, n, score``.
+
+    The score is Dunning's log-likelihood ratio; 10.83 is passed by chance less than once in
+    1,000 times. Only pairs that reach it are looked up in the documents' important words."""
+    tokens = docs.select(F.col(id_col).alias("doc_id"), word_tokens(F.col(text_col)).alias("t"))
+    pairs_in = F.greatest(F.size("t") - 1, F.lit(0))
+    beside = F.arrays_zip(F.slice("t", F.lit(1), pairs_in).alias("first"), F.slice("t", F.lit(2), pairs_in).alias("second"))
+    pairs = tokens.select("doc_id", F.explode(beside).alias("p")).select("doc_id", "p.first", "p.second")
+    counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n").cast("double")).scalar()
+    both = counts.join(counts.groupBy("first").agg(F.sum("n").alias("a")), "first").join(
+        counts.groupBy("second").agg(F.sum("n").alias("b")), "second"
+    )
+    both = both.withColumn("total", total)
+    n, a, b, every = (F.col(c).cast("double") for c in ("n", "a", "b", "total"))
+
+    def term(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * every / (row * column))).otherwise(0.0)
+
+    score = 2 * (
+        term(n, a, b) + term(a - n, a, every - b) + term(b - n, every - a, b) + term(every - a - b + n, every - a, every - b)
+    )
+    strong = both.withColumn("score", score).where((n * every > a * b) & (F.col("score") >= min_score))
+    kept = content_word_rows(docs, lexicon, id_col, text_col).select("doc_id", "token")
+    found = (
+        pairs.join(strong, ["first", "second"], "left_semi")
+        .join(kept.withColumnRenamed("token", "first"), ["doc_id", "first"], "left_semi")
+        .join(kept.withColumnRenamed("token", "second"), ["doc_id", "second"], "left_semi")
+    )
+    return strong.join(found, ["first", "second"], "left_semi").select("first", "second", "n", "score")
+
+
 def tag_distribution(tagged_rows: DataFrame, tags: Sequence[str] = CONTENT_TAGS) -> DataFrame:
     """Per tag: tagged tokens, documents having it, and whether it is a content tag.
 

@@ -49,10 +49,16 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
     Fields are split and unquoted once into an array; the typed columns index it."""
     ok = check_fields(lines).where(F.col("status") == "ok")
-    unquoted = ok.select("file_name", "line_no", F.transform(split_fields(F.col("line")), unquote).alias("_u"))
+    fields = F.transform(split_fields(F.col("line")), unquote)
+    return typed_fields(ok.select("file_name", "line_no", fields.alias("_u")), "_u")
+
+
+def typed_fields(records: DataFrame, fields: str) -> DataFrame:
+    """The array column ``fields`` of a record's texts as typed columns in header order,
+    beside the other columns."""
     cols = []
     for i, name in enumerate(VIDEO_FIELDS):
-        v = F.get(F.col("_u"), i)
+        v = F.get(F.col(fields), i)
         if name in COUNTERS:
             v = to_bigint(v)
         elif name in FLAGS:
@@ -62,7 +68,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
         elif name == "publish_time":
             v = iso_instant(v)
         cols.append(v.alias(name))
-    return unquoted.select("file_name", "line_no", *cols)
+    return records.select(*[c for c in records.columns if c != fields], *cols)
 
 
 def _leader(metric: str):
@@ -151,6 +157,26 @@ def trending_days(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_stats(records: DataFrame) -> DataFrame:
+    """A video's largest views, likes and dislikes of every trending day, each on its own;
+    records exported twice change nothing."""
+    return (
+        records.where(F.col("trending_date").isNotNull())
+        .groupBy("video_id", "trending_date")
+        .agg(*[F.max(m).alias(m) for m in METRICS])
+    )
+
+
+def daily_gains(records: DataFrame) -> DataFrame:
+    """What each video gained since the previous day it trended; days may lie between, and
+    a gain can be negative. Null where either day lacks the number or there is no such day."""
+    in_order = Window.partitionBy("video_id").orderBy("trending_date")
+    gains = [(F.col(m) - F.lag(m).over(in_order)).alias(f"{m}_gain") for m in METRICS]
+    return daily_stats(records).select(
+        "video_id", "trending_date", "views", F.lag("trending_date").over(in_order).alias("previous_date"), *gains
+    )
+
+
 def view_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per category: records with views, and approximate median and 90th percentile."""
     q = F.percentile_approx("views", [0.5, 0.9], accuracy)

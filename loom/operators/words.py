@@ -95,3 +95,31 @@ def merge_word_sketches(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("batch_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_words")
     )
+
+
+def hourly_word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every word per UTC hour of arrival: ``hour, word, n``."""
+    return word_counts(lines.withColumn("hour", epoch_floor(F.col("arrived_at"), 3600)), by=("hour",))
+
+
+def trending_words(hourly: DataFrame, at_least: int = 5, factor: int = 3, hours: int = 24) -> DataFrame:
+    """Words used at least ``factor`` times as often in an hour as in the mean of the
+    ``hours`` before: ``hour, word, n, before``; ``before`` is the word's count in these.
+
+    An hour without the word adds nothing to that sum, so no rows are made for it. A word's
+    rows meet in one task, one for each hour, however frequent the word is."""
+    hour_number = F.floor(F.unix_micros("hour") / F.lit(3_600_000_000))
+    day_before = Window.partitionBy("word").orderBy(hour_number).rangeBetween(-hours, -1)
+    counted = hourly.withColumn("before", F.coalesce(F.sum("n").over(day_before), F.lit(0)))
+    return counted.where((F.col("n") >= at_least) & (hours * F.col("n") >= factor * F.col("before"))).select(
+        "hour", "word", "n", "before"
+    )
+
+
+def word_completions(counts: DataFrame, k: int = 5) -> DataFrame:
+    """For every beginning of a word, the ``k`` most frequent longer words that start with
+    it: ``prefix, rank, word, n``; ties go to the smaller word."""
+    length = F.length("word")
+    begun = counts.where(length > 1).withColumn("size", F.explode(F.sequence(F.lit(1), length - 1)))
+    rows = begun.select(F.col("word").substr(F.lit(1), F.col("size")).alias("prefix"), "word", "n")
+    return first_rows(rows, "prefix", [F.col("n").desc(), F.col("word").asc()], k).select("prefix", "rank", "word", "n")

@@ -52,6 +52,12 @@ def anomalous_account_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.at_least(sliding_failure_counts(spark, base_dir), THRESHOLD)
 
 
+def login_alert_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts and alerted accounts for several window lengths and thresholds, to choose
+    the detector's parameters."""
+    return ops.alert_tuning(ops.failed_login_accounts(_records(spark, base_dir)))
+
+
 def alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert sentence of every anomalous account window."""
     windows = anomalous_account_windows(spark, base_dir)
@@ -260,6 +266,17 @@ SELECT window_start, window_end, account, failures FROM sc"""
 ANOMALOUS_ACCOUNT_WINDOWS_SQL = f"""WITH {SLIDING_CTE}
 SELECT window_start, window_end, account, failures FROM anom"""
 
+LOGIN_ALERT_TUNING_SQL = f"""WITH {FAILED_ACCOUNTS_CTE},
+len AS (SELECT unnest([10, 30, 60, 300]) AS window_seconds),
+th AS (SELECT unnest([3, 5, 10, 20]) AS threshold),
+st AS (
+    SELECT window_seconds, account, epoch_us(ts) // 5000000 - unnest(range(window_seconds // 5)) AS slot
+    FROM fa, len WHERE account <> ''
+),
+wc AS (SELECT window_seconds, account, slot, count(*) AS n FROM st GROUP BY ALL)
+SELECT len.window_seconds, threshold, count(account) AS alerts, count(DISTINCT account) AS accounts
+FROM len CROSS JOIN th LEFT JOIN wc ON wc.window_seconds = len.window_seconds AND n >= threshold GROUP BY ALL"""
+
 ALERT_MESSAGES_SQL = f"""WITH {SLIDING_CTE}
 SELECT account, window_start,
     'user accountname= ' || account || ', number of failed login attempts=' || failures::VARCHAR AS message

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loom.operators import keywords as ops
+from loom.operators.themes import topic_shares
 from loom.session import balanced, table_path, work_dir
 
 PARAGRAPH_SCHEMA = "doc_id bigint, submitted_at timestamp, text string"
@@ -74,6 +75,20 @@ def lexicon_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.lexicon_misses(distinct_tokens(spark, base_dir), _lexicon(spark, base_dir))
 
 
+def ranked_important_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each paragraph's nouns, adjectives, verbs and adverbs, those that set it apart first."""
+    return ops.ranked_words(_docs(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring important words that belong together, as candidates for fixed terms."""
+    return ops.word_collocations(_docs(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def paragraph_topics(spark: SparkSession, base_dir: str, topics: int = 10) -> DataFrame:
+    """Topics that run through the paragraphs, and each paragraph's share of them."""
+    words = ops.important_words(_docs(spark, base_dir), _lexicon(spark, base_dir))
+    return topic_shares(words.select("doc_id", "words"), topics)
 
 
 # Reference SQL (DuckDB, input tables as views by name) stating what the jobs above
@@ -163,3 +178,38 @@ FROM pt GROUP BY tag"""
 LEXICON_MISSES_SQL = f"""WITH {TAGS_CTE}
 SELECT token, count(*) AS docs, {SUFFIX_CASE} AS rule_tag
 FROM dt WHERE token NOT IN (SELECT word FROM pos_lexicon) GROUP BY token"""
+
+OPEN_CLASS_LIST = """('NN', 'NNS', 'NNP', 'NNPS', 'JJ', 'JJR', 'JJS', 'RB', 'RBR', 'RBS',
+        'VB', 'VBD', 'VBG', 'VBN', 'VBP', 'VBZ')"""
+
+RANKED_IMPORTANT_WORDS_SQL = f"""WITH {TAGS_CTE},
+kp AS (SELECT doc_id, token AS word FROM pt WHERE tag IN {OPEN_CLASS_LIST}),
+tf AS (SELECT doc_id, token AS word, count(*) AS tf FROM wt GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM kp GROUP BY word),
+sc AS (
+    SELECT doc_id, word, tf, df, round(tf * ln((SELECT count(text) FROM paragraphs) / df), 6) AS score
+    FROM kp JOIN tf USING (doc_id, word) JOIN df USING (word)
+)
+SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word)::INTEGER AS rank FROM sc"""
+
+WORD_COLLOCATIONS_SQL = f"""WITH {TAGS_CTE},
+nb AS (
+    SELECT x.doc_id, x.token AS first, y.token AS second
+    FROM wt x JOIN wt y ON y.doc_id = x.doc_id AND y.pos = x.pos + 1
+),
+im AS (SELECT doc_id, token FROM kw WHERE kept),
+ok AS (
+    SELECT DISTINCT first, second FROM nb
+    WHERE (doc_id, first) IN (SELECT (doc_id, token) FROM im) AND (doc_id, second) IN (SELECT (doc_id, token) FROM im)
+),
+c AS (SELECT first, second, count(*)::DOUBLE AS n FROM nb GROUP BY ALL),
+m AS (
+    SELECT *, sum(n) OVER (PARTITION BY first) AS a, sum(n) OVER (PARTITION BY second) AS b, sum(n) OVER () AS t FROM c
+),
+o AS (
+    SELECT first, second, n, a, b, t, unnest([n, a - n, b - n, t - a - b + n]) AS seen,
+        unnest([a * b, a * (t - b), (t - a) * b, (t - a) * (t - b)]) / t AS expected
+    FROM m WHERE n * t > a * b
+)
+SELECT first, second, n::BIGINT AS n, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END) AS score
+FROM o JOIN ok USING (first, second) GROUP BY first, second, n HAVING score >= 10.83"""

@@ -13,6 +13,7 @@ ORACLES = {
     "failed_login_accounts": audit.FAILED_LOGIN_ACCOUNTS_SQL,
     "sliding_failure_counts": audit.SLIDING_FAILURE_COUNTS_SQL,
     "anomalous_account_windows": audit.ANOMALOUS_ACCOUNT_WINDOWS_SQL,
+    "login_alert_tuning": audit.LOGIN_ALERT_TUNING_SQL,
     "alert_messages": audit.ALERT_MESSAGES_SQL,
     "login_anomaly_backfill": audit.LOGIN_ANOMALIES_SQL,
     "login_anomalies_audit_time": audit.LOGIN_ANOMALIES_AUDIT_TIME_SQL,
@@ -49,6 +50,8 @@ ORACLES = {
     "windowed_word_count": words.WINDOWED_WORD_COUNT_SQL,
     "top_words_per_batch": words.TOP_WORDS_PER_BATCH_SQL,
     "word_count_running_totals": words.WORD_COUNT_RUNNING_TOTALS_SQL,
+    "trending_words": words.TRENDING_WORDS_SQL,
+    "word_completions": words.WORD_COMPLETIONS_SQL,
     "word_tokens": keywords.WORD_TOKENS_SQL,
     "distinct_tokens": keywords.DISTINCT_TOKENS_SQL,
     "pos_tags": keywords.POS_TAGS_SQL,
@@ -59,6 +62,8 @@ ORACLES = {
     "important_word_doc_freq": keywords.IMPORTANT_WORD_DOC_FREQ_SQL,
     "pos_tag_distribution": keywords.POS_TAG_DISTRIBUTION_SQL,
     "lexicon_misses": keywords.LEXICON_MISSES_SQL,
+    "ranked_important_words": keywords.RANKED_IMPORTANT_WORDS_SQL,
+    "word_collocations": keywords.WORD_COLLOCATIONS_SQL,
     "tagger_accuracy": tagging.TAGGER_ACCURACY_SQL,
     "tagger_confusion": tagging.TAGGER_CONFUSION_SQL,
     "video_csv_field_check": videos.VIDEO_CSV_FIELD_CHECK_SQL,
@@ -72,6 +77,7 @@ ORACLES = {
     "category_leaders_daily": videos.CATEGORY_LEADERS_DAILY_SQL,
     "video_trending_days": videos.VIDEO_TRENDING_DAYS_SQL,
     "video_category_daily_totals": videos.VIDEO_CATEGORY_DAILY_TOTALS_SQL,
+    "video_daily_gains": videos.VIDEO_DAILY_GAINS_SQL,
     "video_latest_stats_upsert": videos.VIDEO_LATEST_STATS_UPSERT_SQL,
     "yearly_series_scan": series.YEARLY_SERIES_SCAN_SQL,
     "yearly_monthly_readings": series.YEARLY_MONTHLY_READINGS_SQL,

@@ -3,14 +3,18 @@ list (``video_categories``)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import videos as ops
+from loom.operators.forecast import forecast_views
 from loom.session import balanced, table_path, work_dir
-from loom.sources.files import read_numbered_lines, read_text_lines, write_report
+from loom.sources.files import read_csv_records, read_numbered_lines, read_text_lines, write_report
 from loom.sources.tables import KeyedTable
 
+FORECAST_SINCE = dt.date(2026, 3, 16)
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 CATEGORY_SCHEMA = (
     "category_id string, snippet struct<channel_id: string, title: string, assignable: boolean>, etag string"
@@ -71,8 +75,9 @@ def category_report_from(spark: SparkSession, lines_path: str, out_dir: str) ->
 
 
 def category_report_from_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """The same report from the CSV export files at ``csv_path``."""
-    return _report(spark, read_video_files(spark, csv_path), out_dir)
+    """The same report from a folder of CSV export files, whose records can span lines."""
+    records = read_csv_records(spark, csv_path, ops.VIDEO_FIELDS)
+    return _report(spark, ops.typed_fields(records, "fields"), out_dir)
 
 
 def _report(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
@@ -118,6 +123,17 @@ def video_trending_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.trending_days(_records(spark, base_dir))
 
 
+def video_daily_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views, likes and dislikes each video gained since the previous day it trended."""
+    return ops.daily_gains(_records(spark, base_dir))
+
+
+def video_views_forecast(spark: SparkSession, base_dir: str, since: dt.date = FORECAST_SINCE) -> DataFrame:
+    """Views predicted for every later trending day of a video from ``since`` on, by a model
+    of the days before."""
+    return forecast_views(ops.daily_stats(_records(spark, base_dir)), since)
+
+
 def category_view_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of record views per category."""
     return ops.view_quantiles(_records(spark, base_dir))
@@ -238,6 +254,15 @@ SELECT video_id, count(DISTINCT trending_date) AS days, min(trending_date) AS fi
     max(views) AS max_views, count(*) AS records
 FROM r WHERE trending_date IS NOT NULL GROUP BY video_id"""
 
+VIDEO_DAILY_GAINS_SQL = f"""WITH {FIELDS_CTE},
+d AS (
+    SELECT video_id, trending_date, max(views) AS views, max(likes) AS likes, max(dislikes) AS dislikes
+    FROM r WHERE trending_date IS NOT NULL GROUP BY ALL
+)
+SELECT video_id, trending_date, views, lag(trending_date) OVER w AS previous_date, views - lag(views) OVER w AS views_gain,
+    likes - lag(likes) OVER w AS likes_gain, dislikes - lag(dislikes) OVER w AS dislikes_gain
+FROM d WINDOW w AS (PARTITION BY video_id ORDER BY trending_date)"""
+
 VIDEO_LATEST_STATS_UPSERT_SQL = f"""WITH {FIELDS_CTE},
 k AS (
     SELECT *, row_number() OVER (PARTITION BY video_id

@@ -101,3 +101,14 @@ def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = read_batches(spark, out_dir, "word string, n bigint, last_batch_start timestamp, batch_id bigint")
     return parts.groupBy("word").agg(F.max("n").alias("n"), F.max("last_batch_start").alias("last_batch_start"))
 
+
+def hourly_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Word counts per hour of arrival, one partition per micro-batch."""
+    return per_batch(lines, ops.hourly_word_counts, out_dir, checkpoint, trigger)
+
+
+def read_trending_words(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Trending words of every hour; a late line counts in its own hour and corrects the
+    baseline of the day after it."""
+    parts = read_batches(spark, out_dir, "hour timestamp, word string, n bigint, batch_id bigint")
+    return ops.trending_words(parts.groupBy("hour", "word").agg(F.sum("n").alias("n")))
