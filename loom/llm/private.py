@@ -29,9 +29,13 @@ LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012
 ADDRESS = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+#: A word with a digit or an at sign. It is tried once for each word, at its start.
+CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 VALUE = re.compile(r"[A-Za-z0-9_+/-]{6,}|[0-9][0-9 ./-]*[0-9]")
+#: What a number without a country code may consist of, and how many digits it has.
+LOCAL_PHONE, LOCAL_DIGITS = re.compile(r"\(?[0-9][0-9 ()./-]*[0-9]"), range(9, 16)
+MAILBOX = re.compile(r"[^\s@<>()\"',;:]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
 
 Span = tuple[str, int, int]
 
@@ -72,11 +76,11 @@ def token_features(words: list[str], at: int) -> list[str]:
     word = words[at]
     core = word.strip("\"'.,;:!?#*$%&()[]|")
     digits = sum(map(str.isdigit, core))
-    back = [re.sub(r"[^a-z]+$", "", w.lower()) for w in words[max(0, at - BEFORE) : at]][::-1]
+    back = [re.sub(r"[^a-z]+$", "", w[-40:].lower()) for w in words[max(0, at - BEFORE) : at]][::-1]
     mixed = "mixed" if re.fullmatch(r"(?=.*[a-zA-Z])(?=.*[0-9])[A-Za-z0-9_+/-]{12,}", core.rpartition("=")[2].strip("\"'")) else "plain"
     return [
         "bias", f"shape {shape(core)[:12]}", f"digits {min(digits, 20)}", f"size {min(len(core), 40) // 4}", mixed,
-        f"digit {digits > 0}", f"only {core.isdigit()}", *(f"{i} back {w}" for i, w in enumerate(back)), f"start {at == 0}",
+        f"digit {digits > 0}", f"only {core.isdigit()}", *(f"{i} back {w}" for i, w in enumerate(back)), f"start {at == 0}", f"enclosed {word[0] == '(' and word[-1] == ')'}",
     ]
 
 
@@ -166,6 +170,7 @@ def labelled_sentences(seed: int = 11) -> list[list[tuple[str, str]]]:
     word = lambda: "".join(draw.choice(("ka", "lo", "mi", "ten", "ra", "s", "vo", "er")) for _ in range(draw.randint(1, 5)))
     out = []
     for _ in range(60):
+        area = digits(3)
         values = {
             "email": f"{word()}.{digits(2)}@{word()}.example.com", "ip": ".".join(str(draw.randint(1, 254)) for _ in range(4)),
             "card": digits(16), "phone": f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}",
@@ -173,7 +178,9 @@ def labelled_sentences(seed: int = 11) -> list[list[tuple[str, str]]]:
             "account": draw.choice(("ssn {}-{}-{}", "passport {}{}{}", "account {}{}{}", "tax id {}-{}-{}")).format(digits(3), digits(2), digits(4)),
             "other": draw.choice((digits(4), digits(2), f"{digits(1)},{digits(3)}", f"{digits(1)}.{digits(1)}", f"v{digits(1)}.{digits(2)}", f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{word()}{digits(1)}", digits(8))),
         }
-        for tag, value in values.items():
+        local = draw.choice((f"({area}) {digits(3)}-{digits(4)}", f"{area}-{digits(3)}-{digits(4)}", f"({area}) {digits(7)}"))
+        number = draw.choice((digits(3), f"{digits(3)}-{digits(3)}", f"{digits(4)}-{digits(4)}", f"({digits(1)})", f"({digits(4)})", f"({digits(3)})"))
+        for tag, value in [*values.items(), ("phone", local), ("other", number)]:
             end = draw.choice(("", "", ".", ",", "!!", "%%%"))
             middle = [(w, tag if CANDIDATE.match(w) else "other") for w in (value + end).split()]
             before, after = ([(word(), "other") for _ in range(draw.randint(0, 2))] for _ in range(2))
@@ -181,6 +188,17 @@ def labelled_sentences(seed: int = 11) -> list[list[tuple[str, str]]]:
     return out
 
 
+def tagged_value(text: str, kind: str, start: int, stop: int) -> Span | None:
+    """The value itself within tagged words, or none if they can't hold one of its kind."""
+    if kind in ("secret", "account"):
+        found = max(VALUE.finditer(text, start, stop), key=lambda m: len(m[0]), default=None)
+        return (kind, *(found.span() if found else (start, stop)))
+    found = {"phone": LOCAL_PHONE, "email": MAILBOX, "card": CARD}.get(kind, ADDRESS).search(text, start, stop)
+    digits = "".join(filter(str.isdigit, found[0])) if found else ""
+    right = {"phone": len(digits) in LOCAL_DIGITS, "card": 12 <= len(digits) <= 19 and luhn(digits), "email": True}
+    return (kind, *found.span()) if found and right.get(kind, False) else None
+
+
 def shape_spans(texts: list[str], tagger: ShapeTagger) -> list[list[Span]]:
     """Spans of each text that the tagger finds, trimmed to the value itself."""
     windows, places = [], []
@@ -199,10 +217,14 @@ def shape_spans(texts: list[str], tagger: ShapeTagger) -> list[list[Span]]:
             places.append((row, tokens))
     out: list[list[Span]] = [[] for _ in texts]
     for (row, tokens), tags in zip(places, tagger.decode(windows) if windows else [], strict=True):
+        joined: list[Span] = []
         for (start, stop), tag in zip(tokens, tags, strict=True):
+            # Numbers can be written in several words.
+            if tag in ("phone", "card") and joined and joined[-1][0] == tag and joined[-1][2] == start - 1:
+                start = joined.pop()[1]
             if tag != "other":
-                found = max(VALUE.finditer(texts[row], start, stop), key=lambda m: len(m[0]), default=None)
-                out[row].append((tag, *(found.span() if found else (start, stop))))
+                joined.append((tag, start, stop))
+        out[row] += filter(None, (tagged_value(texts[row], *span) for span in joined))
     return out
 
 
@@ -217,8 +239,9 @@ def find_private(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
     """One row per document: ``doc_id``, counts by kind, ``spans`` (``kind:start:end`` in
     code points, by kind and start) and ``base_sha256``, the digest of the pattern spans.
 
-    What the patterns find always stays. The tagger adds keys and account numbers where
-    no pattern matched; for the other kinds the patterns decide. A null or empty text has
+    What the patterns find always stays. Where none matched, the tagger adds keys, account
+    numbers, phone numbers without a country code, mailboxes without a full domain and card
+    numbers with other marks; IPv4 addresses are left to the pattern. A null or empty text has
     no spans. Rows are independent, so repeated ones get equal answers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -230,7 +253,7 @@ def find_private(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
                 texts, rows = [t or "" for t in part["text"].to_pylist()], []
                 for doc_id, text, added in zip(part["doc_id"].to_pylist(), texts, shape_spans(texts, shared.value), strict=True):
                     fixed = fixed_spans(text)
-                    new = [s for s in added if s[0] in ("secret", "account") and all(s[2] <= a or b <= s[1] for _, a, b in fixed)]
+                    new = [s for s in added if all(s[2] <= a or b <= s[1] for _, a, b in fixed)]
                     counts = {f"n_{k}": sum(s[0] == k for s in fixed + new) for k in KINDS}
                     digest = hashlib.sha256(join_spans(fixed).encode()).hexdigest()
                     rows.append({"doc_id": doc_id, **counts, "base_sha256": digest, "spans": join_spans(fixed + new)})
