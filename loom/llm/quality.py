@@ -2,8 +2,8 @@
 
 Every word and every pair of neighbouring words is hashed into one of ``BUCKETS``
 buckets. Two multinomials over the buckets are estimated: one from the whole corpus, one
-from trusted documents. A document's score is the mean log-likelihood ratio of its
-n-grams under the two. Dividing by the number of n-grams makes texts of all lengths
+from trusted documents and pulled towards the first as far as these are few. A document's
+score is the mean log-likelihood ratio of its n-grams under the two. Dividing by the number of n-grams makes texts of all lengths
 comparable, and one fixed threshold decides on every document.
 """
 
@@ -19,6 +19,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Mean log ratio per n-gram under which a text is unlike trusted text.
 MIN_RATIO = -0.06
+#: N-grams of average corpus text that are counted with the trusted ones. With few trusted
+#: documents, words that they happen to lack then say little against a text.
+PRIOR = 300_000
 #: Trusted documents to learn from; more don't change the bucket shares noticeably.
 MAX_TRUSTED = 20_000
 
@@ -86,8 +89,8 @@ def likeness_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     def ratio(row: Column) -> Column:
         # Half a count more for each bucket keeps unseen ones finite.
-        good = (row["good"] + 0.5) / (F.col("good") + 0.5 * BUCKETS)
-        return F.when(F.col("good") > 0, F.log(good * (F.col("raw") + 0.5 * BUCKETS) / (row["raw"] + 0.5))).otherwise(0.0)
+        share = (row["raw"] + 0.5) / (F.col("raw") + 0.5 * BUCKETS)
+        return F.log((row["good"] / share + PRIOR) / (F.coalesce("good", F.lit(0)) + PRIOR))
 
     return table.select(F.transform("rows", ratio).alias("ratios"))
 

@@ -8,11 +8,13 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loom.llm import language, leaks, lines, packing, private, quality, shards, similar, toxicity, warc
 
@@ -59,6 +61,16 @@ def test_quality_can_be_filtered_on_long_texts(spark):
     assert quality.rate_documents(docs, docs.select("doc_id")).filter("kept or base_failed").count() == 1
 
 
+def test_few_trusted_documents_keep_good_text_of_every_language(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).filter("lang is not null")
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    trusted = quality.trusted_ids(labels, 60)
+    good = labels.filter("quality = 1").join(trusted, "doc_id", "left_anti").select("doc_id")
+    rated = quality.rate_documents(docs, trusted).filter("not base_failed").join(good, "doc_id", "left_semi")
+    shares = {r.lang: r.share for r in rated.groupBy("lang").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert len(shares) == 4 and min(shares.values()) >= 0.9
+
+
 def test_pattern_spans_match_plain_patterns():
     draw = random.Random(4)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -84,6 +96,23 @@ def test_tagger_finds_keys_that_no_pattern_has(spark):
     assert {r.base_sha256 for r in rows if r.doc_id == 0} == {hashlib.sha256(b"card:47:66").hexdigest()}
 
 
+def test_tagger_reports_whole_numbers_without_country_code():
+    tagger = private.ShapeTagger(private.labelled_sentences())
+    # The number is made up for the test.
+    for text in ("call (212) 555-0100 now", "(212) 555-0100"):
+        at = text.index("(")
+        assert private.shape_spans([text], tagger) == [[("phone", at, at + 14)]]
+
+
+def test_very_long_words_take_linear_time():
+    tagger = private.ShapeTagger(private.labelled_sentences())
+    start = time.perf_counter()
+    for text in ("a" * 1_000_000, "漢" * 1_000_000, "a" * 1_000_000 + "@", "9" * 1_000_000):
+        private.fixed_spans(text)
+        private.shape_spans([text], tagger)
+    assert time.perf_counter() - start < 10
+
+
 def test_toxicity_reads_disguised_words(spark):
     # Insults and labels are made up for the test.
     draw = random.Random(2)
