@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loom.llm.text import sampled_ids
+
 FEATURES = 2048
 #: Labelled documents to learn from, shared evenly by the languages.
 MAX_TRAIN = 6000
@@ -101,9 +103,7 @@ def train(labelled: DataFrame, limit: int = MAX_TRAIN) -> LanguageModel:
     languages = sorted(row[0] for row in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], *[np.zeros((0, 0))] * 3)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    ids = ids.filter(F.col("place") <= max(1, limit // len(languages))).select("doc_id").distinct()
+    ids = sampled_ids(rows, "lang", max(1, limit // len(languages))).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

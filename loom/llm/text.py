@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Characters between words: space and the control characters 9 to 13.
@@ -39,6 +39,19 @@ def spread(array: Column | str) -> Column:
     return F.explode_outer(array)
 
 
+def sampled_ids(df: DataFrame, group: str, limit: int, parts: int = 512) -> DataFrame:
+    """``doc_id`` of up to ``limit`` rows of each ``group``, those with the smallest hashes.
+
+    Each group is ranked in ``parts`` first, so that no task sees the whole of a large one.
+    """
+    order = F.xxhash64("doc_id"), "doc_id"
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    df = df.select("doc_id", F.col(group).alias("_group"), part.alias("_part"))
+    for keys in (("_group", "_part"), ("_group",)):
+        df = df.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("_place") <= limit)
+    return df.select("doc_id")
+
+
 def fresh(df: DataFrame, *names: str) -> list[str]:
     """Column names close to ``names`` that ``df`` doesn't have yet, whatever its case."""
     taken = {c.lower() for c in df.columns}

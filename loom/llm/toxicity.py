@@ -12,14 +12,15 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loom.llm.text import words
+from loom.llm.text import sampled_ids, words
 
 #: Letters that a character may stand for.
 READINGS = {
@@ -30,8 +31,11 @@ BETWEEN = "._-~*'"
 #: Log chances of the channel: a letter replaced, a sign put in between, a letter doubled.
 REPLACED, PUT_IN, DOUBLED = -1.0, -0.5, -1.5
 OUTER = "\"'.,;:!?#$%&*()[]{}<>|-_"
-#: At least four single characters with one blank or sign between each two.
-SPELLED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){3,}[^\W_](?!\S)")
+ENDS = "\"',;:?#%&"
+#: Neighbouring pieces of up to three characters: short words, or one word spelled apart.
+PIECE = r"[^\s]{1,3}+[.,;:!?]*+(?!\S)"
+PIECES = re.compile(rf"(?<!\S){PIECE}(?: {PIECE})++")
+SINGLES = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 #: Labelled documents to learn from, half of them toxic at most.
 MAX_TRAIN = 10_000
 MIN_DOCS, MIN_RATIO = 12, 12
@@ -41,6 +45,7 @@ MAX_EVIDENCE = 6
 KNOWN_WORDS = 500_000
 BLOCK = 1 << 22
 
+LETTER, RUN, TWICE = re.compile(r"[^\W\d_]"), re.compile(r"(.)\1*"), re.compile(r"(.)\1+")
 LETTERS = np.zeros(256, dtype=np.int64)
 LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
 
@@ -70,63 +75,97 @@ def letter_trigrams(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, grams: list) -> str:
-    """The likeliest plain word behind ``word``; plain words come back in lower case."""
-    core = word.strip(OUTER).lower()
-    if core.isalpha() and not re.search(r"(.)\1\1", core):
-        return core
-    if not re.search(r"[^\W\d_]", word) or len(word) > 40:
-        return core
-    # The best reading for each pair of last letters.
-    paths = {(0, 0): (0.0, "")}
-    for m in re.finditer(r"(.)\1*", word.lower().strip("\"',;:?#%&")):
-        sign, run = m[1], len(m[0])
-        own = [(sign, 0.0)] if sign.isalpha() else [(c, REPLACED) for c in READINGS.get(sign, "")]
-        ways = [(c * n, cost + (n > 1) * DOUBLED * (run > 2)) for c, cost in own for n in ((run,) if run == 1 else (1, 2))]
-        if sign in BETWEEN or not own:
-            ways.append(("", PUT_IN))
+def restore(written: str, grams: list) -> list[str]:
+    """The likeliest plain words behind a word or behind neighbouring pieces of words.
+
+    A word comes back as it is written, in lower case, and as its lattice reads it. Of
+    pieces only the words are returned that blanks had cut.
+    """
+    core, apart = written.strip(OUTER).lower(), " " in written
+    if not apart and core.isalpha() and not TWICE.search(core):
+        return [core]
+    if not LETTER.search(written):
+        return [] if apart else [core]
+    # The best reading for each pair of last letters, as a chain from its end to its start.
+    paths: dict = {(0, 0): (0.0, None)}
+    for m in RUN.finditer(written.lower().lstrip(ENDS).rstrip(f"{ENDS}!")):
         new: dict = {}
-        for (a, b), (score, text) in paths.items():
-            for letters, cost in ways:
+        for (a, b), (score, chain) in paths.items():
+            for letters, codes, cost in channel(m[1], min(len(m[0]), 3)):
                 x, y, total = a, b, score + cost
-                for c in letters:
-                    code = ord(c) - 96 if "a" <= c <= "z" else 0
+                for code in codes:
                     total += grams[x][y][code]
                     x, y = y, code
                 if (x, y) not in new or total > new[x, y][0]:
-                    new[x, y] = total, text + letters
+                    new[x, y] = total, (chain, letters) if letters else chain
         paths = new
-    return max((score + grams[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
-
-
-def tokens(text: str) -> set[str]:
-    """Distinct words as written, and those spelled apart letter by letter."""
-    apart = {re.sub(r"[ .\-_*]", "", m[0]) for m in SPELLED.finditer(text)}
-    return set(text.split()) | apart
-
-
-def features(word: str) -> list[str]:
-    """The word itself and its first letters, which inflected forms share."""
-    return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
+    chain, letters = max(((score + grams[a][b][0], chain) for (a, b), (score, chain) in paths.items()), key=lambda p: p[0])[1], []
+    while chain:
+        chain, last = chain
+        letters.append(last)
+    found = "".join(reversed(letters))
+    return [w for w in found.split() if len(w) > 3] if apart else [core, found]
+
+
+@cache
+def channel(sign: str, run: int) -> list[tuple[str, list[int], float]]:
+    """What ``run`` equal characters may stand for: letters, their numbers and the log chance."""
+    if sign == " ":
+        return [(" ", [0], 0.0), ("", [], PUT_IN)]
+    own = [(sign, 0.0)] if sign.isalpha() else [(c, REPLACED) for c in READINGS.get(sign, "")]
+    ways = [(c * n, cost + (n > 1) * DOUBLED * (run > 2)) for c, cost in own for n in ((1,) if run == 1 else (1, 2))]
+    if sign in BETWEEN or not own:
+        ways.append(("", PUT_IN))
+    return [(w, [ord(c) - 96 if "a" <= c <= "z" else 0 for c in w], cost) for w, cost in ways]
+
+
+def spelled_apart(text: str, ordinary: set[str]) -> set[str]:
+    """Neighbouring short pieces, none of them an ``ordinary`` word, and single characters."""
+    out = set()
+    for run in PIECES.findall(text):
+        found: list[str] = []
+        for piece in (*run.split(" "), ""):
+            if piece and piece.strip(OUTER).lower() not in ordinary:
+                found.append(piece)
+                continue
+            if len(found) > 1:
+                joined = " ".join(found)
+                out.update([joined], SINGLES.findall(joined))
+            found = []
+    return out
+
+
+def features(written: str, grams: list) -> list[str]:
+    """Restored words, and the first letters of a word as it is written, which inflected
+    forms share. Behind a disguise, other words can begin like that by chance."""
+    found = restore(written, grams)
+    return [*found, *(f"{word[:n]}-" for word in found[:1] if " " not in written for n in PREFIXES if len(word) > n)]
 
 
 @dataclass
 class ToxicityModel:
     grams: list
     weights: dict[str, float]
+    ordinary: set[str] = field(default_factory=set)
     slope: float = 1.0
     offset: float = 0.0
     known: dict[str, float] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        #: How toxic words begin when doubled letters count once.
+        self.heads = tuple({TWICE.sub(r"\1", f.rstrip("-"))[:3] for f in self.weights})
+
     def weight(self, word: str) -> float:
         if word not in self.known:
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
-            self.known[word] = max((self.weights.get(f, 0.0) for f in features(restore(word, self.grams))), default=0.0)
+            plain = word.strip(OUTER).lower()
+            harmless = plain.isalpha() and not TWICE.sub(r"\1", plain).startswith(self.heads)
+            self.known[word] = max((self.weights.get(f, 0.0) for f in ([] if harmless else features(word, self.grams))), default=0.0)
         return self.known[word]
 
     def evidence(self, text: str | None) -> float:
-        return sum(map(self.weight, tokens(text or "")))
+        return sum(map(self.weight, set((text or "").split()) | spelled_apart(text or "", self.ordinary)))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * min(self.evidence(text), MAX_EVIDENCE) + self.offset, -30, 30))))
@@ -139,8 +178,7 @@ def training_rows(labelled: DataFrame, limit: int) -> DataFrame:
     rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic", "text", words(F.col("text")).alias("_words"))
     rows = rows.select("doc_id", "toxic", F.array_min(hashes).alias("near"))
     rows = rows.groupBy("toxic", "near").agg(F.min("doc_id").alias("doc_id"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = rows.withColumn("place", place).filter(F.col("place") <= limit // 2).select("doc_id")
+    chosen = sampled_ids(rows, "toxic", limit // 2)
     return labelled.select("doc_id", "toxic", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
@@ -155,17 +193,23 @@ def train(docs: DataFrame, labelled: DataFrame, limit: int = MAX_TRAIN) -> Toxic
         found: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found[toxic].update({f for word in tokens(text) for f in features(restore(word, grams))} | {""})
+                written = set(text.split())
+                short = {f"{w} " for w in (word.strip(OUTER).lower() for word in written) if 1 < len(w) < 4}
+                found[toxic].update({f for word in written for f in features(word, grams)} | short | {""})
         names = list(found[0] | found[1])
         yield pa.record_batch([pa.array(names, pa.string()), pa.array([found[1][f] for f in names], pa.int64()), pa.array([found[0][f] for f in names], pa.int64())], schema=schema)
 
     sums = rows.mapInArrow(count, from_arrow_schema(schema)).groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # Copies of a word in one text count once. What passes is at most a few words of each text.
-    sums = sums.filter((F.col("feature") == "") | ((F.col("toxic") >= MIN_DOCS) & (F.col("toxic") > F.col("clean"))))
+    # Copies of a word in one text count once. What passes is at most a few words of each text:
+    # toxic ones and, marked by a blank, short ones that clean texts have too.
+    short = F.endswith("feature", F.lit(" "))
+    toxic = (F.col("toxic") >= MIN_DOCS) & (F.col("toxic") > F.col("clean"))
+    sums = sums.filter((F.col("feature") == "") | F.when(short, F.col("clean") >= MIN_DOCS).otherwise(toxic))
     table = {row["feature"]: (row["toxic"], row["clean"]) for row in sums.collect()}
+    ordinary = {f[:-1] for f in table if f.endswith(" ")}
     bad, good = table.pop("", (0, 0))
-    ratio = {f: (t + 0.5) / (bad + 1) * (good + 1) / (c + 0.5) for f, (t, c) in table.items()}
-    model = ToxicityModel(grams, {f: float(np.log(r)) for f, r in ratio.items() if r >= MIN_RATIO})
+    ratio = {f: (t + 0.5) / (bad + 1) * (good + 1) / (c + 0.5) for f, (t, c) in table.items() if not f.endswith(" ")}
+    model = ToxicityModel(grams, {f: float(np.log(r)) for f, r in ratio.items() if r >= MIN_RATIO}, ordinary)
     point = pa.schema([("toxic", pa.int64()), ("evidence", pa.float64())])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -119,7 +119,7 @@ def test_toxicity_reads_disguised_words(spark):
     rows = [(i, f"{t} {'idiot moron'.split()[i % 4 // 2] if i % 2 else ''}", i % 2) for i, t in enumerate(sentences(draw.random(), 200, 12))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train(docs, docs)
-    assert min(map(model.score, ("you idiot", "you 1d10t", "an i d i o t here", "idiooooot", "m0r0n!!"))) > 0.5
+    assert min(map(model.score, ("you idiot", "you 1d10t", "an i d i o t here", "idiooooot", "m0r0n!!", "idiiot", "morron", "red1 id iot.", "i d ! o t", f"i{'d' * 41}iot"))) > 0.5
     assert max(map(model.score, ("red1 sun2", "", None, "4 2 1 7"))) < 0.5
     assert toxicity.score_toxicity(table(spark, ["idiot"]), model).filter("score between 0 and 1").count() == 5
 
