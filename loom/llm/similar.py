@@ -4,8 +4,10 @@ All shingles have one global order, that of their hashes, which is cut into frag
 The first shingle of a document in each fragment is a key: two documents with a Jaccard
 similarity of 0.8 agree in each key with about that chance or more, so sharing under a
 quarter of 32 keys has a chance near 1e-11, and none for short texts. Only documents that
-share a quarter of their keys with others go on. Where they meet, overlaps are counted for one fragment after the other and
-summed for each pair, and pairs at or over the threshold are linked.
+share a quarter of their keys with others go on. They meet at every second key, which two
+of them miss with a chance near 1e-11 again; texts too short to have all keys use each one.
+Where they meet, overlaps are counted for one fragment after the other and summed for each
+pair, and pairs at or over the threshold are linked.
 
 Equal sets are one class from the start, and each task reports a spanning tree of the
 links it finds, so a group of thousands of copies never becomes millions of pairs.
@@ -177,7 +179,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     enough = near.groupBy("id", "n_keys").agg(F.count("*").alias("n")).filter("4 * n >= n_keys").select("id")
     enough.write.parquet(f"{base}/enough")
     enough = spark.read.parquet(f"{base}/enough")
-    near = near.join(enough, "id", "left_semi").select("id", "key")
+    second = F.shiftrightunsigned("key", 64 - FRAGMENT_BITS) % 2 == 0
+    near = near.join(enough, "id", "left_semi").filter((F.col("n_keys") < 1 << FRAGMENT_BITS) | second).select("id", "key")
 
     # Buckets with the same members need only one comparison.
     buckets = near.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("who")).filter("n > 1")
