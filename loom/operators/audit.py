@@ -502,3 +502,30 @@ def log_file_inventory(log_lines: DataFrame) -> DataFrame:
             F.max("_audit").alias("last_audit"),
         )
     )
+
+
+def incident_timelines(records: DataFrame, bursts: DataFrame, after: str = "1 hour", slot: int = 3600) -> DataFrame:
+    """What the source addresses of each burst of failed logins did from its start until
+    ``after`` its end: ``incident_account, burst_start, partition, offset, ts, type,
+    account, addr, res``.
+
+    Bursts without a known address have no rows. Times meet in slots of ``slot`` seconds,
+    so that a busy address or account spreads over many tasks."""
+
+    def slots(start: str, end: str):
+        return F.explode(F.sequence(F.floor(F.unix_seconds(start) / slot), F.floor(F.unix_seconds(end) / slot))).alias("slot")
+
+    here = F.floor(F.unix_seconds("ts") / slot).alias("slot")
+    named = F.coalesce(~F.col("addr").isin("", "?"), F.lit(False))
+    failed = failed_login_accounts(records, dedup=False).select(
+        F.col("account").alias("incident_account"), "ts", clean_field(token_value(F.col("line"), "addr")).alias("addr"), here
+    ).where(named)
+    incidents = bursts.select(F.col("account").alias("incident_account"), "burst_start", "burst_end")
+    sources = failed.join(incidents.select("*", slots("burst_start", "burst_end")), ["incident_account", "slot"])
+    sources = sources.where("burst_start <= ts and ts < burst_end").select("incident_account", "burst_start", "burst_end", "addr").distinct()
+    sources = sources.withColumn("until", F.col("burst_end") + F.expr(f"interval {after}"))
+    events = parse_audit_records(record_lines(records).withColumn("time", F.col("ts"))).where(named)
+    events = events.select(*RECORD_ID, F.col("time").alias("ts"), "type", "account", "addr", "res").select("*", here)
+    found = events.join(sources.select("incident_account", "burst_start", "until", "addr", slots("burst_start", "until")), ["addr", "slot"])
+    found = found.where("burst_start <= ts and ts < until").dropDuplicates(["incident_account", "burst_start", *RECORD_ID])
+    return found.select("incident_account", "burst_start", "partition", "offset", "ts", "type", "account", "addr", "res")

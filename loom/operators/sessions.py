@@ -111,3 +111,75 @@ def missing_serials(records: DataFrame, chunk: int = 100_000) -> DataFrame:
         F.col("latest").alias("time_before"),
         F.col("_next.earliest").alias("time_after"),
     )
+
+
+def shared_periods(records: DataFrame, slot: int = 3600) -> DataFrame:
+    """Longest periods in which an account had sessions open from two or more addresses at
+    once: ``account, shared_from, shared_to, addresses, sessions``.
+
+    A session has the address of its earliest start and lasts until just before its end;
+    those without an address, start or end are left out. Sessions are cut at every
+    ``slot`` seconds, so that a busy account spreads over many tasks; only periods that
+    reach a cut are put together again for the whole account."""
+    time = F.col("audit_time")
+    used = session_events(records, "USER_START", "USER_END").where(in_session() & F.col("account").isNotNull() & time.isNotNull())
+    starts, ends = F.col("type") == "USER_START", F.col("type") == "USER_END"
+    found = used.groupBy("node", "ses", "account").agg(
+        F.min(F.when(starts, time)).alias("opened"), F.max(F.when(ends, time)).alias("closed"),
+        F.min_by("addr", F.when(starts, F.struct("audit_time", "serial", "partition", "offset"))).alias("addr"),
+    ).where("opened < closed and addr not in ('', '?')")
+    slots = F.sequence(F.floor(F.unix_seconds("opened") / slot), F.floor((F.unix_micros("closed") - 1) / (slot * 1_000_000)))
+    parts = found.select("*", F.explode(slots).alias("slot"))
+    edge = F.timestamp_seconds(F.col("slot") * slot), F.timestamp_seconds((F.col("slot") + 1) * slot)
+    parts = parts.withColumns({"opened": F.greatest("opened", edge[0]), "closed": F.least("closed", edge[1])})
+
+    # Sessions of one address count once, so join them before counting what is open.
+    one = joined_periods(parts, ["account", "slot", "addr"], "opened", "closed")
+    steps = F.inline(F.array(F.struct(F.col("opened").alias("at"), F.lit(1).alias("step")), F.struct(F.col("closed").alias("at"), F.lit(-1).alias("step"))))
+    steps = one.select("account", "slot", steps).groupBy("account", "slot", "at").agg(F.sum("step").alias("step"))
+    order = Window.partitionBy("account", "slot").orderBy("at")
+    shared = steps.select("account", "slot", "at", F.lead("at").over(order).alias("until"), F.sum("step").over(order).alias("open")).where("open >= 2")
+    shared = joined_periods(shared, ["account", "slot"], "at", "until")
+
+    inside = (F.col("at") > edge[0]) & (F.col("until") < edge[1])
+    across = joined_periods(shared.where(~inside), ["account"], "at", "until")
+    whole = shared.where(inside).select("account", "at", "until").unionByName(across)
+    slots = F.sequence(F.floor(F.unix_seconds("at") / slot), F.floor((F.unix_micros("until") - 1) / (slot * 1_000_000)))
+    meets = parts.join(whole.select("*", F.explode(slots).alias("slot")), ["account", "slot"]).where("opened < until and at < closed")
+    return meets.groupBy("account", F.col("at").alias("shared_from"), F.col("until").alias("shared_to")).agg(
+        F.count_distinct("addr").alias("addresses"), F.count_distinct(F.struct("node", "ses")).alias("sessions")
+    )
+
+
+def joined_periods(periods: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """Periods of equal ``keys`` that overlap or touch, put together."""
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(before >= F.col(start), 0).otherwise(1)
+    numbered = periods.select(*keys, start, end, begins.alias("_begins")).withColumn("_period", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_period").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_period")
+
+
+def login_risks(records: DataFrame) -> DataFrame:
+    """How far each session start departs from its account's others: ``partition, offset,
+    account, node, addr, hour, audit_time, logins, risk``.
+
+    The risk adds up, over host, address and hour of the day, the negative log chance of
+    the value among the account's other logins, with half a login added for each value
+    and for one never seen. An account's only login has no others to differ from: risk 0."""
+    traits = ["node", "addr", "hour"]
+    starts = session_events(records, "USER_START").where("account is not null and audit_time is not null")
+    starts = starts.select("partition", "offset", "account", *(F.coalesce(t, F.lit("?")).alias(t) for t in traits[:2]), F.hour("audit_time").alias("hour"), "audit_time")
+    starts = starts.dropDuplicates(["partition", "offset"])
+    habits = starts.groupBy("account", *traits).agg(F.count(F.lit(1)).alias("n"))
+    risk = F.lit(0.0)
+    scored = habits.drop("n")
+    for trait in traits:
+        counts = habits.groupBy("account", trait).agg(F.sum("n").alias("n"))
+        totals = counts.groupBy("account").agg(F.sum("n").alias("logins"), F.count(F.lit(1)).alias("kinds"))
+        chance = (F.col("n") - 0.5) / (F.col("logins") - 1 + 0.5 * (F.col("kinds") + 1))
+        known = counts.join(totals, "account").select("account", trait, "logins", (-F.log(chance)).alias(f"{trait}_risk"))
+        scored = scored.join(known if trait == "hour" else known.drop("logins"), ["account", trait])
+        risk = risk + F.col(f"{trait}_risk")
+    scored = scored.select("account", *traits, "logins", F.when(F.col("logins") > 1, risk).otherwise(0.0).alias("risk"))
+    return starts.join(scored, ["account", *traits]).select("partition", "offset", "account", *traits, "audit_time", "logins", "risk")

@@ -213,3 +213,21 @@ def latest_stats(records: DataFrame, group: tuple = ("video_id",)) -> DataFrame:
         .agg(F.min_by(F.struct(*LATEST_COLUMNS), order).alias("r"))
         .select(*group, *[F.col(f"r.{c}").alias(c) for c in LATEST_COLUMNS])
     )
+
+
+def tag_suggestions(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags that suit each video best among those it lacks: ``video_id, tag,
+    score, rank``.
+
+    A tag's score is the mean number of tags that the videos having it share with this
+    video. It comes from how many videos have both of two tags, counted once for all."""
+    piece = F.explode(F.split("tags", r"\|"))
+    tag = F.regexp_replace(F.regexp_replace("tag", r'^"', ""), r'"\z', "")
+    tags = records.select("video_id", piece.alias("tag")).select("video_id", tag.alias("tag")).where("tag not in ('', '[none]')").distinct()
+    both = tags.join(tags.withColumnRenamed("tag", "other"), "video_id").groupBy("tag", "other").agg(F.count(F.lit(1)).alias("n"))
+    often = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("videos"))
+    near = both.where("tag != other").select(F.col("tag").alias("own"), F.col("other").alias("tag"), "n")
+    shared = tags.withColumnRenamed("tag", "own").join(near, "own").groupBy("video_id", "tag").agg(F.sum("n").alias("shared"))
+    scored = shared.join(tags, ["video_id", "tag"], "left_anti").join(often, "tag").select("video_id", "tag", (F.col("shared") / F.col("videos")).alias("score"))
+    best = Window.partitionBy("video_id").orderBy(F.desc("score"), "tag")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -125,6 +125,12 @@ def failed_login_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def incident_timelines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the source addresses of each burst of failed logins did during it and in the
+    hour after: whether they got in."""
+    return ops.incident_timelines(read_table(spark, base_dir, "audit_records"), failed_login_bursts(spark, base_dir))
+
+
 def audit_record_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct audit record parsed into its main fields."""
     return ops.parsed_records(balanced(_records(spark, base_dir)))
@@ -485,3 +491,16 @@ SELECT "partition", "offset", node, type,
     CASE WHEN length(r1) >= 2 AND starts_with(r1, '"') AND ends_with(r1, '"') THEN r1[2:-2] ELSE r1 END AS res,
     CASE WHEN length(e1) >= 2 AND starts_with(e1, '"') AND ends_with(e1, '"') THEN e1[2:-2] ELSE e1 END AS exe
 FROM c"""
+
+INCIDENT_TIMELINES_SQL = f"""WITH burst AS ({FAILED_LOGIN_BURSTS_SQL}),
+parsed AS ({AUDIT_RECORD_PARSE_SQL}),
+stamp AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM audit_records),
+event AS (SELECT * FROM parsed JOIN stamp USING ("partition", "offset") WHERE addr NOT IN ('', '?')),
+failed AS ({FAILED_LOGIN_ACCOUNTS_SQL}),
+source AS (
+    SELECT DISTINCT b.account AS incident_account, burst_start, burst_end, e.addr
+    FROM burst b JOIN failed f ON f.account = b.account AND f.ts >= burst_start AND f.ts < burst_end
+    JOIN event e ON e."partition" = f."partition" AND e."offset" = f."offset"
+)
+SELECT incident_account, burst_start, "partition", "offset", ts, type, account, addr, res
+FROM source JOIN event USING (addr) WHERE ts >= burst_start AND ts < burst_end + INTERVAL 1 HOUR"""

@@ -32,6 +32,8 @@ ORACLES = {
     "login_anomaly_detector": audit.LOGIN_ANOMALIES_SQL,
     "login_alert_upsert": audit.ANOMALOUS_ACCOUNT_WINDOWS_SQL,
     "attack_source_groups": audit.ATTACK_SOURCE_GROUPS_SQL,
+    "incident_timelines": audit.INCIDENT_TIMELINES_SQL,
+    "shared_account_periods": sessions.SHARED_ACCOUNT_PERIODS_SQL,
     "audit_session_lengths": sessions.AUDIT_SESSION_LENGTHS_SQL,
     "session_command_trail": sessions.SESSION_COMMAND_TRAIL_SQL,
     "missing_audit_serials": sessions.MISSING_AUDIT_SERIALS_SQL,
@@ -77,6 +79,7 @@ ORACLES = {
     "category_leaders_daily": videos.CATEGORY_LEADERS_DAILY_SQL,
     "video_trending_days": videos.VIDEO_TRENDING_DAYS_SQL,
     "video_category_daily_totals": videos.VIDEO_CATEGORY_DAILY_TOTALS_SQL,
+    "video_tag_suggestions": videos.VIDEO_TAG_SUGGESTIONS_SQL,
     "video_daily_gains": videos.VIDEO_DAILY_GAINS_SQL,
     "video_latest_stats_upsert": videos.VIDEO_LATEST_STATS_UPSERT_SQL,
     "yearly_series_scan": series.YEARLY_SERIES_SCAN_SQL,

@@ -25,6 +25,17 @@ def missing_audit_serials(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.missing_serials(read_table(spark, base_dir, "session_records"))
 
 
+def shared_account_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When accounts had sessions open from several addresses at once: shared or stolen
+    passwords."""
+    return ops.shared_periods(read_table(spark, base_dir, "session_records"))
+
+
+def login_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unusual each login's host, address and hour are for its account."""
+    return ops.login_risks(read_table(spark, base_dir, "session_records"))
+
+
 def new_address_logins(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -105,3 +116,24 @@ g AS (
 SELECT node, serial + 1 AS first_missing, next_serial - 1 AS last_missing, next_serial - serial - 1 AS missing,
     latest AS time_before, next_time AS time_after
 FROM g WHERE next_serial > serial + 1"""
+
+SHARED_ACCOUNT_PERIODS_SQL = f"""WITH {SESSIONS_CTE},
+s AS (
+    SELECT node, ses, account, min(audit_time) FILTER (WHERE type = 'USER_START') AS opened,
+        max(audit_time) FILTER (WHERE type = 'USER_END') AS closed,
+        first(addr ORDER BY audit_time, serial NULLS FIRST, "partition", "offset") FILTER (WHERE type = 'USER_START') AS addr
+    FROM p WHERE type IN ('USER_START', 'USER_END') AND in_session AND account IS NOT NULL AND audit_time IS NOT NULL
+    GROUP BY ALL
+),
+k AS (SELECT * FROM s WHERE opened < closed AND addr NOT IN ('', '?')),
+t AS (SELECT account, opened AS moment FROM k UNION SELECT account, closed FROM k),
+g AS (SELECT account, moment, lead(moment) OVER (PARTITION BY account ORDER BY moment) AS until FROM t),
+c AS (
+    SELECT g.account, moment, until FROM g JOIN k ON k.account = g.account AND opened <= moment AND moment < closed
+    GROUP BY ALL HAVING count(DISTINCT addr) >= 2
+),
+b AS (SELECT *, lag(until) OVER (PARTITION BY account ORDER BY moment) IS DISTINCT FROM moment AS begins FROM c),
+i AS (SELECT *, sum(begins::INT) OVER (PARTITION BY account ORDER BY moment) AS island FROM b),
+r AS (SELECT account, min(moment) AS shared_from, max(until) AS shared_to FROM i GROUP BY account, island)
+SELECT r.account, shared_from, shared_to, count(DISTINCT addr) AS addresses, count(DISTINCT row(node, ses)) AS sessions
+FROM r JOIN k ON k.account = r.account AND opened < shared_to AND shared_from < closed GROUP BY ALL"""

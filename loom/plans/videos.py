@@ -128,6 +128,11 @@ def video_daily_gains(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.daily_gains(_records(spark, base_dir))
 
 
+def video_tag_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten tags for each video that it lacks, judged by the tags of the other videos."""
+    return ops.tag_suggestions(_records(spark, base_dir))
+
+
 def video_views_forecast(spark: SparkSession, base_dir: str, since: dt.date = FORECAST_SINCE) -> DataFrame:
     """Views predicted for every later trending day of a video from ``since`` on, by a model
     of the days before."""
@@ -271,3 +276,21 @@ k AS (
 )
 SELECT video_id, trending_date, category_id, title, views, likes, dislikes, comment_count, file_name, line_no
 FROM k WHERE rn = 1"""
+
+VIDEO_TAG_SUGGESTIONS_SQL = f"""WITH {FIELDS_CTE},
+piece AS (SELECT video_id, unnest(string_split(tags, '|')) AS tag FROM r),
+tag AS (
+    SELECT DISTINCT video_id, tag FROM (SELECT video_id, regexp_replace(regexp_replace(tag, '^"', ''), '"$', '') AS tag FROM piece)
+    WHERE tag NOT IN ('', '[none]')
+),
+overlap AS (
+    SELECT a.video_id, b.video_id AS other, count(*) AS n FROM tag a JOIN tag b ON a.tag = b.tag AND a.video_id <> b.video_id GROUP BY ALL
+),
+often AS (SELECT tag, count(*) AS videos FROM tag GROUP BY tag),
+score AS (
+    SELECT o.video_id, t.tag, sum(n) / any_value(videos) AS score
+    FROM overlap o JOIN tag t ON t.video_id = o.other JOIN often USING (tag)
+    WHERE NOT EXISTS (FROM tag h WHERE h.video_id = o.video_id AND h.tag = t.tag) GROUP BY ALL
+)
+SELECT video_id, tag, score, row_number() OVER (PARTITION BY video_id ORDER BY score DESC, tag)::INTEGER AS rank
+FROM score QUALIFY rank <= 10"""

@@ -5,11 +5,12 @@ All records here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
 from loom.operators.groups import connected_groups
-from loom.operators.sessions import missing_serials
+from loom.operators.sessions import login_risks, missing_serials
 from loom.streaming.addresses import read_new_addresses, watch_addresses
 from loom.streaming.batches import run_to_end
 from tests.test_streams import stage
@@ -74,3 +75,18 @@ def test_connected_groups_equal_union_find(spark):
     got = connected_groups(spark.createDataFrame(links, "world int, a string, b string"), ["world"])
     assert sorted(map(tuple, got.collect())) == plain_roots(links)
     assert connected_groups(spark.createDataFrame([], "world int, a string, b string"), ["world"]).count() == 0
+
+
+def test_login_risks_match_the_shares_of_other_logins(spark):
+    draw = random.Random(4)
+    rows = [start(i, draw.randrange(80_000), draw.choice(("amy", "bob")), draw.choice(("10.0.0.1",) * 5 + ("10.0.0.2", "?")), node=draw.choice(("h1", "h2"))) for i in range(60)]
+    rows += [start(60, 5, "eve", "10.0.0.9"), rows[3]]
+    got = {r["offset"]: r for r in login_risks(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(got) == 61 and got[60]["risk"] == 0.0
+    for r in got.values():
+        others = [o for o in got.values() if o["account"] == r["account"]]
+        want = 0.0
+        for trait in ("node", "addr", "hour") if len(others) > 1 else ():
+            values = [o[trait] for o in others]
+            want -= math.log((values.count(r[trait]) - 0.5) / (len(values) - 1 + 0.5 * (len(set(values)) + 1)))
+        assert math.isclose(r["risk"], want, abs_tol=1e-9)
