@@ -212,6 +212,18 @@ def test_tail_delivers_partitions_that_were_quiet_or_missing(spark, scratch_dir)
     assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["0-5", "1-9", "2-0"]
 
 
+def test_several_topics_are_followed_from_their_ends(spark, scratch_dir):
+    out, cp = (os.path.join(scratch_dir, name) for name in ("out", "cp"))
+    names = ("audit", "sessions")
+    followed = [Topic.directory(n, os.path.join(scratch_dir, n), glob="*.parquet", recursiveFileLookup="true") for n in names]
+    for part, places in enumerate([[(0, 5)], [(0, 5), (0, 6)], [(1, 0)]]):
+        for name in names:
+            rows = [(None, f"{name} {p}-{o}".encode(), name, p, o, at(0), 0) for p, o in places]
+            stage(spark, os.path.join(scratch_dir, name), part, rows, RECORDS)
+        run_to_end(tail_topic(spark, followed, None, out, cp))
+    assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["audit 0-6", "audit 1-0", "sessions 0-6", "sessions 1-0"]
+
+
 def test_collected_lines_resume_after_a_restart(spark, scratch_dir):
     src, out, cp = (os.path.join(scratch_dir, name) for name in ("in", "out", "cp"))
     for number, text in enumerate(["a\nb\n", "c\n"]):
