@@ -95,6 +95,10 @@ def headers(block: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, _, v in pairs}
 
 
+#: Bytes of a gzip member that are unpacked at once.
+BLOCK = 1 << 14
+
+
 def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     """The plain record at ``start`` and the position after it; ValueError names the
     check that failed."""
@@ -133,17 +137,21 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
 
 def parse_member(data: bytes, start: int) -> tuple[dict, int]:
     """The record in the gzip member at ``start`` and the position after the member."""
-    unzip = zlib.decompressobj(31)
+    unzip, parts, at = zlib.decompressobj(31), [], start
     try:
-        plain = unzip.decompress(memoryview(data)[start:])
+        # In blocks: what lies behind the member is copied.
+        while not unzip.eof and at < len(data):
+            parts.append(unzip.decompress(data[at : at + BLOCK]))
+            at = min(at + BLOCK, len(data))
     except zlib.error as e:
         raise ValueError("broken gzip member") from e
     if not unzip.eof:
         raise ValueError("gzip member without end")
+    plain = b"".join(parts)
     row, stop = parse_record(plain, 0)
     if stop != len(plain):
         raise ValueError("more than a record in a gzip member")
-    return row, len(data) - len(unzip.unused_data)
+    return row, at - len(unzip.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:

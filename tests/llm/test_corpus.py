@@ -293,3 +293,14 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     members = [gzip.compress(whole[r["offset"] : r["offset"] + r["length"]]) for r in good]
     members[2] = members[2][:30]
     assert sum("record_id" in r for r in warc.salvage(b"".join(members))) == len(good) - 1
+
+
+def test_gzip_archives_take_time_in_proportion():
+    def seconds(n):
+        # Random bytes, made up for the test, don't shrink.
+        records = (b"WARC/1.1\r\nContent-Length: 2000\r\n\r\n" + random.Random(i).randbytes(2000) + b"\r\n\r\n" for i in range(n))
+        data, start = b"".join(map(gzip.compress, records)), time.perf_counter()
+        assert sum("record_id" in r for r in warc.salvage(data)) == n
+        return time.perf_counter() - start
+
+    assert seconds(20_000) < 5 * seconds(10_000)
