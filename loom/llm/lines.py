@@ -3,12 +3,13 @@
 Lines count as equal up to a few edits, more of them in longer lines. Two such lines share
 at least one of a few segments, shifted by no more than the edits allow. So every line is
 indexed by its segments and looked up by the substrings that could be another line's; only
-lines that meet there are compared, with a banded edit distance.
+lines that meet there are compared, first by how often they use some letters, then with a
+banded edit distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loom.llm.text import SEPARATORS, fresh, pinned, spread
@@ -16,6 +17,12 @@ from loom.session import work_dir
 
 #: Shorter lines must be equal to count as repeated: an edit makes another word of them.
 MIN_NEAR_CHARS = 40
+#: Shorter lines, such as a bracket or "Yes.", repeat by chance. They only go along with a longer one.
+MIN_ALONE_CHARS = 20
+#: Groups of letters that are about equally frequent in European languages.
+LETTERS = ("ei", "ant", "orsdl")
+#: From here on, comparing lines by their equal stretches is faster than character by character.
+MIN_STRETCH_CHARS = 1000
 #: No string is longer.
 MAX_CHARS = (1 << 31) - 1
 
@@ -77,11 +84,57 @@ def segment_keys(line: Column, size: Column, classes: list[tuple[int, int, int]]
 
 
 def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters with its place. Blank lines are left
-    out: they part paragraphs and hold nothing that could repeat."""
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("size", F.length("line")).filter((F.col("size") >= min_chars) & (F.trim("line", F.lit(SEPARATORS)) != ""))
+    """Every line of at least ``min_chars`` characters with its place, and ``nth``, its number
+    among the lines that aren't blank. Blank lines are left out: they part paragraphs and hold
+    nothing that could repeat."""
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+    filled = F.filter(lines, lambda x: F.trim(x["line"], F.lit(SEPARATORS)) != "")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(filled).alias("nth", "at"))
+    return lines.select("doc_id", "text_hash", "nth", "at.*").withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
+
+
+def letter_counts(line: Column, size: Column) -> list[Column]:
+    """How often a line has each group of letters, and all other characters."""
+    counts = [size - F.length(F.translate(line, letters, "")) for letters in LETTERS]
+    return [*counts, F.length(F.translate(line, "".join(LETTERS), ""))]
+
+
+def within_edits(a: Column, b: Column, size_a: Column, size_b: Column, edits: Column) -> Column:
+    """Whether two long strings of known sizes are at most ``edits`` apart, found by how far each number of
+    edits gets on each diagonal, the difference of the places in ``b`` and ``a``. Equal
+    stretches are measured in steps of powers of two, so the work hardly grows with length."""
+    steps = F.array(*(F.lit(1 << i) for i in range(30, -1, -1)))
+
+    def slid(at: Column, diagonal: Column) -> Column:
+        def step(at: Column, width: Column) -> Column:
+            inside = (width <= size_a - at) & (width <= size_b - at - diagonal)
+            equal = F.substring(a, at + 1, width) == F.substring(b, at + diagonal + 1, width)
+            return F.when(inside & equal, at + width).otherwise(at)
+
+        return F.aggregate(steps, at, step)
+
+    def reaches_end(reached: Column) -> Column:
+        return F.coalesce(F.get(reached, size_b - size_a + edits) >= size_a, F.lit(False))
+
+    def one_more(reached: Column, _: Column) -> Column:
+        def next_reach(at: Column, i: Column) -> Column:
+            start = F.greatest(at + 1, F.get(reached, i - 1), F.get(reached, i + 1) + 1)
+            inside = F.least(start, size_a, size_b - (i - edits))
+            return F.when(start.isNotNull(), slid(inside, i - edits))
+
+        return F.when(reaches_end(reached), reached).otherwise(F.transform(reached, next_reach))
+
+    first = F.transform(F.sequence(-edits, edits), lambda diagonal: F.when(diagonal == 0, slid(F.lit(0), F.lit(0))))
+    return F.aggregate(F.sequence(F.lit(1), edits), first, one_more, reaches_end)
+
+
+def in_passages(hits: DataFrame) -> DataFrame:
+    """Repeated lines without the short ones that have no longer one in their passage, a run
+    of repeated lines with nothing but blank lines between."""
+    document = Window.partitionBy("doc_id", "text_hash")
+    passage = F.col("nth") - F.row_number().over(document.orderBy("nth"))
+    whole = Window.partitionBy("doc_id", "text_hash", "passage")
+    return hits.withColumn("passage", passage).withColumn("anchored", F.max("alone").over(whole)).filter("anchored")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int | None = None) -> DataFrame:
@@ -90,7 +143,8 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
 
     Lines are alike if they are equal or within the edits that ``edit_classes`` allows for
     the shorter one. Lines under ``min_chars`` characters are left alone; without it, equal
-    lines of every length count, and edits from ``MIN_NEAR_CHARS`` characters on.
+    lines of every length count, and edits from ``MIN_NEAR_CHARS`` characters on. Lines under
+    ``MIN_ALONE_CHARS`` count only in a passage with a longer repeated line.
 
     Equal lines are grouped by hash with one small row for each task. For the others,
     only segments that different lines share go on, and only their lines are compared; a
@@ -99,7 +153,8 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     spark = docs.sparkSession
     base = work_dir(spark, "lines")
     lines = numbered_lines(docs, min_chars or 1)
-    places = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64("line").alias("line_hash"))
+    alone = F.length(F.trim("line", F.lit(SEPARATORS))) >= MIN_ALONE_CHARS
+    places = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64("line").alias("line_hash"), "nth", alone.alias("alone"))
     first = places.groupBy("line_hash").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first.write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
@@ -108,38 +163,48 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     long = lines.filter(F.col("size") >= (classes[0][0] if classes else MAX_CHARS))
     segments = spread(segment_keys(F.col("line"), F.col("size"), classes)).alias("segment")
     keys = long.select(F.xxhash64("line").alias("line_hash"), segments).select("line_hash", "segment.*")
-    met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).filter("a != b").select("key")
-    keys.join(met, "key", "left_semi").distinct().write.parquet(f"{base}/met")
+    met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.max("own").alias("own"))
+    met = met.filter("a != b and own").select("key")
+    keys.drop("own").join(met, "key", "left_semi").distinct().write.parquet(f"{base}/met")
     met = spark.read.parquet(f"{base}/met")
     met_lines = met.select("line_hash").distinct().join(first, "line_hash").select("line_hash", F.col("first.*"), "first")
     texts = long.join(met_lines, [long[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
     texts.dropDuplicates(["line_hash"]).write.parquet(f"{base}/texts")
 
-    # Either line may hold the other's segment.
-    looked = met.join(spark.read.parquet(f"{base}/texts"), "line_hash")
-    other = looked.select(*(F.col(c).alias(f"other_{c}") for c in ("key", "own", "line", "size", "first")))
-    close = F.expr("(own or other_own) and other_first < first and abs(size - other_size) <= edits and levenshtein(line, other_line, edits) >= 0")
-    near = looked.join(other, (F.col("key") == F.col("other_key")) & close, "left_semi").select("line_hash").distinct().withColumn("near", F.lit(True))
+    # Lines that share several segments are compared at the smallest one only. An edit changes
+    # two letter counts at most.
+    texts = spark.read.parquet(f"{base}/texts")
+    counts = [f"letters_{i}" for i in range(len(LETTERS) + 1)]
+    texts = texts.select("*", *(n.alias(c) for n, c in zip(letter_counts(F.col("line"), F.col("size")), counts, strict=True)))
+    shared = met.groupBy("line_hash", "edits").agg(F.collect_set("key").alias("keys"))
+    looked = shared.join(texts, "line_hash").select("*", spread("keys").alias("key"))
+    other = looked.select(*(F.col(c).alias(f"other_{c}") for c in ("key", "keys", "edits", "line", "size", "first", *counts)))
+    changes = " + ".join(f"abs({c} - other_{c})" for c in counts)
+    close = F.expr(f"other_first < first and abs(size - other_size) <= edits and {changes} <= 2 * edits and array_min(array_intersect(keys, other_keys)) = key")
+    equal = F.when(F.col("size") < MIN_STRETCH_CHARS, F.expr("levenshtein(line, other_line, edits) >= 0"))
+    close &= equal.otherwise(within_edits(*map(F.col, ("line", "other_line", "size", "other_size", "edits"))))
+    near = looked.join(other, (F.col("key") == F.col("other_key")) & (F.col("edits") == F.col("other_edits")) & close, "left_semi").select("line_hash").distinct().withColumn("near", F.lit(True))
     marked = first.join(near, "line_hash", "left").filter("n > 1 or near")
     hits = places.join(marked, "line_hash").filter(F.col("near") | (F.col("place") != F.col("first")))
-    return hits.select("place.*").distinct()
+    return in_passages(hits.select("place.*", "nth", "alone").distinct()).select(*PLACE)
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int | None = None) -> DataFrame:
     """``docs`` with every repeated line cut out of ``text``, and ``n_dropped_lines``.
 
     The first of several like lines stays, in order of ``doc_id`` (null first) and line.
-    A line goes if any earlier line is like it, cut or not; blank lines stay. Rows with equal id and text
+    A line goes if any earlier line is like it, cut or not; blank lines stay, and so do short
+    ones that repeat by themselves, not in a passage (see ``repeated_lines``). Rows with equal id and text
     count as one document and stay alike. Null and empty texts stay as they are; a text
     of which all lines go becomes empty. ``max_edits`` and
     ``min_chars`` are as in ``repeated_lines``. An empty table gives an empty result.
     """
-    text_hash, lines, gone, bounds = fresh(docs, "text_hash", "_lines", "_gone", "_bounds")
+    text_hash, lines, gone, bounds, cut_id, cut_hash = fresh(docs, "text_hash", "_lines", "_gone", "_bounds", "_cut_id", "_cut_hash")
     count = "n_dropped_lines"
     cut = repeated_lines(docs, max_edits, min_chars).groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list("line_no")).alias(gone))
-    cut = cut.select(F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"), gone)
+    cut = cut.select(F.col("doc_id").alias(cut_id), F.col("text_hash").alias(cut_hash), gone)
     df = docs.withColumn(text_hash, F.xxhash64("text"))
-    df = df.join(cut, df["doc_id"].eqNullSafe(cut["_cut_id"]) & (df[text_hash] == cut["_cut_hash"]), "left")
+    df = df.join(cut, df["doc_id"].eqNullSafe(cut[cut_id]) & (df[text_hash] == cut[cut_hash]), "left")
     df = pinned(df, lines, F.when(F.col(gone).isNotNull(), F.split("text", "\n")))
     df = pinned(df, bounds, F.when(F.col(gone).isNotNull(), F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines)))))
 

@@ -244,6 +244,21 @@ def test_repeated_lines_match_brute_force(spark, edits):
         assert got[i] == "\n".join([a] * kept[2 * i] + ["short"] + [b] * kept[2 * i + 1])
 
 
+def test_long_lines_are_compared_by_equal_stretches(spark):
+    draw, rows = random.Random(8), []
+    for _ in range(300):
+        a = "".join(draw.choice("abé") for _ in range(draw.randint(8, 40)))
+        chars = list(a)
+        for _ in range(draw.randint(0, 6)):
+            at = draw.randrange(len(chars))
+            chars[at : at + draw.randint(0, 1)] = draw.choice(("", "a", "b"))
+        rows.append((a, "".join(chars), draw.randint(1, 5)))
+    pairs = spark.createDataFrame(rows, "a string, b string, edits int").filter("abs(length(a) - length(b)) <= edits")
+    got = pairs.select("*", lines.within_edits(F.col("a"), F.col("b"), F.length("a"), F.length("b"), F.col("edits")).alias("near")).collect()
+    assert len({r.near for r in got}) == 2
+    assert all(r.near == (distance(r.a, r.b) <= r.edits) for r in got)
+
+
 def test_longer_lines_may_differ_by_more_edits(spark):
     draw, order = random.Random(6), []
     for size in (36, 41, 79, 81, 118, 121, 158, 161, 250, 322, 645):
@@ -264,10 +279,31 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert [r.n_dropped_lines == 0 for r in sorted(got)] == kept
 
 
-def test_short_lines_are_cut_when_they_repeat(spark):
-    rows = [(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved."), (3, "All rights reserved!\nfirst")]
+def test_short_lines_are_cut_when_they_repeat_in_a_passage(spark):
+    rows = [
+        (1, "All rights reserved.\n\nfirst"),
+        (2, "second\n\nAll rights reserved."),
+        (3, "All rights reserved!\nfirst"),
+        (4, "new\nAll rights reserved.\n\nfirst\nfirst\nold\nfirst"),
+    ]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: "second\n", 3: "All rights reserved!"}
+    assert got == {1: rows[0][1], 2: "second\n", 3: rows[2][1], 4: "new\n\nold\nfirst"}
+
+
+def test_ordinary_short_lines_of_code_stay(spark):
+    # Small code files made up for the test.
+    codes = [f"def {name}(x):\n    if x:\n        return {name}_value(x)\n    }}\n---\nYes." for name in ("alpha", "second", "another")]
+    docs = spark.createDataFrame(list(enumerate(codes)), "doc_id long, text string")
+    assert [r.text for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == codes
+
+
+def test_repeated_lines_of_odd_tables(spark):
+    long = "a line that is long enough to be compared by its segments " * 2000
+    rows = [(1, long, "a"), (1, long, "a"), (2, f"{long}x", "b"), (None, "", "c"), (None, None, "d"), (3, "\n \n", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _cut_id string")
+    got = sorted(((r.doc_id, r.text, r._cut_id) for r in lines.drop_repeated_lines(docs).collect()), key=str)
+    assert got == sorted([*rows[:2], (2, "", "b"), *rows[3:]], key=str)
+    assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
