@@ -20,7 +20,7 @@ MIN_NEAR_CHARS = 40
 #: Shorter lines, such as a bracket or "Yes.", repeat by chance. They only go along with a longer one.
 MIN_ALONE_CHARS = 20
 #: Groups of letters that are about equally frequent in European languages.
-LETTERS = ("ei", "ant", "orsdl")
+LETTERS = ("e", "ai", "nt", "ors", "dhlu", "bcfgmpvw")
 #: From here on, comparing lines by their equal stretches is faster than character by character.
 MIN_STRETCH_CHARS = 1000
 #: No string is longer.
