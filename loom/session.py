@@ -58,6 +58,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``; none if there is no such folder."""
+    if not is_directory(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [entry.getPath().getName() for entry in found if entry.isDirectory()]
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one Parquet table of a table folder."""
     return spark.read.parquet(table_path(base_dir, table))

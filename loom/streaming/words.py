@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loom.functions.text import split_separators
 from loom.operators import words as ops
-from loom.streaming.batches import per_batch, read_batches, write_batch_partition
+from loom.sources.tables import KeyedTable
+from loom.streaming.batches import per_batch, read_batches
 
 
 def word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -74,22 +75,30 @@ def read_distinct_words(spark: SparkSession, out_dir: str) -> DataFrame:
     return ops.merge_word_sketches(parts)
 
 
+def latest_totals(rows: DataFrame, group) -> DataFrame:
+    """One row per ``group`` (a word): totals only grow, so the largest one is the latest."""
+    return rows.groupBy(*group).agg(F.max("n").alias("n"), F.max("last_batch_start").alias("last_batch_start"))
+
+
+def totals_table(path: str) -> KeyedTable:
+    """The table of running word totals at ``path``."""
+    return KeyedTable(path, ["word"], latest_totals, "word string, n bigint, last_batch_start timestamp")
+
+
 def running_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Running word totals kept in the checkpointed state store.
 
-    Each micro-batch emits the words whose totals changed (update mode); the rows are
-    stored per micro-batch, so a replayed micro-batch rewrites its own partition and
+    Each micro-batch emits the words whose totals changed (update mode) and merges them
+    into the table at ``out_dir``; a replayed micro-batch replaces its own merge, and
     the state restored from the checkpoint never counts a line twice.
     """
     words = ops.with_batch_start(lines).select("batch_start", F.explode(split_separators(F.col("line"))).alias("word"))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("batch_start").alias("last_batch_start"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, out_dir, batch_id)
+    table = totals_table(out_dir)
 
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(store)
+        .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -97,9 +106,8 @@ def running_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigg
 
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest total of every word: totals only grow, so the largest one is the latest."""
-    parts = read_batches(spark, out_dir, "word string, n bigint, last_batch_start timestamp, batch_id bigint")
-    return parts.groupBy("word").agg(F.max("n").alias("n"), F.max("last_batch_start").alias("last_batch_start"))
+    """The latest total of every word."""
+    return totals_table(out_dir).read(spark)
 
 
 def hourly_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:

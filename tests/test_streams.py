@@ -129,7 +129,7 @@ def test_detector_stream_equals_batch_and_replayed_batches_change_nothing(spark,
 
     table = detector.alert_table(alerts_path)
     before = sorted(map(tuple, table.read(spark).collect()))
-    replay = spark.read.parquet(alerts_path).where(F.col("merge_id") == "0").drop("merge_id")
+    replay = spark.read.parquet(f"{alerts_path}/merges-0").where(F.col("merge_id") == "0").drop("merge_id")
     table.merge(replay, 0)
     assert sorted(map(tuple, table.read(spark).collect())) == before
 

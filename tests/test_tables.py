@@ -14,6 +14,7 @@ from loom.operators import topics as topic_ops
 from loom.operators.videos import VIDEO_FIELDS
 from loom.plans import audit, topics, videos
 from loom.plans.videos import _records as video_records
+from loom.sources.tables import KeyedTable
 
 
 def test_backfill_replaces_only_recomputed_days(spark, scratch_dir):
@@ -93,3 +94,39 @@ def test_successes_of_an_account_named_failed_are_no_failures(spark, sf0001, scr
     rows = [(None, line, "audit", 0, i, start + dt.timedelta(seconds=i), 0) for i in range(8)]
     spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, "audit_records.parquet"))
     assert audit.logins_after_failures(spark, scratch_dir).count() == 0
+
+
+def highest(rows, group):
+    return rows.groupBy(*group).agg(F.max("n").alias("n"))
+
+
+def test_merges_are_folded_into_snapshots(spark, scratch_dir):
+    table = KeyedTable(os.path.join(scratch_dir, "t"), ["word"], highest, "word string, n bigint", compact_after=3)
+    want = {}
+    for label in range(8):
+        rows = [(f"w{label % 5}", label), ("all", label), (None, -label)]
+        want |= {"all": label, None: 0, f"w{label % 5}": label}
+        table.merge(spark.createDataFrame(rows, "word string, n bigint"), f"a/b={label}")
+        assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
+    # Six of the eight merges are in the second snapshot, two in the log after it.
+    assert spark.read.parquet(f"{table.path}/base-2").count() == 7
+    assert len([name for name in os.listdir(f"{table.path}/merges-2") if "=" in name]) == 2
+
+
+def test_a_snapshot_that_was_cut_off_does_not_count(spark, scratch_dir):
+    table = KeyedTable(os.path.join(scratch_dir, "t"), ["word"], highest, "word string, n bigint")
+    table.merge(spark.createDataFrame([("a", 1)], "word string, n bigint"), 0)
+    os.makedirs(f"{table.path}/base-1/_temporary")
+    table.merge(spark.createDataFrame([("b", 2)], "word string, n bigint"), 1)
+    table.compact(spark)
+    table.merge(spark.createDataFrame([("b", 3)], "word string, n bigint"), 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 1), ("b", 3)]
+
+
+def test_an_empty_merge_replaces_the_one_with_its_label(spark, scratch_dir):
+    table = KeyedTable(os.path.join(scratch_dir, "t"), ["word"], highest, "word string, n bigint")
+    assert table.read(spark).count() == 0
+    rows = spark.createDataFrame([("a", 1)], "word string, n bigint")
+    table.merge(rows, "x")
+    table.merge(rows.limit(0), "x")
+    assert table.read(spark).count() == 0
