@@ -249,3 +249,18 @@ def test_detector_counts_on_after_a_restart(spark, scratch_dir):
             )
         )
     assert {r["failures"] for r in detector.read_alerts(spark, alerts).collect()} == {5}
+
+
+def test_many_small_files_make_one_batch(spark, scratch_dir):
+    src, out, checkpoint, small = (os.path.join(scratch_dir, d) for d in ("in", "out", "checkpoint", "small"))
+    os.mkdir(src)
+    for i in range(1001):
+        with open(os.path.join(src, f"{i}.txt"), "w") as f:
+            f.write(f"first {i}\nsecond")
+    run_to_end(collect_lines(spark, src, out, checkpoint))
+    assert spark.read.parquet(out).distinct().count() == 2002
+    assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
+    # 1001 files of 14 to 16 bytes.
+    run_to_end(collect_lines(spark, src, small, f"{checkpoint}-small", max_bytes=8000))
+    assert spark.read.parquet(small).distinct().count() == 2002
+    assert len([f for f in os.listdir(f"{checkpoint}-small/commits") if f.isdigit()]) == 2
