@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loom.session import stored
+
 FEATURES = ["days", "log_views", "growth", "day_number"]
 
 
@@ -22,6 +24,7 @@ def forecast_views(days: DataFrame, since: dt.date) -> DataFrame:
     growth before them and the number of days the video has trended. A day is predicted from
     earlier days only. A video without earlier views gets the geometric mean of the days
     learned from; with nothing to learn from, views are taken to stay as they were."""
+    days = stored(days.select("video_id", "trending_date", "views"), "video-days")
     in_order = Window.partitionBy("video_id").orderBy("trending_date")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     seen = F.when(F.col("views") > 0, F.struct(F.unix_date("trending_date").alias("day"), F.log("views").alias("log_views")))

@@ -107,3 +107,21 @@ def test_csv_records_span_lines(spark, scratch_dir):
         f.write('a,b,c\n1,"two\nlines, ""quoted""",3\n\n4,5\n6,7,8,9\n,"",x\n')
     got = sorted(r["fields"] for r in read_csv_records(spark, scratch_dir, ["a", "b", "c"]).collect())
     assert got == [["", "", "x"], ["1", 'two\nlines, "quoted"', "3"]]
+
+
+def counted_rows(spark, rows, schema):
+    """``rows`` as a table, and an accumulator of how many rows were read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 8).map(seen), schema), read
+
+
+def test_forecast_reads_its_input_once(spark):
+    rows = [(f"v{v}", day(d), 1000 * (v + 1) * 2**d) for v in range(5) for d in range(6)]
+    days, read = counted_rows(spark, rows, DAYS)
+    assert forecast_views(days, day(4)).count() == 10
+    assert read.value == len(rows)
