@@ -16,6 +16,7 @@ from loom.functions.csv import (
     unquote,
     yy_dd_mm_date,
 )
+from loom.session import stored
 
 # The 16 fields of a trending-video export, in header order.
 VIDEO_FIELDS = (
@@ -224,10 +225,17 @@ def tag_suggestions(records: DataFrame, k: int = 10) -> DataFrame:
     piece = F.explode(F.split("tags", r"\|"))
     tag = F.regexp_replace(F.regexp_replace("tag", r'^"', ""), r'"\z', "")
     tags = records.select("video_id", piece.alias("tag")).select("video_id", tag.alias("tag")).where("tag not in ('', '[none]')").distinct()
-    both = tags.join(tags.withColumnRenamed("tag", "other"), "video_id").groupBy("tag", "other").agg(F.count(F.lit(1)).alias("n"))
+    tags = stored(tags, "video-tags")
+    own = tags.withColumnRenamed("tag", "own")
     often = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("videos"))
-    near = both.where("tag != other").select(F.col("tag").alias("own"), F.col("other").alias("tag"), "n")
-    shared = tags.withColumnRenamed("tag", "own").join(near, "own").groupBy("video_id", "tag").agg(F.sum("n").alias("shared"))
-    scored = shared.join(tags, ["video_id", "tag"], "left_anti").join(often, "tag").select("video_id", "tag", (F.col("shared") / F.col("videos")).alias("score"))
+    both = own.join(tags, "video_id").groupBy("own", "tag").agg(F.count(F.lit(1)).alias("n"))
+    both = stored(both.join(often, "tag"), "tag-pairs")
+    # Dealt by video first: where the pairs of tags are few enough to broadcast, all that
+    # follows for a video then stays in one task.
+    dealt = own.repartition(int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions")), "video_id")
+    shared = dealt.join(both, "own").groupBy("video_id", "tag").agg(
+        F.sum("n").alias("shared"), F.max("videos").alias("videos"), F.max(F.col("own") == F.col("tag")).alias("has")
+    )
+    scored = shared.where("not has").select("video_id", "tag", (F.col("shared") / F.col("videos")).alias("score"))
     best = Window.partitionBy("video_id").orderBy(F.desc("score"), "tag")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

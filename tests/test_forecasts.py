@@ -12,6 +12,7 @@ from loom.operators import words as word_ops
 from loom.operators.audit import alert_tuning
 from loom.operators.forecast import forecast_views
 from loom.operators.themes import topic_shares
+from loom.operators.videos import tag_suggestions
 from loom.plans import videos
 from loom.sources.files import read_csv_records
 from loom.streaming.batches import run_to_end
@@ -125,3 +126,13 @@ def test_forecast_reads_its_input_once(spark):
     days, read = counted_rows(spark, rows, DAYS)
     assert forecast_views(days, day(4)).count() == 10
     assert read.value == len(rows)
+
+
+def test_tag_suggestions_read_their_input_once(spark):
+    rows = [("a", '"x"|"y"'), ("b", '"x"|"z"'), ("c", '"y"|"z"|"w"'), ("d", "[none]")]
+    records, read = counted_rows(spark, rows, "video_id string, tags string")
+    got = sorted(tuple(r) for r in tag_suggestions(records).collect())
+    assert got == [
+        ("a", "w", 1.0, 1), ("a", "z", 1.0, 2), ("b", "w", 1.0, 1), ("b", "y", 1.0, 2), ("c", "x", 1.0, 1),
+    ]
+    assert read.value == len(rows)
