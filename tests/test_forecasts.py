@@ -128,6 +128,13 @@ def test_forecast_reads_its_input_once(spark):
     assert read.value == len(rows)
 
 
+def test_topics_read_their_input_once(spark):
+    rows = [(i, ["ship", "sail"] if i % 2 else ["oven", "bread"]) for i in range(20)]
+    docs, read = counted_rows(spark, rows, "doc_id bigint, words array<string>")
+    assert topic_shares(docs, topics=2, rounds=3).count() == 40
+    assert read.value == len(rows)
+
+
 def test_tag_suggestions_read_their_input_once(spark):
     rows = [("a", '"x"|"y"'), ("b", '"x"|"z"'), ("c", '"y"|"z"|"w"'), ("d", "[none]")]
     records, read = counted_rows(spark, rows, "video_id string, tags string")
