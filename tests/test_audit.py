@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from loom.functions.audit import first_token_account, is_failed_login
+from loom.functions.audit import clean_field, field_value, first_token_account, is_failed_login, token_value
 from loom.operators import audit as ops
 from loom.operators.audit import parse_audit_records
 
@@ -127,6 +127,19 @@ def test_parse_fields(spark):
     assert r["audit_time"] == dt.datetime(2026, 3, 2, 0, 12, 10, 383000)
 
 
+def test_fields_equal_the_cleaned_first_token(spark):
+    # Values with stray quotes are made up for the test.
+    values = {
+        "": None, "'": "", '"': '"', '""': "", '"a"': "a", "\"a\"'": "a", "a'": "a", "a''": "a'", "\"a\"''": "\"a\"'", '"a"b"': 'a"b', '"a': '"a',
+        "4142": "AB", "4142'": "AB", '"4142"': "4142", "414": "414", "$1": "$1", '"a\nb"': '"a\nb"',
+    }
+    lines = [(line, want) for v, want in values.items() for line in (f"acct={v}", f"type=X acct={v} acct=second", f"xacct=no acct={v} res=failed")]
+    lines += [("type=X xacct=no", None), ("", None), (None, None)]
+    rows = spark.createDataFrame(lines, "line string, want string")
+    got = rows.select("line", "want", field_value(F.col("line"), "acct", True).alias("got"), clean_field(token_value(F.col("line"), "acct"), True).alias("cleaned"))
+    assert [(r.line, r.got, r.cleaned) for r in got.collect()] == [(line, want, want) for line, want in lines]
+
+
 def model_bursts(starts, size=30):
     """Sequential merge of sorted window starts into (first start, last end, count)."""
     out = []

@@ -50,3 +50,8 @@ def test_top_words_limit_each_group_before_the_shuffle(spark, sf001):
 def test_word_count_combines_before_the_shuffle(spark, sf001):
     text = plan(words.word_count(spark, sf001))
     assert text.count("HashAggregate") >= 2 and "Python" not in text
+
+
+def test_audit_fields_are_cut_from_the_line_at_most_twice(spark, sf001):
+    lines = audit.ops.record_lines(spark.read.parquet(f"{sf001}/audit_records.parquet"))
+    assert optimized(audit.ops.parse_audit_records(lines).select("addr")).count("addr=") <= 2
