@@ -171,6 +171,13 @@ def spell_phrases(blocks: DataFrame, max_words: int) -> DataFrame:
     return blocks.mapInArrow(run, from_arrow_schema(PHRASE_SCHEMA))
 
 
+def with_own(blocks: DataFrame, groups: DataFrame, shared_keys: int) -> DataFrame:
+    """Blocks with the keys of their own groups as ``frequent``. Up to ``shared_keys`` keys go
+    to the blocks, which then stay where they are; more are joined with shuffled blocks."""
+    own = groups.groupBy("block").agg(F.collect_list("key").alias("frequent"))
+    return blocks.join(F.broadcast(own) if groups.count() <= shared_keys else own, "block")
+
+
 def find_collocations(
     docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP, block_words: int = BLOCK_WORDS, shared_keys: int = SHARED_KEYS
 ) -> DataFrame:
@@ -204,8 +211,7 @@ def find_collocations(
         groups.write.parquet(f"{base}/frequent-{size}")
         frequent.append(spark.read.parquet(f"{base}/frequent-{size}"))
 
-    own = reduce(DataFrame.union, frequent[1:]).groupBy("block").agg(F.collect_list("key").alias("frequent"))
-    spell_phrases(blocks.join(own, "block"), max_words).write.parquet(f"{base}/phrases")
+    spell_phrases(with_own(blocks, reduce(DataFrame.union, frequent[1:]), shared_keys), max_words).write.parquet(f"{base}/phrases")
     totals = reduce(DataFrame.union, frequent).select("key", F.col("n").cast("decimal(19,0)").alias("n"))
     words = blocks.groupBy("lang").agg(F.sum("n").cast("decimal(19,0)").alias("n"))
     phrases = spark.read.parquet(f"{base}/phrases").join(totals.withColumnRenamed("n", "a"), "key")

@@ -3,6 +3,9 @@ hot path, one shuffle where one is enough, and a per-task limit before top-k shu
 
 from __future__ import annotations
 
+import re
+
+from loom.llm import collocations
 from loom.plans import audit, keywords, videos, words
 
 
@@ -55,3 +58,24 @@ def test_word_count_combines_before_the_shuffle(spark, sf001):
 def test_audit_fields_are_cut_from_the_line_at_most_twice(spark, sf001):
     lines = audit.ops.record_lines(spark.read.parquet(f"{sf001}/audit_records.parquet"))
     assert optimized(audit.ops.parse_audit_records(lines).select("addr")).count("addr=") <= 2
+
+
+def shuffled_columns(df, capsys) -> set[str]:
+    """Names of the columns that go through a shuffle when no table is small."""
+    session = df.sparkSession
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df.select("*").explain("formatted")
+    finally:
+        session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out, re.M)
+    assert inputs
+    return {re.sub(r"#\d+L?$", "", column) for line in inputs for column in line.split(", ")}
+
+
+def test_blocks_stay_in_place_for_few_phrases(spark, capsys):
+    blocks = spark.createDataFrame([(1, b"x"), (2, b"y")], "block long, codes binary")
+    groups = spark.createDataFrame([(7, 1), (8, 1), (9, 2)], "key long, block long")
+    few, many = (collocations.with_own(blocks, groups, limit) for limit in (3, 2))
+    assert "codes" not in shuffled_columns(few, capsys) and "codes" in shuffled_columns(many, capsys)
+    assert [{r.block: sorted(r.frequent) for r in df.collect()} for df in (few, many)] == [{1: [7, 8], 2: [9]}] * 2
