@@ -38,7 +38,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of them is never learned from."""
     docs, held = read_table(spark, base_dir, "documents").select("doc_id", "text"), held_out(5, 0)
     labels = read_table(spark, base_dir, "labels").filter(~held).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs, docs.join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

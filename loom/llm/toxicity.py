@@ -171,23 +171,27 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * min(self.evidence(text), MAX_EVIDENCE) + self.offset, -30, 30))))
 
 
-def training_rows(labelled: DataFrame, limit: int) -> DataFrame:
+def training_rows(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Up to half of ``limit`` documents of each label, by a hash of the id. Of copies and
-    most near copies, which share their smallest 3-word hash, one is taken."""
+    most near copies, which share their smallest 3-word hash, one is taken.
+
+    Labels meet that one hash of each text; whole texts are read again for the chosen
+    documents only, and never shuffled."""
+    docs = docs.select("doc_id", "text").filter(F.col("text").isNotNull())
+    labels = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1))
     hashes = F.transform("_words", lambda x, i: F.xxhash64(x, F.get("_words", i + 1), F.get("_words", i + 2)))
-    rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic", "text", words(F.col("text")).alias("_words"))
-    rows = rows.select("doc_id", "toxic", F.array_min(hashes).alias("near"))
-    rows = rows.groupBy("toxic", "near").agg(F.min("doc_id").alias("doc_id"))
-    chosen = sampled_ids(rows, "toxic", limit // 2)
-    return labelled.select("doc_id", "toxic", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    rows = docs.select("doc_id", words(F.col("text")).alias("_words")).select("doc_id", F.array_min(hashes).alias("near"))
+    rows = rows.join(labels, "doc_id").groupBy("toxic", "near").agg(F.min("doc_id").alias("doc_id"))
+    chosen = labels.join(F.broadcast(sampled_ids(rows, "toxic", limit // 2)), "doc_id", "left_semi")
+    return docs.join(F.broadcast(chosen), "doc_id")
 
 
-def train(docs: DataFrame, labelled: DataFrame, limit: int = MAX_TRAIN) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAIN) -> ToxicityModel:
     """Learn from all texts of ``docs`` how words are spelled, and from at most ``limit``
-    rows of ``labelled`` (``doc_id``, ``text``, ``toxic``) which words are toxic."""
+    of those that ``labels`` (``doc_id``, ``toxic``) names which words are toxic."""
     grams = letter_trigrams(docs).tolist()
     schema = pa.schema([("feature", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
-    rows = training_rows(labelled, limit).select("toxic", "text").persist()
+    rows = training_rows(docs, labels, limit).select("toxic", "text").persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = Counter(), Counter()

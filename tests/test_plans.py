@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from loom.llm import collocations
+from loom.llm import collocations, toxicity
 from loom.plans import audit, keywords, videos, words
 
 
@@ -73,6 +73,12 @@ def shuffled_columns(df, capsys) -> set[str]:
     return {re.sub(r"#\d+L?$", "", column) for line in inputs for column in line.split(", ")}
 
 
+def test_texts_to_learn_toxicity_from_are_not_shuffled(spark, sf001, capsys):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    columns = shuffled_columns(toxicity.training_rows(docs, labels, 100), capsys)
+    assert "near" in columns and "text" not in columns
+
+
 def test_blocks_stay_in_place_for_few_phrases(spark, capsys):
     blocks = spark.createDataFrame([(1, b"x"), (2, b"y")], "block long, codes binary")
     groups = spark.createDataFrame([(7, 1), (8, 1), (9, 2)], "key long, block long")
