@@ -93,10 +93,9 @@ def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.select("doc_id", "text_hash", "nth", "at.*").withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
 
 
-def letter_counts(line: Column, size: Column) -> list[Column]:
+def letter_counts(line: Column) -> list[Column]:
     """How often a line has each group of letters, and all other characters."""
-    counts = [size - F.length(F.translate(line, letters, "")) for letters in LETTERS]
-    return [*counts, F.length(F.translate(line, "".join(LETTERS), ""))]
+    return [F.regexp_count(line, F.lit(f"[{letters}]")) for letters in (*LETTERS, "^" + "".join(LETTERS))]
 
 
 def within_edits(a: Column, b: Column, size_a: Column, size_b: Column, edits: Column) -> Column:
@@ -169,13 +168,13 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     met = spark.read.parquet(f"{base}/met")
     met_lines = met.select("line_hash").distinct().join(first, "line_hash").select("line_hash", F.col("first.*"), "first")
     texts = long.join(met_lines, [long[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
-    texts.dropDuplicates(["line_hash"]).write.parquet(f"{base}/texts")
+    counts = [f"letters_{i}" for i in range(len(LETTERS) + 1)]
+    letters = (n.alias(c) for n, c in zip(letter_counts(F.col("line")), counts, strict=True))
+    texts.dropDuplicates(["line_hash"]).select("*", *letters).write.parquet(f"{base}/texts")
 
     # Lines that share several segments are compared at the smallest one only. An edit changes
     # two letter counts at most.
     texts = spark.read.parquet(f"{base}/texts")
-    counts = [f"letters_{i}" for i in range(len(LETTERS) + 1)]
-    texts = texts.select("*", *(n.alias(c) for n, c in zip(letter_counts(F.col("line"), F.col("size")), counts, strict=True)))
     shared = met.groupBy("line_hash", "edits").agg(F.collect_set("key").alias("keys"))
     looked = shared.join(texts, "line_hash").select("*", spread("keys").alias("key"))
     other = looked.select(*(F.col(c).alias(f"other_{c}") for c in ("key", "keys", "edits", "line", "size", "first", *counts)))

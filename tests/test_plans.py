@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from loom.llm import collocations, toxicity
+from loom.llm import collocations, lines, toxicity
 from loom.plans import audit, keywords, videos, words
 
 
@@ -85,3 +85,11 @@ def test_blocks_stay_in_place_for_few_phrases(spark, capsys):
     few, many = (collocations.with_own(blocks, groups, limit) for limit in (3, 2))
     assert "codes" not in shuffled_columns(few, capsys) and "codes" in shuffled_columns(many, capsys)
     assert [{r.block: sorted(r.frequent) for r in df.collect()} for df in (few, many)] == [{1: [7, 8], 2: [9]}] * 2
+
+
+def test_letters_of_lines_are_counted_before_lines_meet(spark):
+    docs = spark.createDataFrame([(1, "a line that two documents have, up to one edit"), (2, "a line that two documents have, up to one edits")], "doc_id long, text string")
+    found = lines.repeated_lines(docs)
+    assert [r.doc_id for r in found.collect()] == [2]
+    text = optimized(found)
+    assert "letters_0" in text and "translate(" not in text and "regexp" not in text
