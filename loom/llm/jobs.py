@@ -72,7 +72,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages as WARC archives and report every record read back."""
     path = work_dir(spark, "archives")
-    warc.write_archives(read_table(spark, base_dir, "pages"), path)
+    warc.write_archives(read_table(spark, base_dir, "pages"), path, compressed=True)
 
     def page(record: str) -> Column:
         return F.regexp_extract(record, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 5_000
 END = b"\r\n\r\n"
+EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 START = re.compile(rb"\x1f\x8b\x08|(?:^|(?<=\n))WARC/1\.[01]\r\n")
 
@@ -43,9 +44,18 @@ def revisits(pages: DataFrame) -> DataFrame:
     return known.join(first.drop("n"), "digest").filter(~F.col("page_id").eqNullSafe(F.col("first_id")))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write one WARC/1.1 record for each row of ``page_id``, ``url``, ``html``, as plain
-    text files in the new folder ``path``.
+def closed_member(record: bytes) -> bytes:
+    """``record`` as a gzip member without its last byte, which is zero.
+
+    A member ends with the record's size, whose last byte is zero under 16 MB. Behind a larger
+    record comes an empty member, which ends with zeros too."""
+    member = zlib.compress(record, wbits=31)
+    return (member + EMPTY_MEMBER if member[-1] else member)[:-1]
+
+
+def write_archives(pages: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write one WARC/1.1 record for each row of ``page_id``, ``url``, ``html``, into files in
+    the new folder ``path``: plain text, or if ``compressed`` a gzip member for each record.
 
     Of pages with equal payloads of 100 bytes or more, that with the smallest id is a
     ``response`` and the others are ``revisit`` records that refer to it; all other pages
@@ -85,7 +95,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         header("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n"), F.col("block"),
     )
-    writer = rows.select(record.alias("value")).write.option("lineSep", END.decode())
+    end = END.decode()
+    if compressed:
+        # The text writer puts a line end behind each value: here, the member's last byte.
+        record = F.udf(closed_member, "binary", useArrow=False)(F.concat(record, F.lit(end)).cast("binary")).cast("string")
+        end = "\0"
+    writer = rows.select(record.alias("value")).write.option("lineSep", end)
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
@@ -136,7 +151,8 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
 
 
 def parse_member(data: bytes, start: int) -> tuple[dict, int]:
-    """The record in the gzip member at ``start`` and the position after the member."""
+    """The record in the gzip member at ``start`` and the position after the member, and
+    after an empty one behind it."""
     unzip, parts, at = zlib.decompressobj(31), [], start
     try:
         # In blocks: what lies behind the member is copied.
@@ -151,7 +167,8 @@ def parse_member(data: bytes, start: int) -> tuple[dict, int]:
     row, stop = parse_record(plain, 0)
     if stop != len(plain):
         raise ValueError("more than a record in a gzip member")
-    return row, at - len(unzip.unused_data)
+    at -= len(unzip.unused_data)
+    return row, at + len(EMPTY_MEMBER) * data.startswith(EMPTY_MEMBER, at)
 
 
 def salvage(data: bytes) -> Iterator[dict]:

@@ -331,6 +331,27 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     assert sum("record_id" in r for r in warc.salvage(b"".join(members))) == len(good) - 1
 
 
+def test_compressed_archives_hold_a_gzip_member_for_each_record(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u", "<p>é\0\r\n" * 500), (2, "u", None), (3, "u", "<p>é\0\r\n" * 500), (4, None, "short")], "page_id long, url string, html string")
+    # A record of over 16 MB has a size that doesn't end with a zero byte.
+    pages = pages.union(spark.range(5, 6).selectExpr("id", "'u'", "repeat('long page ', 1800000)")).union(pages.filter("page_id = 4"))
+    rows = {}
+    for compressed in (False, True):
+        warc.write_archives(pages.coalesce(1), f"{scratch_dir}/{compressed}", compressed)
+        found = warc.read_archives(spark, f"{scratch_dir}/{compressed}")
+        rows[compressed] = sorted(found.select("record_id", "record_type", "refers_to", "payload_digest", "payload_bytes", F.sha2("payload", 256), "problem").collect())
+    assert rows[True] == rows[False] and len(rows[True]) == 6
+
+    names = [os.path.join(f"{scratch_dir}/True", n) for n in os.listdir(f"{scratch_dir}/True") if n.startswith("part")]
+    whole = b"".join(open(n, "rb").read() for n in names)
+    assert len(whole) < 100_000
+    assert gzip.decompress(whole).count(b"WARC/1.1\r\n") == 6
+    second = list(warc.salvage(whole))[1]
+    # Damage made up for the test: the second record is cut short.
+    broken = whole[: second["offset"] + 30] + whole[second["offset"] + second["length"] :]
+    assert sum("record_id" in r for r in warc.salvage(broken)) == 5
+
+
 def test_gzip_archives_take_time_in_proportion():
     def seconds(n):
         # Random bytes, made up for the test, don't shrink.
