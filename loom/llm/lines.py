@@ -9,6 +9,8 @@ banded edit distance.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from loom.session import work_dir
 MIN_NEAR_CHARS = 40
 #: Shorter lines, such as a bracket or "Yes.", repeat by chance. They only go along with a longer one.
 MIN_ALONE_CHARS = 20
-#: Groups of letters that are about equally frequent in European languages.
-LETTERS = ("e", "ai", "nt", "ors", "dhlu", "bcfgmpvw")
+#: Frequent letters of European languages, and groups of rarer ones.
+LETTERS = (*"etaoinsrhldu", "cm", "fgwy", "bkpv")
 #: From here on, comparing lines by their equal stretches is faster than character by character.
 MIN_STRETCH_CHARS = 1000
+#: Lines with more copies are few enough to be known to every task.
+MAX_COPIES = 1000
 #: No string is longer.
 MAX_CHARS = (1 << 31) - 1
 
@@ -44,8 +48,9 @@ def edit_classes(max_edits: int | None, min_chars: int | None) -> list[tuple[int
     return [(max(start, least), stop, edits) for (start, edits), stop in zip(steps, stops, strict=bool(steps)) if stop > least]
 
 
-def segment_keys(line: Column, size: Column, classes: list[tuple[int, int, int]]) -> Column:
-    """Hashes of segments, as structs of ``key``, ``edits`` and whether it is the line's ``own``.
+def segment_keys(lines: DataFrame, classes: list[tuple[int, int, int]]) -> DataFrame:
+    """Hashes of the segments of ``line``, a row for each: ``line_hash``, ``key`` and ``allowed``, the number
+    of edits, below zero if the segment is shifted and so not the line's own.
 
     Of k edits between two lines, at most k // 2 lie before some place or at most
     (k - 1) // 2 behind it. An end with at most e edits has e + 1 segments, counted from
@@ -59,28 +64,21 @@ def segment_keys(line: Column, size: Column, classes: list[tuple[int, int, int]]
     for start, stop, edits in classes:
         width = max(0, (start - edits + 1) // (edits + 1))
         ends += [(start, min(stop + edits, MAX_CHARS), edits, width, 0, edits // 2), (start, min(stop + edits, MAX_CHARS), edits, width, 1, (edits - 1) // 2)]
-    names = ("start", "stop", "edits", "width", "back", "last")
-    rows = (", ".join(f"{value} {name}" for name, value in zip(names, end, strict=True)) for end in ends)
-    table = F.expr(f"array({', '.join(f'struct({row})' for row in rows)})")
-
-    def keys(end: Column, size: Column) -> Column:
-        def shifted(number: Column) -> Column:
-            def key(shift: Column) -> Column:
-                at = number * end["width"] + shift
-                at = F.when(end["back"] == 1, size - at - end["width"]).otherwise(at)
-                value = F.xxhash64(end["start"], end["back"], number, F.substring(line, at + 1, end["width"]))
-                return F.struct(value.alias("key"), end["edits"].alias("edits"), (shift == 0).alias("own"))
-
-            return F.transform(F.sequence(-F.greatest(F.lit(0), number - 2), number), key)
-
-        return F.flatten(F.transform(F.sequence(F.lit(0), end["last"]), shifted))
-
-    def of_size(size: Column) -> Column:
-        ends = F.filter(table, lambda e: (size >= e["start"]) & (size < e["stop"]))
-        return F.flatten(F.transform(ends, lambda e: keys(e, size)))
-
-    # In an array of one, the size is counted once and not anew for every key.
-    return F.flatten(F.transform(F.array(size), of_size))
+    # The ends for each range of sizes are constants, and rows instead of nested arrays let Spark compile the rest.
+    names = ("start", "edits", "width", "back", "last")
+    of_size = F.when(F.lit(False), F.lit(None).cast(f"array<struct<{', '.join(f'{name}: int' for name in names)}>>"))
+    for low, high in pairwise(sorted({edge for end in ends for edge in end[:2]})):
+        inside = [(start, *rest) for start, stop, *rest in ends if start <= low and high <= stop]
+        rows = (", ".join(f"{value} {name}" for name, value in zip(names, end, strict=True)) for end in inside)
+        of_size = of_size.when(F.col("size") < high, F.expr(f"array({', '.join(f'struct({row})' for row in rows)})"))
+    keys = lines.select("line_hash", "line", "size", spread(of_size).alias("end")).select("line_hash", "line", "size", "end.*")
+    number, shift = F.col("number"), F.col("shift")
+    keys = keys.select("*", spread(F.sequence(F.lit(0), "last")).alias("number"))
+    keys = keys.select("*", spread(F.sequence(-F.greatest(F.lit(0), number - 2), number)).alias("shift"))
+    at = number * F.col("width") + shift
+    at = F.when(F.col("back") == 1, F.col("size") - at - F.col("width")).otherwise(at)
+    value = F.xxhash64("start", "back", "number", F.substring("line", at + 1, F.col("width")))
+    return keys.select("line_hash", value.alias("key"), F.when(shift == 0, F.col("edits")).otherwise(-F.col("edits")).alias("allowed"))
 
 
 def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -88,14 +86,23 @@ def numbered_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     among the lines that aren't blank. Blank lines are left out: they part paragraphs and hold
     nothing that could repeat."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
-    filled = F.filter(lines, lambda x: F.trim(x["line"], F.lit(SEPARATORS)) != "")
+    filled = F.filter(lines, lambda x: F.ltrim(x["line"], F.lit(SEPARATORS)) != "")
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(filled).alias("nth", "at"))
     return lines.select("doc_id", "text_hash", "nth", "at.*").withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
 
 
 def letter_counts(line: Column) -> list[Column]:
     """How often a line has each group of letters, and all other characters."""
-    return [F.regexp_count(line, F.lit(f"[{letters}]")) for letters in (*LETTERS, "^" + "".join(LETTERS))]
+    # One letter stands for its group, so that the line is gone through by letter only once.
+    coded = F.translate(line, "".join(LETTERS), "".join(letters[0] * len(letters) for letters in LETTERS))
+    counts = [F.length(coded) - F.length(F.replace(coded, F.lit(letters[0]), F.lit(""))) for letters in LETTERS]
+    return [*counts, F.length(coded) - sum(counts)]
+
+
+def stands_alone(line: Column) -> Column:
+    """Whether a line has ``MIN_ALONE_CHARS`` characters without the blanks around it."""
+    blanks = F.lit(SEPARATORS)
+    return F.ltrim(F.substring(F.ltrim(line, blanks), MIN_ALONE_CHARS, MAX_CHARS), blanks) != ""
 
 
 def within_edits(a: Column, b: Column, size_a: Column, size_b: Column, edits: Column) -> Column:
@@ -151,23 +158,25 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     """
     spark = docs.sparkSession
     base = work_dir(spark, "lines")
-    lines = numbered_lines(docs, min_chars or 1)
-    alone = F.length(F.trim("line", F.lit(SEPARATORS))) >= MIN_ALONE_CHARS
-    places = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64("line").alias("line_hash"), "nth", alone.alias("alone"))
+    lines = numbered_lines(docs, min_chars or 1).withColumn("line_hash", F.xxhash64("line"))
+    lines.select(F.struct(*PLACE).alias("place"), "line_hash", "nth", stands_alone(F.col("line")).alias("alone")).write.parquet(f"{base}/places")
+    places = spark.read.parquet(f"{base}/places")
     first = places.groupBy("line_hash").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first.write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
 
     classes = edit_classes(max_edits, min_chars)
     long = lines.filter(F.col("size") >= (classes[0][0] if classes else MAX_CHARS))
-    segments = spread(segment_keys(F.col("line"), F.col("size"), classes)).alias("segment")
-    keys = long.select(F.xxhash64("line").alias("line_hash"), segments).select("line_hash", "segment.*")
-    met = keys.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.max("own").alias("own"))
-    met = met.filter("a != b and own").select("key")
-    keys.drop("own").join(met, "key", "left_semi").distinct().write.parquet(f"{base}/met")
+    # Of a line with very many copies, only the first is looked at, so that they don't meet in one task.
+    common = first.filter(F.col("n") > MAX_COPIES).select("line_hash", "first")
+    once = long.join(F.broadcast(common), "line_hash", "left").filter(F.col("first").isNull() | (F.struct(*PLACE) == F.col("first")))
+    same = Window.partitionBy("key")
+    keys = segment_keys(once, classes).select("*", *(f("line_hash").over(same).alias(name) for f, name in ((F.min, "a"), (F.max, "b"))), F.max("allowed").over(same).alias("own"))
+    keys = keys.filter("a != b and own > 0").select("line_hash", "key", F.abs("allowed").alias("edits"))
+    keys.distinct().write.parquet(f"{base}/met")
     met = spark.read.parquet(f"{base}/met")
     met_lines = met.select("line_hash").distinct().join(first, "line_hash").select("line_hash", F.col("first.*"), "first")
-    texts = long.join(met_lines, [long[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
+    texts = long.drop("line_hash").join(met_lines, [long[c].eqNullSafe(met_lines[c]) for c in PLACE]).select("line_hash", "line", "size", "first")
     counts = [f"letters_{i}" for i in range(len(LETTERS) + 1)]
     letters = (n.alias(c) for n, c in zip(letter_counts(F.col("line")), counts, strict=True))
     texts.dropDuplicates(["line_hash"]).select("*", *letters).write.parquet(f"{base}/texts")
@@ -177,12 +186,13 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     texts = spark.read.parquet(f"{base}/texts")
     shared = met.groupBy("line_hash", "edits").agg(F.collect_set("key").alias("keys"))
     looked = shared.join(texts, "line_hash").select("*", spread("keys").alias("key"))
-    other = looked.select(*(F.col(c).alias(f"other_{c}") for c in ("key", "keys", "edits", "line", "size", "first", *counts)))
-    changes = " + ".join(f"abs({c} - other_{c})" for c in counts)
-    close = F.expr(f"other_first < first and abs(size - other_size) <= edits and {changes} <= 2 * edits and array_min(array_intersect(keys, other_keys)) = key")
-    equal = F.when(F.col("size") < MIN_STRETCH_CHARS, F.expr("levenshtein(line, other_line, edits) >= 0"))
-    close &= equal.otherwise(within_edits(*map(F.col, ("line", "other_line", "size", "other_size", "edits"))))
-    near = looked.join(other, (F.col("key") == F.col("other_key")) & (F.col("edits") == F.col("other_edits")) & close, "left_semi").select("line_hash").distinct().withColumn("near", F.lit(True))
+    # Both sides have the same columns, so that their rows are dealt once.
+    changes = " + ".join(f"abs(a.{c} - b.{c})" for c in counts)
+    met = F.expr("a.key = b.key and a.edits = b.edits and a.line_hash != b.line_hash")
+    close = F.expr(f"abs(a.size - b.size) <= a.edits and {changes} <= 2 * a.edits and b.first < a.first and array_min(array_intersect(a.keys, b.keys)) = a.key")
+    equal = F.when(F.col("a.size") < MIN_STRETCH_CHARS, F.expr("levenshtein(a.line, b.line, a.edits) >= 0"))
+    equal = equal.otherwise(within_edits(*map(F.col, ("a.line", "b.line", "a.size", "b.size", "a.edits"))))
+    near = looked.alias("a").join(looked.alias("b"), met & close & equal, "left_semi").select("line_hash").distinct().withColumn("near", F.lit(True))
     marked = first.join(near, "line_hash", "left").filter("n > 1 or near")
     hits = places.join(marked, "line_hash").filter(F.col("near") | (F.col("place") != F.col("first")))
     return in_passages(hits.select("place.*", "nth", "alone").distinct()).select(*PLACE)

@@ -297,6 +297,25 @@ def test_ordinary_short_lines_of_code_stay(spark):
     assert [r.text for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == codes
 
 
+def test_lines_with_many_copies_are_indexed_once(spark, monkeypatch):
+    indexed, make = [], lines.segment_keys
+    monkeypatch.setattr(lines, "MAX_COPIES", 3)
+    monkeypatch.setattr(lines, "segment_keys", lambda rows, classes: indexed.append(rows.count()) or make(rows, classes))
+    line = "a line of many documents that is long enough to have segments"
+    docs = spark.createDataFrame([(None, line), *((i, line) for i in range(9)), (9, f"{line}s")], "doc_id long, text string")
+    assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect() if r.text} == {None}
+    assert indexed == [2]
+
+
+def test_letters_and_blanks_of_lines_are_counted(spark):
+    rows = ["", " \t", f" {'x' * 19} ", f"\t{'x' * 20}\r", f"{'é' * 10}{' ' * 9}t ", f"{'é' * 10}{' ' * 8}t ", "eel tea Eat cm vim 12"]
+    got = spark.createDataFrame([(x,) for x in rows], "line string").select("line", F.array(*lines.letter_counts(F.col("line"))).alias("n"), lines.stands_alone(F.col("line")).alias("alone"))
+    for r in got.collect():
+        known = [sum(r.line.count(c) for c in letters) for letters in lines.LETTERS]
+        assert r.n == [*known, len(r.line) - sum(known)]
+        assert r.alone == (len(r.line.strip(lines.SEPARATORS)) >= 20)
+
+
 def test_repeated_lines_of_odd_tables(spark):
     long = "a line that is long enough to be compared by its segments " * 2000
     rows = [(1, long, "a"), (1, long, "a"), (2, f"{long}x", "b"), (None, "", "c"), (None, None, "d"), (3, "\n \n", None)]
