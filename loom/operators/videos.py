video_tag_suggestions: score tags by numbers instead of texts

Symptom: Suggesting tags took 3,478 JVM CPU seconds per GB of input over 200,040 export lines.
Evidence: The stage that adds up scores took 26 of 43 task seconds. It looks up the texts of a video and a tag for each pair of a video's own tag with a tag found beside it; the join alone is a tenth of that.
Fix: Videos and tags get numbers once, and pairs and scores are grouped by these. Tags are numbered in their order, so ties still go to the smaller tag. Names come back for the suggested tags only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1013 -> 697 s, shuffle 0.19 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 168 -> 175 MB; at 6 GB of input CPU 5340 -> 2112 s, shuffle 1.06 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.26 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 772 -> 573 MB; with hot keys, at 1 GB of input CPU 928 -> 692 s, shuffle 0.19 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 168 -> 175 MB.

@@ -226,16 +226,24 @@ def tag_suggestions(records: DataFrame, k: int = 10) -> DataFrame:
     tag = F.regexp_replace(F.regexp_replace("tag", r'^"', ""), r'"\z', "")
     tags = records.select("video_id", piece.alias("tag")).select("video_id", tag.alias("tag")).where("tag not in ('', '[none]')").distinct()
     tags = stored(tags, "video-tags")
-    own = tags.withColumnRenamed("tag", "own")
-    often = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("videos"))
-    both = own.join(tags, "video_id").groupBy("own", "tag").agg(F.count(F.lit(1)).alias("n"))
-    both = stored(both.join(often, "tag"), "tag-pairs")
+    # Videos and tags get numbers, which are compared far faster than texts. Those of tags
+    # follow the order of the tags; a null video has none.
+    videos = tags.select("video_id").where("video_id is not null").distinct()
+    videos = stored(videos.withColumn("video", F.monotonically_increasing_id()), "tagged-videos")
+    often = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("videos")).orderBy("tag")
+    often = stored(often.withColumn("number", F.monotonically_increasing_id()), "tag-numbers")
+    numbered = stored(tags.join(videos, "video_id", "left").join(often, "tag").select("video", "number"), "numbered-tags")
+    own = numbered.withColumnRenamed("number", "own")
+    both = own.join(numbered, "video").groupBy("own", "number").agg(F.count(F.lit(1)).alias("n"))
+    both = stored(both.join(often.drop("tag"), "number"), "tag-pairs")
     # Dealt by video first: where the pairs of tags are few enough to broadcast, all that
     # follows for a video then stays in one task.
-    dealt = own.repartition(int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions")), "video_id")
-    shared = dealt.join(both, "own").groupBy("video_id", "tag").agg(
-        F.sum("n").alias("shared"), F.max("videos").alias("videos"), F.max(F.col("own") == F.col("tag")).alias("has")
+    dealt = own.repartition(int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions")), "video")
+    shared = dealt.join(both, "own").groupBy("video", "number").agg(
+        F.sum("n").alias("shared"), F.max("videos").alias("videos"), F.max(F.col("own") == F.col("number")).alias("has")
     )
-    scored = shared.where("not has").select("video_id", "tag", (F.col("shared") / F.col("videos")).alias("score"))
-    best = Window.partitionBy("video_id").orderBy(F.desc("score"), "tag")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    scored = shared.where("not has").select("video", "number", (F.col("shared") / F.col("videos")).alias("score"))
+    order = Window.partitionBy("video").orderBy(F.desc("score"), "number")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    named = best.join(often.drop("videos"), "number").join(videos, "video", "left")
+    return named.select("video_id", "tag", "score", "rank")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -143,3 +144,22 @@ def test_tag_suggestions_read_their_input_once(spark):
         ("a", "w", 1.0, 1), ("a", "z", 1.0, 2), ("b", "w", 1.0, 1), ("b", "y", 1.0, 2), ("c", "x", 1.0, 1),
     ]
     assert read.value == len(rows)
+
+
+def test_tags_are_scored_for_records_without_a_video(spark):
+    # Made-up records: one lacks its video, one comes twice, some have no tags.
+    rows = [(None, "a|b"), ("v", 'a|"c"'), ("v", "a|c"), ("w", "b|c||[none]"), ("x", "[none]"), ("y", None)]
+    got = {tuple(r) for r in tag_suggestions(spark.createDataFrame(rows, "video_id string, tags string")).collect()}
+    assert got == {(None, "c", 1.0, 1), ("v", "b", 0.5, 1), ("w", "a", 0.5, 1)}
+
+
+def test_equal_scores_go_to_the_smaller_tag(spark):
+    rows = [("v", "a"), ("w", "a|é|z|Z|𝒳|ﬀ")]
+    got = tag_suggestions(spark.createDataFrame(rows, "video_id string, tags string"), 4).orderBy("rank").collect()
+    assert [(r.video_id, r.tag) for r in got] == [("v", "Z"), ("v", "z"), ("v", "é"), ("v", "ﬀ")]
+
+
+def test_tags_are_scored_by_numbers(spark):
+    rows = spark.createDataFrame([("v", "a|b"), ("w", "b|c")], "video_id string, tags string")
+    keys = re.findall(r"Aggregate\(keys=\[(.+?)\]", tag_suggestions(rows)._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(key.endswith("L") for group in keys for key in group.split(", "))
