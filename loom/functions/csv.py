video_tag_suggestions: count the fields of an export line once

Symptom: With tags scored by numbers, suggesting tags still took 2,239 JVM CPU seconds per GB of input over 200,040 export lines. The slowest stage was then the one that only picks the well-formed lines, with 11 task seconds.
Evidence: Its filter ran the regular expression that cuts out quoted text four times a line: twice to count the fields, and again for each comparison with the expected number.
Fix: One expression leaves just the commas between fields, and well-formed lines are compared once. Whether a field stands in quotes is seen from its first and last character, without a regular expression.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1013 -> 697 s, shuffle 0.19 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 168 -> 175 MB; at 6 GB of input CPU 5340 -> 2112 s, shuffle 1.06 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.26 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 772 -> 573 MB; with hot keys, at 1 GB of input CPU 928 -> 692 s, shuffle 0.19 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 168 -> 175 MB.

@@ -29,9 +29,9 @@ def has_open_quote(line: Column) -> Column:
 def field_count(line: Column) -> Column:
     """Number of fields of a line whose quotes are closed: one more than the commas left
     after removing every quoted chunk (quotes pair up left to right, as in
-    :func:`split_fields`). Cheaper than splitting when only the count is needed."""
-    outside = F.regexp_replace(line, r'"[^"]*+"', "")
-    return (F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1).cast("int")
+    :func:`split_fields`) and all other text. Cheaper than splitting when only the count
+    is needed."""
+    return (F.length(F.regexp_replace(line, r'(?:[^",]++|"[^"]*+")++', "")) + 1).cast("int")
 
 
 def split_fields(line: Column) -> Column:
@@ -42,7 +42,7 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """A field wholly in double quotes loses them and its doubled inner quotes are
     undoubled; any other field is returned as it is (nothing is trimmed)."""
-    quoted = field.rlike(r'(?s)^".*"\z') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -37,8 +37,7 @@ def check_fields(lines: DataFrame, expected: int = len(VIDEO_FIELDS)) -> DataFra
     status = (
         F.when(F.col("line_no") == 1, "header")
         .when(open_quote, "unclosed_quote")
-        .when(n < expected, "short")
-        .when(n > expected, "long")
+        .when(n != expected, F.when(n < expected, "short").otherwise("long"))
         .otherwise("ok")
     )
     return lines.withColumn("fields", F.when(~open_quote, field_count(F.col("line")))).withColumn("status", status)

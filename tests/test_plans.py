@@ -37,6 +37,10 @@ def test_leaders_are_one_aggregation(spark, sf001):
     assert "Python" not in text
 
 
+def test_fields_of_a_video_line_are_counted_once(spark, sf001):
+    assert optimized(videos.video_csv_scan(spark, sf001)).count("regexp_replace") == 1
+
+
 def test_tags_broadcast_the_lexicon_and_leave_tokens_in_place(spark, sf001):
     paragraphs = keywords.read_paragraphs(spark, f"{sf001}/paragraphs.parquet")
     text = plan(keywords.ops.pos_tag_rows(paragraphs, keywords._lexicon(spark, sf001)))

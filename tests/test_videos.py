@@ -39,6 +39,16 @@ def test_field_check_statuses(spark):
                    6: (16, "ok")}
 
 
+def test_odd_lines_and_quotes(spark):
+    # Made-up lines: line ends and commas in quotes, quotes inside a field, no text, no line.
+    rest = ",".join(["z"] * 13)
+    df = lines_df(spark, ['"a\n,",""",""",x"y,"z,' + rest, "", ",".join(['"', '"', "b"]) + "," + rest, "," * 15, None])
+    got = {r["line_no"]: (r["fields"], r["status"]) for r in ops.check_fields(df).collect()}
+    assert got == {1: (16, "header"), 2: (16, "ok"), 3: (1, "short"), 4: (15, "short"), 5: (16, "ok"), 6: (None, "ok")}
+    first = {r["line_no"]: (r["video_id"], r["trending_date"], r["title"]) for r in ops.typed_records(df).collect()}
+    assert first == {2: ("a\n,", None, 'x"y,"z'), 5: ("", None, ""), 6: (None, None, None)}
+
+
 def test_typed_values(spark):
     df = lines_df(spark, [
         line("a", "26.27.02", "1", "12", "-1", "1.2e6", "u", title='"A ""quoted"", title"'),
